@@ -20,7 +20,7 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-ITERATIONS = 8
+ITERATIONS = 6
 CONVERGED = 1e-10  # radians of longitude change allowed in the last iteration
 
 _TMP = "__geo_"
@@ -34,27 +34,37 @@ def _safe_div(num: Column, den: Column, when_zero: float = 0.0) -> Column:
     return F.when(den == 0, F.lit(when_zero)).otherwise(num / den)
 
 
-def _iteration_terms(lam: str) -> dict[str, str]:
-    """SQL text of one Vincenty iteration for auxiliary longitude ``lam``.
+def _iteration_stages() -> list[dict[str, str]]:
+    """SQL text of one Vincenty iteration as three small stages.
 
-    Built as text so a whole iteration crosses to the JVM as one expression;
-    repeated subterms are shared again by codegen's subexpression elimination.
+    Each stage only refers to columns of the previous one, so no subterm is
+    written twice and the generated code stays small.
     """
     f = repr(WGS84_F)
-    su1, cu1, su2, cu2, big_l = (f"`{_TMP}{n}`" for n in ("sinU1", "cosU1", "sinU2", "cosU2", "L"))
-    sin_lam, cos_lam = f"sin({lam})", f"cos({lam})"
-    sin_s = f"sqrt(pow({cu2} * {sin_lam}, 2) + pow({cu1} * {su2} - {su1} * {cu2} * {cos_lam}, 2))"
-    cos_s = f"({su1} * {su2} + {cu1} * {cu2} * {cos_lam})"
-    sigma = f"atan2({sin_s}, {cos_s})"
-    sin_a = f"(CASE WHEN {sin_s} = 0 THEN 0D ELSE {cu1} * {cu2} * {sin_lam} / {sin_s} END)"
+    t = _TMP
+    su1, cu1, su2, cu2, big_l, lam = (f"`{t}{n}`" for n in ("sinU1", "cosU1", "sinU2", "cosU2", "L", "lam"))
+    first = {
+        "sinS": f"sqrt(pow({cu2} * sin({lam}), 2) + pow({cu1} * {su2} - {su1} * {cu2} * cos({lam}), 2))",
+        "cosS": f"{su1} * {su2} + {cu1} * {cu2} * cos({lam})",
+        "sinLam": f"sin({lam})",
+    }
+    sin_s, cos_s = f"`{t}sinS`", f"`{t}cosS`"
+    second = {
+        "sigma": f"atan2({sin_s}, {cos_s})",
+        "sinA": f"CASE WHEN {sin_s} = 0 THEN 0D ELSE {cu1} * {cu2} * `{t}sinLam` / {sin_s} END",
+    }
+    sin_a = f"`{t}sinA`"
     cos2_a = f"(1D - {sin_a} * {sin_a})"
-    cos2_sm = f"({cos_s} - CASE WHEN {cos2_a} = 0 THEN 0D ELSE 2D * {su1} * {su2} / {cos2_a} END)"
-    c = f"({f} / 16D * {cos2_a} * (4D + {f} * (4D - 3D * {cos2_a})))"
-    new_lam = (
-        f"({big_l} + (1D - {c}) * {f} * {sin_a} * "
-        f"({sigma} + {c} * {sin_s} * ({cos2_sm} + {c} * {cos_s} * (-1D + 2D * {cos2_sm} * {cos2_sm}))))"
-    )
-    return {"sinS": sin_s, "cosS": cos_s, "sigma": sigma, "cos2A": cos2_a, "cos2Sm": cos2_sm, "lam": new_lam}
+    third = {
+        "cos2A": cos2_a,
+        "cos2Sm": f"{cos_s} - CASE WHEN {cos2_a} = 0 THEN 0D ELSE 2D * {su1} * {su2} / {cos2_a} END",
+        "C": f"{f} / 16D * {cos2_a} * (4D + {f} * (4D - 3D * {cos2_a}))",
+    }
+    c, c2sm, sigma = f"`{t}C`", f"`{t}cos2Sm`", f"`{t}sigma`"
+    fourth = {
+        "newLam": f"{big_l} + (1D - {c}) * {f} * {sin_a} * ({sigma} + {c} * {sin_s} * ({c2sm} + {c} * {cos_s} * (-1D + 2D * {c2sm} * {c2sm})))"
+    }
+    return [first, second, third, fourth]
 
 
 def with_geodesic_km(
@@ -89,15 +99,22 @@ def with_geodesic_km(
         (dlon * F.lit(rad)).alias(_TMP + "lam"),
     )
     carried = [*cols, *[_TMP + n for n in fixed]]
-    for _ in range(iterations):
-        staged = staged.select(*carried, F.expr(_iteration_terms(f"`{_TMP}lam`")["lam"]).alias(_TMP + "lam"))
-    # One more iteration keeps its terms; its change of lambda tells convergence.
-    terms = _iteration_terms(f"`{_TMP}lam`")
-    staged = staged.select(
-        *cols,
-        *[F.expr(terms[n]).alias(_TMP + n) for n in ("sinS", "cosS", "sigma", "cos2A", "cos2Sm")],
-        F.expr(f"abs({terms['lam']} - `{_TMP}lam`)").alias(_TMP + "delta"),
-    )
+    stages = _iteration_stages()
+    for i in range(iterations + 1):
+        kept = [*carried, _TMP + "lam"]
+        for stage in stages:
+            staged = staged.select(*kept, *[F.expr(text).alias(_TMP + name) for name, text in stage.items()])
+            kept = kept + [_TMP + name for name in stage]
+        last = i == iterations
+        # The extra, last iteration keeps its terms; its change of lambda tells convergence.
+        if last:
+            staged = staged.select(
+                *cols,
+                *[_TMP + n for n in ("sinS", "cosS", "sigma", "cos2A", "cos2Sm")],
+                F.abs(_c("newLam") - _c("lam")).alias(_TMP + "delta"),
+            )
+        else:
+            staged = staged.select(*carried, _c("newLam").alias(_TMP + "lam"))
     usq = _c("cos2A") * F.lit((WGS84_A**2 - WGS84_B**2) / WGS84_B**2)
     big_a = F.lit(1.0) + usq / F.lit(16384.0) * (
         F.lit(4096.0) + usq * (F.lit(-768.0) + usq * (F.lit(320.0) - F.lit(175.0) * usq))

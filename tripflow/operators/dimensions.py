@@ -46,7 +46,11 @@ def route_distances(locations: DataFrame) -> DataFrame:
     pts = location_points(locations).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     origins = pts.select(F.col("id").alias("origin_id"), F.col("lat").alias("lat_o"), F.col("lon").alias("lon_o"))
     dests = pts.select(F.col("id").alias("destination_id"), F.col("lat").alias("lat_d"), F.col("lon").alias("lon_d"))
-    pairs = origins.crossJoin(bounded_broadcast(dests))
+    # The exchange keeps the pair loop and the distance arithmetic in separate
+    # generated functions, each small enough for the JIT compiler.
+    pairs = origins.crossJoin(bounded_broadcast(dests)).repartition(
+        origins.sparkSession.sparkContext.defaultParallelism, "origin_id"
+    )
     with_km = with_geodesic_km(pairs, "lat_o", "lon_o", "lat_d", "lon_d", out="km")
     return with_km.select("origin_id", "destination_id", "km")
 

@@ -73,14 +73,11 @@ _ROUTE_MATRICES: dict[tuple, DataFrame] = {}
 def route_matrix(locations: DataFrame) -> DataFrame:
     """(r_o, r_d, r_km): km of every ordered pair of usable locations, ids as doubles.
 
-    Solved once per session and location content (a hash of the parsed rows)
-    and kept persisted, so every plan that needs distances only looks them up.
+    Solved once per session and location plan (the same table read the same
+    way) and kept persisted, so every plan that needs distances only looks
+    them up.
     """
-    points = location_points(locations)
-    digest = points.agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("id", "nombre", "lat", "lon").cast("decimal(38,0)")).cast("string").alias("h")
-    ).collect()[0]
-    key = (locations.sparkSession.sparkContext.applicationId, digest["n"], digest["h"])
+    key = (locations.sparkSession.sparkContext.applicationId, locations.semanticHash())
     cached = _ROUTE_MATRICES.get(key)
     if cached is None:
         cached = (

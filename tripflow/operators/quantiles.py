@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
+DISTINCT_LIMIT = 100_000  # distinct values up to which one grouped pass resolves ranks
 FETCH_LIMIT = 20_000  # values of one range fetched to the driver at most
 MAX_PASSES = 64
 
@@ -42,14 +43,60 @@ def column_stats(df: DataFrame, columns: list[str]) -> dict[str, dict]:
     aggs = []
     for i, c in enumerate(columns):
         v = F.when(_non_null(c), F.col(c).cast("double"))
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.min(v).alias(f"lo{i}"),
+            F.max(v).alias(f"hi{i}"),
+            F.approx_count_distinct(v).alias(f"d{i}"),
+        ]
     row = df.agg(*aggs).collect()[0]
-    return {c: {"n": row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"]} for i, c in enumerate(columns)}
+    return {
+        c: {"n": row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"], "distinct": row[f"d{i}"]}
+        for i, c in enumerate(columns)
+    }
+
+
+def _resolve_by_value_counts(df: DataFrame, wanted: dict[str, set[int]], found) -> bool:
+    """Resolve ranks from (value, count) pairs in one grouped pass.
+
+    Only used when the columns hold few distinct values; returns False, having
+    fetched at most ``DISTINCT_LIMIT + 1`` pairs, if they turn out to hold more.
+    """
+    entries = [
+        F.when(_non_null(c), F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))) for c in wanted
+    ]
+    pairs = (
+        df.select(F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("h"))
+        .groupBy("h.c", "h.v")
+        .agg(F.count("*").alias("n"))
+        .limit(DISTINCT_LIMIT + 1)
+        .collect()
+    )
+    if len(pairs) > DISTINCT_LIMIT:
+        return False
+    by_col: dict[str, list] = {c: [] for c in wanted}
+    for p in pairs:
+        by_col[p["c"]].append((p["v"], p["n"]))
+    for c, ranks in wanted.items():
+        cum = 0
+        todo = sorted(ranks)
+        for v, n in sorted(by_col[c]):
+            while todo and todo[0] < cum + n:
+                found[c][todo.pop(0)] = v
+            cum += n
+    return True
 
 
 def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str, dict]) -> dict[str, dict[int, float]]:
     """Values at the given 0-based ranks of each column's sorted non-null values."""
     found: dict[str, dict[int, float]] = {c: {} for c in wanted}
+    few = {
+        c: ranks
+        for c, ranks in wanted.items()
+        if ranks and stats[c]["n"] and stats[c].get("distinct") is not None and stats[c]["distinct"] <= DISTINCT_LIMIT // 2
+    }
+    if few and _resolve_by_value_counts(df, few, found):
+        wanted = {c: r for c, r in wanted.items() if c not in few}
     active: list[_Range] = []
     for c, ranks in wanted.items():
         st = stats[c]

@@ -46,6 +46,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make reliable ``DataFrame.checkpoint()`` write under the session's work root."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = work_root(spark)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the work root for one job's tables."""
     return f"{work_root(spark)}/tripflow/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -58,15 +68,22 @@ class FactStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._log: list | None = None
 
     # -- log -------------------------------------------------------------
-    def commits(self) -> list:
-        """Commit records in version order (a small table: one row per load)."""
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
-        return sorted((r for r in rows if r["data_path"]), key=lambda r: r["version"])
+    def commits(self, refresh: bool = False) -> list:
+        """Commit records in version order (a small table: one row per load).
+
+        Read once per store object and kept current by its own commits, as the
+        table has a single writer.
+        """
+        if self._log is None or refresh:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted((r for r in rows if r["data_path"]), key=lambda r: r["version"])
+        return self._log
 
     def current(self):
         log = self.commits()
@@ -104,10 +121,10 @@ class FactStore:
         """Make ``data_path`` the current version, recording ``batch_id``."""
         head = self.current()
         version = (head["version"] if head else 0) + 1
-        rows = self.read_path(data_path).count()
         record = self.spark.createDataFrame(
-            [(data_path, batch_id, rows, dt.datetime.now(dt.timezone.utc).isoformat())],
+            [(data_path, batch_id, None, dt.datetime.now(dt.timezone.utc).isoformat())],
             "data_path string, batch_id string, rows long, committed_at string",
         )
         record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/version={version}")
+        self.commits(refresh=True)
         return self.read()
