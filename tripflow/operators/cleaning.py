@@ -15,10 +15,11 @@ from tripflow.schemas import CANCELLED_LABEL, COMPLETED_LABEL, IMPUTED_COLUMNS
 def column_medians(trips: DataFrame, columns: list[str] = IMPUTED_COLUMNS) -> dict[str, float | None]:
     """Exact median of the non-null values of each column (None if none).
 
-    Computed distributedly by rank selection, so the cost does not depend on
-    how many distinct values a column has.
+    Id columns hold few distinct values, so one grouped pass of (value,
+    count) pairs usually answers; otherwise distributed rank selection does,
+    whose cost does not depend on how many distinct values a column has.
     """
-    found = exact_quantiles(trips, columns, [0.5])
+    found = exact_quantiles(trips, columns, [0.5], few_values=True)
     return {c: found[c][0] for c in columns}
 
 

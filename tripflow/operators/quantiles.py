@@ -204,8 +204,59 @@ def interpolated(values_at: dict[int, float], n: int, p: float) -> float | None:
     return lo + (hi - lo) * frac
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], stats: dict | None = None) -> dict[str, list]:
-    """Interpolated quantiles at ``probs`` of each column; None for an empty column."""
+def _value_counts(df: DataFrame, columns: list[str]) -> dict[str, list] | None:
+    """Sorted (value, count) pairs per column, or None when there are more than
+    ``DISTINCT_LIMIT`` pairs in all (then at most that many plus one were fetched)."""
+    entries = [F.when(_non_null(c), F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))) for c in columns]
+    pairs = (
+        df.select(F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("h"))
+        .groupBy("h.c", "h.v")
+        .agg(F.count("*").alias("n"))
+        .limit(DISTINCT_LIMIT + 1)
+        .collect()
+    )
+    if len(pairs) > DISTINCT_LIMIT:
+        return None
+    out: dict[str, list] = {c: [] for c in columns}
+    for p in pairs:
+        out[p["c"]].append((p["v"], p["n"]))
+    return {c: sorted(v) for c, v in out.items()}
+
+
+def _quantiles_from_counts(counts: list, probs: list[float]) -> list:
+    n = sum(k for _, k in counts)
+    if not n:
+        return [None for _ in probs]
+    wanted = set()
+    for p in probs:
+        pos = p * (n - 1)
+        k = math.floor(pos)
+        wanted.add(k)
+        if pos - k > 0:
+            wanted.add(k + 1)
+    found: dict[int, float] = {}
+    cum = 0
+    todo = sorted(wanted)
+    for v, k in counts:
+        while todo and todo[0] < cum + k:
+            found[todo.pop(0)] = v
+        cum += k
+    return [interpolated(found, n, p) for p in probs]
+
+
+def exact_quantiles(
+    df: DataFrame, columns: list[str], probs: list[float], stats: dict | None = None, few_values: bool = False
+) -> dict[str, list]:
+    """Interpolated quantiles at ``probs`` of each column; None for an empty column.
+
+    ``few_values`` says the columns are expected to hold few distinct values
+    (ids of a dimension, say): then one grouped pass of (value, count) pairs
+    answers directly, falling back to rank selection if they turn out many.
+    """
+    if few_values and stats is None:
+        counts = _value_counts(df, columns)
+        if counts is not None:
+            return {c: _quantiles_from_counts(counts[c], probs) for c in columns}
     stats = stats or column_stats(df, columns)
     wanted: dict[str, set[int]] = {}
     for c in columns:
