@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tripflow.jobs import core
+from tripflow.jobs import analytics, audits, core, profile, raw
 from tripflow.jobs import expected_sql as sql
 
 CASES = [
@@ -36,9 +36,43 @@ CASES = [
     ("incremental_load", sql.INCREMENTAL_LOAD_SQL),
     ("report_after_changes", sql.REPORT_AFTER_CHANGES_SQL),
 ]
+MORE = [
+    (analytics, "route_summary", sql.ROUTE_SUMMARY_SQL),
+    (analytics, "driver_summary", sql.DRIVER_SUMMARY_SQL),
+    (analytics, "vehicle_fuel_summary", sql.VEHICLE_FUEL_SUMMARY_SQL),
+    (analytics, "shift_summary", sql.SHIFT_SUMMARY_SQL),
+    (analytics, "weekday_hour_matrix", sql.WEEKDAY_HOUR_MATRIX_SQL),
+    (analytics, "driver_top_km_monthly", sql.DRIVER_TOP_KM_MONTHLY_SQL),
+    (analytics, "driver_daily_hours", sql.DRIVER_DAILY_HOURS_SQL),
+    (analytics, "distance_bands", sql.DISTANCE_BANDS_SQL),
+    (analytics, "route_vehicle_fuel", sql.ROUTE_VEHICLE_FUEL_SQL),
+    (analytics, "trip_anomalies", sql.TRIP_ANOMALIES_SQL),
+    (analytics, "driver_overlaps", sql.DRIVER_OVERLAPS_SQL),
+    (raw, "depot_departures", sql.DEPOT_DEPARTURES_SQL),
+    (raw, "monthly_state_mix", sql.MONTHLY_STATE_MIX_SQL),
+    (raw, "cancellation_rate_by_origin", sql.CANCELLATION_RATE_BY_ORIGIN_SQL),
+    (raw, "orphan_references", sql.ORPHAN_REFERENCES_SQL),
+    (raw, "duplicate_rows_report", sql.DUPLICATE_ROWS_REPORT_SQL),
+    (raw, "version_conflicts", sql.VERSION_CONFLICTS_SQL),
+    (raw, "dimension_issues", sql.DIMENSION_ISSUES_SQL),
+    (raw, "dropped_trips_audit", sql.DROPPED_TRIPS_AUDIT_SQL),
+    (audits, "late_rows", sql.LATE_ROWS_SQL),
+    (audits, "state_transitions", sql.STATE_TRANSITIONS_SQL),
+    (profile, "table_shape", sql.TABLE_SHAPE_SQL),
+    (profile, "duplicate_key_count", sql.DUPLICATE_KEY_COUNT_SQL),
+    (profile, "preview", sql.PREVIEW_SQL),
+    (profile, "describe_numeric", sql.DESCRIBE_NUMERIC_SQL),
+    (profile, "null_counts", sql.NULL_COUNTS_SQL),
+    (profile, "histogram_fixed", sql.HISTOGRAM_FIXED_SQL),
+]
 
 
 @pytest.mark.parametrize("name,reference", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, duck_sf001, name, reference):
     result = getattr(core, name)(spark, sf001)
     assert_same_rows(result, reference, duck_sf001)
+
+
+@pytest.mark.parametrize("module,name,reference", MORE, ids=[c[1] for c in MORE])
+def test_more_jobs_match_reference_sql(spark, sf001, duck_sf001, module, name, reference):
+    assert_same_rows(getattr(module, name)(spark, sf001), reference, duck_sf001)

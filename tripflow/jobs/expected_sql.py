@@ -328,3 +328,215 @@ UNION ALL SELECT id_trip, 'too_long_end_trip', l2 FROM per_key WHERE l2 > 255
 UNION ALL SELECT id_trip, 'too_long_state', l3 FROM per_key WHERE l3 > 255
 UNION ALL SELECT id_trip, 'too_long_vehicle_type', l4 FROM per_key WHERE l4 > 255
 UNION ALL SELECT id_trip, 'too_long_name', l5 FROM per_key WHERE l5 > 255"""
+
+
+def _exact_sum(x: str) -> str:
+    return f"CAST(sum(CAST({x} AS DECIMAL(38, 2))) AS DOUBLE)"
+
+
+def _finite(x: str) -> str:
+    return f"(CASE WHEN {x} IS NOT NULL AND NOT isinf({x}) AND NOT isnan({x}) THEN {x} END)"
+
+
+_SHIFT = """CASE WHEN hour(start_datetime) BETWEEN 7 AND 13 THEN 'MAÑANA' WHEN hour(start_datetime) BETWEEN 14 AND 18 THEN 'TARDE'
+         WHEN hour(start_datetime) BETWEEN 19 AND 22 THEN 'NOCHE' ELSE 'OTRO' END"""
+
+ROUTE_SUMMARY_SQL = f"""WITH {UPSERT_CTES}
+SELECT start, end_trip, count(*) AS trips, {_exact_sum("kilometers_traveled")} AS km_total,
+    {_exact_sum("duration")} AS hours_total FROM upserted GROUP BY start, end_trip"""
+
+DRIVER_SUMMARY_SQL = f"""WITH {UPSERT_CTES}
+SELECT name, count(*) AS trips, {_exact_sum("kilometers_traveled")} AS km_total, {_exact_sum("duration")} AS hours_total,
+    {_exact_sum(_finite("theoretical_consumption"))} AS litres_total,
+    count(*) FILTER (WHERE isinf(theoretical_consumption)) AS infinite_fuel FROM upserted GROUP BY name"""
+
+VEHICLE_FUEL_SUMMARY_SQL = f"""WITH {UPSERT_CTES},
+v AS (SELECT vehicle_type, count(*) AS trips,
+    {_exact_sum("CASE WHEN " + _finite("theoretical_consumption") + " IS NOT NULL THEN kilometers_traveled END")} AS km_total,
+    {_exact_sum(_finite("theoretical_consumption"))} AS litres_total FROM upserted GROUP BY vehicle_type)
+SELECT *, CASE WHEN km_total IS NOT NULL AND km_total <> 0 THEN litres_total / km_total * 100 END AS l_per_100km FROM v"""
+
+SHIFT_SUMMARY_SQL = f"""WITH {UPSERT_CTES}
+SELECT {_SHIFT} AS turno, count(*) AS trips, {_exact_sum("kilometers_traveled")} AS km_total, avg(duration) AS mean_duration
+FROM upserted WHERE state = 'completo' GROUP BY 1"""
+
+WEEKDAY_HOUR_MATRIX_SQL = f"""WITH {UPSERT_CTES}
+SELECT CAST(isodow(start_datetime) AS INTEGER) AS weekday, CAST(hour(start_datetime) AS INTEGER) AS hora, count(*) AS trips
+FROM upserted WHERE state = 'completo' AND start_datetime IS NOT NULL GROUP BY 1, 2"""
+
+DRIVER_TOP_KM_MONTHLY_SQL = f"""WITH {UPSERT_CTES},
+per AS (SELECT strftime(start_datetime, '%Y-%m') AS month, name, coalesce({_exact_sum("kilometers_traveled")}, 0) AS km
+    FROM upserted WHERE name IS NOT NULL AND start_datetime IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY km DESC) AS INTEGER) AS rank FROM per)
+SELECT month, name, km, rank FROM ranked WHERE rank <= 3"""
+
+DRIVER_DAILY_HOURS_SQL = f"""WITH {UPSERT_CTES},
+per AS (SELECT name, CAST(start_datetime AS DATE) AS day, count(*) AS trips,
+    coalesce({_exact_sum("CASE WHEN duration > 0 THEN duration END")}, 0) AS hours
+    FROM upserted WHERE name IS NOT NULL AND start_datetime IS NOT NULL GROUP BY 1, 2)
+SELECT name, day, trips, hours, hours > 12 AS over_12h FROM per"""
+
+DISTANCE_BANDS_SQL = f"""WITH {UPSERT_CTES}
+SELECT CASE WHEN kilometers_traveled IS NULL THEN 'unknown' WHEN kilometers_traveled < 5 THEN '0-5'
+    WHEN kilometers_traveled < 20 THEN '5-20' WHEN kilometers_traveled < 50 THEN '20-50'
+    WHEN kilometers_traveled < 200 THEN '50-200' ELSE '200+' END AS band,
+    count(*) AS trips, {_exact_sum(_finite("theoretical_consumption"))} AS litres_total FROM upserted GROUP BY 1"""
+
+ROUTE_VEHICLE_FUEL_SQL = f"""WITH {UPSERT_CTES}
+SELECT start, end_trip, vehicle_type, count(*) AS trips, avg(theoretical_consumption) AS mean_litres,
+    avg(kilometers_traveled) AS mean_km FROM upserted WHERE {_finite("theoretical_consumption")} IS NOT NULL
+GROUP BY start, end_trip, vehicle_type"""
+
+TRIP_ANOMALIES_SQL = f"""WITH {FULL_LOAD_CTES},
+f AS (SELECT id_trip, coalesce(duration < 0, false) AS negative_duration, coalesce(duration = 0, false) AS zero_duration,
+    coalesce(average_speed > 150 OR isinf(average_speed), false) AS overspeed,
+    start IS NULL OR end_trip IS NULL AS unknown_place, vehicle_type IS NULL AS unknown_vehicle,
+    duration IS NULL AS missing_time FROM loaded)
+SELECT * FROM f WHERE negative_duration OR zero_duration OR overspeed OR unknown_place OR unknown_vehicle OR missing_time"""
+
+DRIVER_OVERLAPS_SQL = f"""WITH {FULL_LOAD_CTES},
+iv AS (SELECT name, id_trip, epoch(start_datetime) AS s, epoch(start_datetime) + duration * 3600 AS e
+    FROM loaded WHERE name IS NOT NULL AND start_datetime IS NOT NULL AND duration > 0)
+SELECT a.name, a.id_trip AS id_a, b.id_trip AS id_b, (least(a.e, b.e) - greatest(a.s, b.s)) / 3600 AS overlap_hours
+FROM iv a JOIN iv b ON a.name = b.name AND a.id_trip < b.id_trip AND a.s < b.e AND b.s < a.e
+WHERE least(a.e, b.e) - greatest(a.s, b.s) > 0"""
+
+_LATEST_ALL = f"""both_exports AS (SELECT *, {_changed("last_update")} AS changed_at FROM trips
+    UNION ALL SELECT *, {_changed("last_update")} AS changed_at FROM trip_changes),
+{_latest("both_exports", "latest_rows", "id_viaje", _RAW_ORDER, "*")}"""
+
+DEPOT_DEPARTURES_SQL = """WITH pairs AS (SELECT DISTINCT origen_viaje, id_viaje FROM trips),
+per AS (SELECT origen_viaje, count(*) AS trips FROM pairs GROUP BY origen_viaje)
+SELECT p.origen_viaje, l.nombre AS location_name, p.trips, p.trips / (SELECT count(*) FROM pairs) AS share
+FROM per p LEFT JOIN locations l ON p.origen_viaje = CAST(l.id AS DOUBLE)"""
+
+MONTHLY_STATE_MIX_SQL = f"""WITH {_LATEST_ALL}
+SELECT substr(start_date, 1, 7) AS month, s.descripcion AS state, count(*) AS trips
+FROM latest_rows r LEFT JOIN trip_states s ON r.estado_actual = CAST(s.id AS DOUBLE) GROUP BY 1, 2"""
+
+CANCELLATION_RATE_BY_ORIGIN_SQL = f"""WITH {_LATEST_ALL},
+per AS (SELECT origen_viaje, count(*) AS trips, count(*) FILTER (WHERE s.descripcion = 'cancelado') AS cancelled
+    FROM latest_rows r LEFT JOIN trip_states s ON r.estado_actual = CAST(s.id AS DOUBLE) GROUP BY origen_viaje)
+SELECT p.origen_viaje, l.nombre AS location_name, p.trips, p.cancelled, p.cancelled / p.trips AS rate
+FROM per p LEFT JOIN locations l ON p.origen_viaje = CAST(l.id AS DOUBLE)"""
+
+ORPHAN_REFERENCES_SQL = """WITH refs AS (
+    SELECT 'trips' AS table_name, 'origen_viaje' AS column_name, origen_viaje AS value, 'l' AS dim FROM trips
+    UNION ALL SELECT 'trips', 'destino_viaje', destino_viaje, 'l' FROM trips
+    UNION ALL SELECT 'trips', 'estado_actual', estado_actual, 's' FROM trips
+    UNION ALL SELECT 'trips', 'tipo_vehiculo', tipo_vehiculo, 'v' FROM trips
+    UNION ALL SELECT 'trip_changes', 'origen_viaje', origen_viaje, 'l' FROM trip_changes
+    UNION ALL SELECT 'trip_changes', 'destino_viaje', destino_viaje, 'l' FROM trip_changes
+    UNION ALL SELECT 'trip_changes', 'estado_actual', estado_actual, 's' FROM trip_changes
+    UNION ALL SELECT 'trip_changes', 'tipo_vehiculo', tipo_vehiculo, 'v' FROM trip_changes),
+ids AS (SELECT 'l' AS dim, CAST(id AS DOUBLE) AS value FROM locations
+    UNION SELECT 's', CAST(id AS DOUBLE) FROM trip_states UNION SELECT 'v', CAST(id AS DOUBLE) FROM vehicle_types)
+SELECT table_name, column_name, value, count(*) AS rows FROM refs r
+WHERE value IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ids i WHERE i.dim = r.dim AND i.value = r.value)
+GROUP BY 1, 2, 3"""
+
+DUPLICATE_ROWS_REPORT_SQL = """SELECT id_viaje, last_update, count(*) AS copies FROM trips
+GROUP BY id_viaje, origen_viaje, destino_viaje, estado_actual, tipo_vehiculo, nombre_chofer, apellido_chofer,
+    start_date, start_time, end_date, end_time, last_update HAVING count(*) > 1"""
+
+VERSION_CONFLICTS_SQL = f"""WITH c AS (SELECT *, {_changed("last_update")} AS changed_at FROM trip_changes),
+per AS (SELECT id_viaje, count(*) AS rows, max(changed_at) AS latest FROM c GROUP BY id_viaje HAVING count(*) > 1),
+d AS (SELECT DISTINCT * FROM c),
+v AS (SELECT id_viaje, count(*) AS versions FROM d GROUP BY id_viaje),
+t AS (SELECT d.id_viaje, count(*) AS at_latest FROM d JOIN per p ON d.id_viaje = p.id_viaje
+    WHERE d.changed_at IS NOT DISTINCT FROM p.latest GROUP BY d.id_viaje)
+SELECT p.id_viaje, p.rows, v.versions, coalesce(t.at_latest, 0) >= 2 AS tied_latest
+FROM per p JOIN v ON p.id_viaje = v.id_viaje LEFT JOIN t ON p.id_viaje = t.id_viaje"""
+
+DIMENSION_ISSUES_SQL = f"""WITH {POINTS_CTE},
+{RATINGS_CTE}
+SELECT DISTINCT * FROM (
+    SELECT 'trip_states' AS table_name, id, 'repeated_id' AS issue FROM trip_states GROUP BY id HAVING count(*) > 1
+    UNION ALL SELECT 'locations', id, 'repeated_id' FROM locations GROUP BY id HAVING count(*) > 1
+    UNION ALL SELECT 'vehicle_types', id, 'repeated_id' FROM vehicle_types GROUP BY id HAVING count(*) > 1
+    UNION ALL SELECT 'locations', id, 'shared_name' FROM locations WHERE nombre IN
+        (SELECT nombre FROM locations GROUP BY nombre HAVING count(DISTINCT id) > 1)
+    UNION ALL SELECT 'locations', id, 'bad_lat' FROM pts WHERE lat IS NULL
+    UNION ALL SELECT 'locations', id, 'bad_lon' FROM pts WHERE lon IS NULL
+    UNION ALL SELECT 'vehicle_types', id, 'no_urban_rating' FROM ratings WHERE urban IS NULL
+    UNION ALL SELECT 'vehicle_types', id, 'no_highway_rating' FROM ratings WHERE highway IS NULL
+    UNION ALL SELECT 'trip_states', id, 'padded_label' FROM trip_states WHERE descripcion <> regexp_replace(descripcion, '^\\s+|\\s+$', '', 'g')
+    UNION ALL SELECT 'vehicle_types', id, 'padded_label' FROM vehicle_types WHERE tipo <> regexp_replace(tipo, '^\\s+|\\s+$', '', 'g')
+    UNION ALL SELECT 'locations', id, 'padded_label' FROM locations WHERE nombre <> regexp_replace(nombre, '^\\s+|\\s+$', '', 'g'))"""
+
+DROPPED_TRIPS_AUDIT_SQL = """WITH m AS (SELECT median(destino_viaje) AS md, median(estado_actual) AS me, median(tipo_vehiculo) AS mv FROM trips),
+f AS (SELECT t.id_viaje, t.end_date, coalesce(t.estado_actual, me) AS estado_actual FROM trips t, m)
+SELECT f.id_viaje, CASE WHEN f.end_date IS NULL THEN 'no_end' WHEN s.id IS NULL THEN 'unknown_state'
+    WHEN s.descripcion = 'cancelado' THEN 'cancelled' END AS reason
+FROM f LEFT JOIN trip_states s ON f.estado_actual = CAST(s.id AS DOUBLE)
+WHERE f.end_date IS NULL OR s.id IS NULL OR s.descripcion = 'cancelado'"""
+
+LATE_ROWS_SQL = f"""WITH {FULL_LOAD_CTES},
+mark AS (SELECT CAST(coalesce(max(last_update), DATE '1900-01-01') AS TIMESTAMP) AS m FROM loaded)
+SELECT c.id_viaje, {_changed("c.last_update")} AS changed_at, c.id_viaje IN (SELECT id_trip FROM loaded) AS known
+FROM trip_changes c, mark WHERE {_changed("c.last_update")} IS NULL OR {_changed("c.last_update")} <= mark.m"""
+
+STATE_TRANSITIONS_SQL = f"""WITH {UPSERT_CTES}
+SELECT l.state AS old_state, k.state AS new_state, count(*) AS trips
+FROM loaded l JOIN kept k ON l.id_trip = k.id_trip GROUP BY 1, 2"""
+
+TABLE_SHAPE_SQL = """SELECT 'trips' AS table_name, count(*) AS rows, 12 AS columns FROM trips
+UNION ALL SELECT 'trip_changes', count(*), 12 FROM trip_changes
+UNION ALL SELECT 'trip_file_lines', count(*), 4 FROM trip_file_lines
+UNION ALL SELECT 'trip_states', count(*), 2 FROM trip_states
+UNION ALL SELECT 'locations', count(*), 4 FROM locations
+UNION ALL SELECT 'vehicle_types', count(*), 4 FROM vehicle_types"""
+
+DUPLICATE_KEY_COUNT_SQL = """SELECT 'trips' AS table_name, count(*) AS rows, count(*) - count(DISTINCT coalesce(CAST(id_viaje AS VARCHAR), '<null>')) AS duplicates FROM trips
+UNION ALL SELECT 'trip_changes', count(*), count(*) - count(DISTINCT coalesce(CAST(id_viaje AS VARCHAR), '<null>')) FROM trip_changes"""
+
+PREVIEW_SQL = """SELECT * FROM trips ORDER BY id_viaje NULLS FIRST, last_update NULLS FIRST, origen_viaje NULLS FIRST,
+    destino_viaje NULLS FIRST, estado_actual NULLS FIRST, tipo_vehiculo NULLS FIRST, nombre_chofer NULLS FIRST,
+    apellido_chofer NULLS FIRST, start_date NULLS FIRST, start_time NULLS FIRST, end_date NULLS FIRST, end_time NULLS FIRST
+LIMIT 5"""
+
+_CLEANED = """m AS (SELECT median(destino_viaje) AS md, median(estado_actual) AS me, median(tipo_vehiculo) AS mv FROM trips),
+cleaned AS (SELECT t.* REPLACE (coalesce(destino_viaje, md) AS destino_viaje, coalesce(estado_actual, me) AS estado_actual,
+    coalesce(tipo_vehiculo, mv) AS tipo_vehiculo) FROM trips t, m WHERE end_date IS NOT NULL)"""
+
+
+def _describe(col: str) -> str:
+    x = f"CAST({col} AS DOUBLE)"
+    return (
+        f"SELECT '{col}' AS column_name, count({x}) AS count, avg({x}) AS mean, stddev_samp({x}) AS std, min({x}) AS min, "
+        f"quantile_cont({x}, 0.25) AS q25, quantile_cont({x}, 0.5) AS q50, quantile_cont({x}, 0.75) AS q75, max({x}) AS max FROM cleaned"
+    )
+
+
+DESCRIBE_NUMERIC_SQL = f"""WITH {_CLEANED}
+{" UNION ALL ".join(_describe(c) for c in ["id_viaje", "origen_viaje", "destino_viaje", "estado_actual", "tipo_vehiculo"])}"""
+
+
+def _null_counts(stage: str, table: str, cols: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{stage}' AS stage, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM {table}" for c in cols
+    )
+
+
+_TRIP_COLS = [
+    "id_viaje", "origen_viaje", "destino_viaje", "estado_actual", "tipo_vehiculo", "nombre_chofer",
+    "apellido_chofer", "start_date", "start_time", "end_date", "end_time", "last_update",
+]
+
+NULL_COUNTS_SQL = f"""WITH {_CLEANED}
+{_null_counts("raw", "trips", _TRIP_COLS)} UNION ALL {_null_counts("cleaned", "cleaned", _TRIP_COLS)}
+UNION ALL {_null_counts("locations", "locations", ["id", "nombre", "lat", "long"])}"""
+
+
+def _fixed_bins(col: str) -> str:
+    return f"""SELECT '{col}' AS column_name, b.bin, r.lo + b.bin * r.w AS bin_lo,
+    CASE WHEN b.bin = 9 THEN r.hi ELSE r.lo + (b.bin + 1) * r.w END AS bin_hi,
+    (SELECT count(*) FROM cleaned c WHERE c.{col} IS NOT NULL AND c.{col} >= r.lo + b.bin * r.w
+        AND (c.{col} < r.lo + (b.bin + 1) * r.w OR (b.bin = 9 AND c.{col} <= r.hi))) AS count
+FROM (SELECT lo, hi, (hi - lo) / 10 AS w FROM (SELECT CASE WHEN min({col}) = max({col}) THEN min({col}) - 0.5 ELSE min({col}) END AS lo,
+    CASE WHEN min({col}) = max({col}) THEN max({col}) + 0.5 ELSE max({col}) END AS hi FROM cleaned) WHERE lo IS NOT NULL) r,
+    (SELECT CAST(range AS INTEGER) AS bin FROM range(10)) b"""
+
+
+HISTOGRAM_FIXED_SQL = f"""WITH {_CLEANED}
+{" UNION ALL ".join(_fixed_bins(c) for c in ["origen_viaje", "destino_viaje", "estado_actual", "tipo_vehiculo"])}"""
