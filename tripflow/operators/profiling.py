@@ -88,11 +88,16 @@ def _describe(df: DataFrame, columns: list[str], exact: bool, accuracy: int = 10
             F.min(v).alias(f"lo{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
-        if not exact:
+        if exact:
+            aggs.append(F.approx_count_distinct(v).alias(f"d{i}"))
+        else:
             aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     row = df.agg(*aggs).collect()[0]
     if exact:
-        stats = {c: {"n": row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"]} for i, c in enumerate(columns)}
+        stats = {
+            c: {"n": row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"], "distinct": row[f"d{i}"]}
+            for i, c in enumerate(columns)
+        }
         quarts = exact_quantiles(df, columns, [0.25, 0.5, 0.75], stats=stats)
     else:
         quarts = {c: list(row[f"q{i}"] or [None, None, None]) for i, c in enumerate(columns)}

@@ -62,25 +62,13 @@ def _resolve_by_value_counts(df: DataFrame, wanted: dict[str, set[int]], found)
     Only used when the columns hold few distinct values; returns False, having
     fetched at most ``DISTINCT_LIMIT + 1`` pairs, if they turn out to hold more.
     """
-    entries = [
-        F.when(_non_null(c), F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))) for c in wanted
-    ]
-    pairs = (
-        df.select(F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("h"))
-        .groupBy("h.c", "h.v")
-        .agg(F.count("*").alias("n"))
-        .limit(DISTINCT_LIMIT + 1)
-        .collect()
-    )
-    if len(pairs) > DISTINCT_LIMIT:
+    counts = _value_counts(df, list(wanted))
+    if counts is None:
         return False
-    by_col: dict[str, list] = {c: [] for c in wanted}
-    for p in pairs:
-        by_col[p["c"]].append((p["v"], p["n"]))
     for c, ranks in wanted.items():
         cum = 0
         todo = sorted(ranks)
-        for v, n in sorted(by_col[c]):
+        for v, n in counts[c]:
             while todo and todo[0] < cum + n:
                 found[c][todo.pop(0)] = v
             cum += n
@@ -206,15 +194,23 @@ def interpolated(values_at: dict[int, float], n: int, p: float) -> float | None:
 
 def _value_counts(df: DataFrame, columns: list[str]) -> dict[str, list] | None:
     """Sorted (value, count) pairs per column, or None when there are more than
-    ``DISTINCT_LIMIT`` pairs in all (then at most that many plus one were fetched)."""
-    entries = [F.when(_non_null(c), F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))) for c in columns]
-    pairs = (
-        df.select(F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("h"))
-        .groupBy("h.c", "h.v")
+    ``DISTINCT_LIMIT`` pairs in all (then at most that many plus one were fetched).
+
+    Each column is grouped on its own plain double key (a fast hash aggregate
+    reading one column) and the small results are unioned.
+    """
+    parts = [
+        df.select(F.col(c).cast("double").alias("v"))
+        .where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
+        .groupBy("v")
         .agg(F.count("*").alias("n"))
-        .limit(DISTINCT_LIMIT + 1)
-        .collect()
-    )
+        .select(F.lit(c).alias("c"), "v", "n")
+        for c in columns
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    pairs = union.limit(DISTINCT_LIMIT + 1).collect()
     if len(pairs) > DISTINCT_LIMIT:
         return None
     out: dict[str, list] = {c: [] for c in columns}

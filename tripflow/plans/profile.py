@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,55 +18,50 @@ def cleaned_trips(trips: DataFrame) -> DataFrame:
     return drop_missing_end(impute_median(trips, column_medians(trips, IMPUTED_COLUMNS)))
 
 
-@dataclass
 class ProfileReport:
-    metrics: DataFrame  # (stage, column_name, metric, value)
-    histogram_fixed: DataFrame  # cleaned trips, ten bins per numeric column but the key
-    histogram_auto: DataFrame  # raw trips, data-driven bins of the imputed columns
+    """The profile's metrics table, with both histograms computed on demand."""
+
+    def __init__(self, trips: DataFrame, cleaned: DataFrame, metrics: DataFrame):
+        self._trips = trips
+        self._cleaned = cleaned
+        self.metrics = metrics  # (stage, column_name, metric, value)
+
+    @property
+    def histogram_fixed(self) -> DataFrame:
+        """Cleaned trips: ten equal-width bins per numeric column but the key."""
+        return profiling.histogram_fixed(self._cleaned, [c for c in NUMERIC_TRIP_COLUMNS if c != "id_viaje"])
+
+    @property
+    def histogram_auto(self) -> DataFrame:
+        """Raw trips: data-driven bins of the destination, state and vehicle ids."""
+        return profiling.histogram_auto(self._trips, IMPUTED_COLUMNS)
+
+
+def _stage_counts(df: DataFrame, stage: str, key: str | None = None) -> list[tuple]:
+    """Rows, columns, nulls per column (and duplicates of ``key``) in one pass."""
+    aggs = [F.count("*").alias("__rows")] + [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]
+    if key is not None:
+        aggs.append(F.count_distinct(F.struct(F.col(key))).alias("__distinct"))
+    row = df.agg(*aggs).collect()[0]
+    out = [(stage, "*", "rows", float(row["__rows"])), (stage, "*", "columns", float(len(df.columns)))]
+    out += [(stage, c, "nulls", float(row[c])) for c in df.columns]
+    if key is not None:
+        out.append((stage, key, "duplicates", float(row["__rows"] - row["__distinct"])))
+    return out
 
 
 def profile_report(trips: DataFrame, locations: DataFrame) -> ProfileReport:
+    """Profile of raw trips, cleaned trips and locations.
+
+    Each stage is one aggregate pass; the cleaned trips are persisted because
+    the summary statistics pass over them again.  Only per-column scalars
+    reach the driver, and the metrics table is built from them.
+    """
     cleaned = cleaned_trips(trips).persist()
-    stages = {"raw": trips, "cleaned": cleaned, "locations": locations}
-    parts = []
-    for stage, df in stages.items():
-        parts.append(
-            profiling.null_counts(df, stage).select(
-                "stage", "column_name", F.lit("nulls").alias("metric"), F.col("nulls").cast("double").alias("value")
-            )
-        )
-        parts.append(
-            df.agg(F.count("*").cast("double").alias("rows")).select(
-                F.lit(stage).alias("stage"),
-                F.lit("*").alias("column_name"),
-                F.explode(
-                    F.array(
-                        F.struct(F.lit("rows").alias("metric"), F.col("rows").alias("value")),
-                        F.struct(F.lit("columns").alias("metric"), F.lit(float(len(df.columns))).alias("value")),
-                    )
-                ).alias("m"),
-            ).select("stage", "column_name", "m.metric", "m.value")
-        )
-    dup = profiling.duplicate_key_count({"raw": trips}, "id_viaje").select(
-        F.lit("raw").alias("stage"), F.lit("id_viaje").alias("column_name"), F.lit("duplicates").alias("metric"),
-        F.col("duplicates").cast("double").alias("value"),
-    )
-    parts.append(dup)
-    desc = profiling.describe_numeric(cleaned, NUMERIC_TRIP_COLUMNS)
-    parts.append(
-        desc.select(
-            F.lit("cleaned").alias("stage"),
-            "column_name",
-            F.explode(
-                F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value")) for c, m in DESCRIBE_METRICS])
-            ).alias("m"),
-        ).select("stage", "column_name", "m.metric", "m.value")
-    )
-    metrics = parts[0]
-    for p in parts[1:]:
-        metrics = metrics.unionByName(p)
-    return ProfileReport(
-        metrics=metrics,
-        histogram_fixed=profiling.histogram_fixed(cleaned, [c for c in NUMERIC_TRIP_COLUMNS if c != "id_viaje"]),
-        histogram_auto=profiling.histogram_auto(trips, IMPUTED_COLUMNS),
-    )
+    rows = _stage_counts(trips, "raw", key="id_viaje") + _stage_counts(cleaned, "cleaned") + _stage_counts(locations, "locations")
+    for r in profiling.describe_numeric(cleaned, NUMERIC_TRIP_COLUMNS).collect():
+        for col, metric in DESCRIBE_METRICS:
+            value = r[col]
+            rows.append(("cleaned", r["column_name"], metric, None if value is None else float(value)))
+    metrics = trips.sparkSession.createDataFrame(rows, "stage string, column_name string, metric string, value double")
+    return ProfileReport(trips, cleaned, metrics)
