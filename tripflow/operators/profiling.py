@@ -112,12 +112,20 @@ def _describe(df: DataFrame, columns: list[str], exact: bool, accuracy: int = 10
 
 
 def _bin_grid(spark: SparkSession, plans: dict[str, tuple[float, float, int]]) -> DataFrame:
-    rows = []
+    """(column_name, bin, bin_lo, bin_hi) for every bin, generated by Spark: a
+    data-driven bin count can be large, so the grid never passes the driver."""
+    grid = None
     for c, (lo, hi, k) in plans.items():
         w = (hi - lo) / k
-        for b in range(k):
-            rows.append((c, b, lo + b * w, hi if b == k - 1 else lo + (b + 1) * w))
-    return spark.createDataFrame(rows, "column_name string, bin int, bin_lo double, bin_hi double")
+        b = F.col("id").cast("int")
+        part = spark.range(k).select(
+            F.lit(c).alias("column_name"),
+            b.alias("bin"),
+            (F.lit(lo) + b.cast("double") * F.lit(w)).alias("bin_lo"),
+            F.when(b == k - 1, F.lit(hi)).otherwise(F.lit(lo) + (b + 1).cast("double") * F.lit(w)).alias("bin_hi"),
+        )
+        grid = part if grid is None else grid.unionByName(part)
+    return grid
 
 
 def binned_counts(df: DataFrame, plans: dict[str, tuple[float, float, int]]) -> DataFrame:
@@ -146,8 +154,7 @@ def binned_counts(df: DataFrame, plans: dict[str, tuple[float, float, int]]) ->
         entries.append(F.when(inside, F.struct(F.lit(c).alias("column_name"), b.alias("bin"))))
     hits = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("h")).select("h.*")
     counts = hits.groupBy("column_name", "bin").agg(F.count("*").alias("count"))
-    grid = F.broadcast(_bin_grid(spark, plans))
-    return grid.join(counts, ["column_name", "bin"], "left").select(
+    return _bin_grid(spark, plans).join(counts, ["column_name", "bin"], "left").select(
         "column_name", "bin", "bin_lo", "bin_hi", F.coalesce("count", F.lit(0)).cast("long").alias("count")
     )
 

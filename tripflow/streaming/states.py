@@ -21,7 +21,7 @@ LATEST_SCHEMA = TRIP_SCHEMA
 
 
 def run_latest_versions_stream(
-    spark: SparkSession, source_dir: str, snapshot: FactStore, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, snapshot: FactStore, checkpoint_dir: str, files_per_batch: int = 4
 ) -> None:
     """Fold every change file now in ``source_dir`` into the latest-version snapshot."""
     changes = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
