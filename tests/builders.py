@@ -1,4 +1,4 @@
-"""Small input tables built inside tests."""
+"""Small input tables built inside tests; every trip, driver and place here is made up."""
 
 from __future__ import annotations
 
