@@ -18,6 +18,7 @@ Layout under ``root``::
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,18 @@ COMMIT_SCHEMA = T.StructType(
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables."""
+    """The shared folder the cluster names for checkpoints and written tables.
+
+    Read from ``spark.checkpoint.dir``.  Only a local-mode session without one
+    (a single machine, as in tests) gets a fresh temporary folder; a cluster
+    must name shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="tripflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
