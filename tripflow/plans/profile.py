@@ -53,8 +53,8 @@ def _stage_counts(df: DataFrame, stage: str, key: str | None = None) -> list[tup
 def profile_report(trips: DataFrame, locations: DataFrame) -> ProfileReport:
     """Profile of raw trips, cleaned trips and locations.
 
-    Each stage is one aggregate pass; the cleaned trips are persisted because
-    the summary statistics pass over them again.  Only per-column scalars
+    Each stage is one aggregate pass; the cleaned trips stay persisted only
+    while the summary statistics pass over them again.  Only per-column scalars
     reach the driver, and the metrics table is built from them.
     """
     cleaned = cleaned_trips(trips).persist()
@@ -64,4 +64,5 @@ def profile_report(trips: DataFrame, locations: DataFrame) -> ProfileReport:
             value = r[col]
             rows.append(("cleaned", r["column_name"], metric, None if value is None else float(value)))
     metrics = trips.sparkSession.createDataFrame(rows, "stage string, column_name string, metric string, value double")
-    return ProfileReport(trips, cleaned, metrics)
+    cleaned.unpersist()
+    return ProfileReport(trips, cleaned_trips(trips), metrics)
