@@ -74,6 +74,12 @@ def test_cancelled_change_keeps_old_row(spark, store):
     assert by_key(out)[2]["state"] == "completo"
 
 
+def test_cancellation_deletes_when_applied(spark, store):
+    loaded(spark, store)
+    out = upsert(spark, store, [trip(id_viaje=2, last_update="2023-03-11", estado_actual=5.0)], apply_cancellations=True)
+    assert keys(out) == [1]
+
+
 def test_latest_change_wins(spark, store):
     loaded(spark, store)
     out = upsert(

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import column_medians, impute_median, newer_than_mark, with_changed_at
 from tripflow.operators.dedup import latest_per_key
+from tripflow.operators.enrich import join_state
 from tripflow.operators.joins import BROADCAST_MAX_ROWS, row_count_at_most
 from tripflow.operators.quality import FactConstraintError, fact_constraint_violations, over_long_text
 from tripflow.plans.fact import build_fact_trip
 from tripflow.plans.reports import publish_views
 from tripflow.plans.store import FactStore
-from tripflow.schemas import FACT_COLUMNS, IMPUTED_COLUMNS
+from tripflow.schemas import CANCELLED_LABEL, FACT_COLUMNS, IMPUTED_COLUMNS
 from tripflow.sources.tables import Dimensions
 
 NO_MARK = dt.date(1900, 1, 1)
@@ -85,10 +86,23 @@ class IncrementalPlan:
     newer: DataFrame  # raw batch rows changed after the mark
     kept: DataFrame | None  # B: one fact row per trip, with its changed_at
     kept_count: int
+    cancelled: DataFrame | None = None  # keys whose latest newer row is cancelled (when applied)
+
+
+def cancelled_keys(newer: DataFrame, dims: Dimensions) -> DataFrame:
+    """Trip keys (as ``id_trip``) whose latest newer raw row is in state exactly ``cancelado``."""
+    latest = latest_raw_rows(newer)
+    labelled = join_state(latest, dims.trip_states)
+    return labelled.where(F.col("state") == F.lit(CANCELLED_LABEL)).select(F.col("id_viaje").alias("id_trip")).distinct()
 
 
 def plan_incremental(
-    store: FactStore, batch: DataFrame, dims: Dimensions, inclusive: bool = False, scratch: str | None = None
+    store: FactStore,
+    batch: DataFrame,
+    dims: Dimensions,
+    inclusive: bool = False,
+    scratch: str | None = None,
+    apply_cancellations: bool = False,
 ) -> IncrementalPlan:
     """Everything an incremental load decides, before anything is written.
 
@@ -110,7 +124,8 @@ def plan_incremental(
     kept.write.mode("errorifexists").parquet(path)
     staged = store.spark.read.parquet(path)
     n, _ = row_count_at_most(staged, BROADCAST_MAX_ROWS)
-    return IncrementalPlan(target, mark, newer, staged, n)
+    cancelled = cancelled_keys(newer, dims) if apply_cancellations else None
+    return IncrementalPlan(target, mark, newer, staged, n, cancelled)
 
 
 def apply_plan(plan: IncrementalPlan) -> DataFrame:
@@ -121,6 +136,8 @@ def apply_plan(plan: IncrementalPlan) -> DataFrame:
     if plan.kept_count <= BROADCAST_MAX_ROWS:
         keys = F.broadcast(keys)
     untouched = plan.target.join(keys, "id_trip", "left_anti")
+    if plan.cancelled is not None:
+        untouched = untouched.join(plan.cancelled, "id_trip", "left_anti")
     return untouched.unionByName(plan.kept.select(*FACT_COLUMNS))
 
 
@@ -130,15 +147,19 @@ def incremental_load(
     dims: Dimensions,
     batch_id: str | None = None,
     inclusive: bool = False,
+    apply_cancellations: bool = False,
 ) -> DataFrame:
     """Upsert ``batch`` behind the high-water mark; returns the current table.
 
     A batch id already in the commit log is skipped, so a restarted load
     never applies a batch twice.  Nothing newer leaves the table untouched.
+    A stored trip whose newer rows are all cancelled keeps its old row, unless
+    ``apply_cancellations`` deletes it.  ``inclusive`` also takes rows changed
+    exactly at the mark.
     """
     if batch_id and batch_id in store.applied_batches():
         return store.read()
-    plan = plan_incremental(store, batch, dims, inclusive=inclusive)
+    plan = plan_incremental(store, batch, dims, inclusive=inclusive, apply_cancellations=apply_cancellations)
     if plan.kept is None:
         return plan.target
     rows_path, _ = store.stage(apply_plan(plan))
