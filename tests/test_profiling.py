@@ -62,6 +62,20 @@ def test_exact_quantiles_against_numpy_both_ways(spark):
             assert np.allclose(got[c], np.quantile(vals, probs), rtol=0, atol=1e-6)
 
 
+def test_rank_selection_over_several_passes(spark, monkeypatch):
+    import tripflow.operators.quantiles as quantiles
+
+    monkeypatch.setattr(quantiles, "FETCH_LIMIT", 3)
+    monkeypatch.setattr(quantiles, "BUCKETS", 4)
+    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 2)
+    rng = random.Random(9)
+    values = [float(rng.randrange(0, 500)) + rng.choice([0.0, 0.25]) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.3, 0.5, 0.77, 1.0]
+    got = exact_quantiles(df, ["x"], probs)["x"]
+    assert np.allclose(got, np.quantile(values, probs), rtol=0, atol=1e-9)
+
+
 def test_null_counts_and_column_info(spark):
     df = spark.createDataFrame([(1, None, ""), (None, 2.0, "NA")], "a long, b double, c string")
     nulls = {r["column_name"]: r["nulls"] for r in profiling.null_counts(df, "s").collect()}

@@ -30,6 +30,7 @@ class _Range:
     lo: float
     hi: float
     below: int  # number of values of the column ordered before this range
+    count: int  # number of values inside the range
     ranks: set[int] = field(default_factory=set)  # absolute 0-based ranks wanted
 
 
@@ -94,16 +95,14 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str
             for k in ranks:
                 found[c][k] = st["min"]
             continue
-        first = _Range(len(active), c, st["min"], st["max"], 0, set(ranks))
-        first.count = st["n"]
-        active.append(first)
+        active.append(_Range(len(active), c, st["min"], st["max"], 0, st["n"], set(ranks)))
 
     passes = 0
     while active:
         passes += 1
         if passes > MAX_PASSES:
             raise RuntimeError("rank selection did not converge")
-        fetch = [r for r in active if _range_count(r) is not None and _range_count(r) <= FETCH_LIMIT]
+        fetch = [r for r in active if r.count <= FETCH_LIMIT]
         split = [r for r in active if r not in fetch]
         next_active: list[_Range] = []
         if fetch:
@@ -117,10 +116,6 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str
     return found
 
 
-def _range_count(r: _Range):
-    return getattr(r, "count", None)
-
-
 def _in_range(r: _Range):
     c = F.col(r.column).cast("double")
     return _non_null(r.column) & (c >= F.lit(r.lo)) & (c <= F.lit(r.hi))
@@ -156,8 +151,7 @@ def _refine(r: _Range, groups: list, found) -> list[_Range]:
                 else:
                     child = children.get(b)
                     if child is None:
-                        child = _Range(-1, r.column, lo, hi, cum)
-                        child.count = n
+                        child = _Range(-1, r.column, lo, hi, cum, n)
                         children[b] = child
                     child.ranks.add(k)
         cum += n
