@@ -20,7 +20,7 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-ITERATIONS = 6
+ITERATIONS = 4
 CONVERGED = 1e-10  # radians of longitude change allowed in the last iteration
 
 _TMP = "__geo_"
