@@ -21,15 +21,15 @@ def cleaned_trips(trips: DataFrame) -> DataFrame:
 class ProfileReport:
     """The profile's metrics table, with both histograms computed on demand."""
 
-    def __init__(self, trips: DataFrame, cleaned: DataFrame, metrics: DataFrame):
+    def __init__(self, trips: DataFrame, metrics: DataFrame):
         self._trips = trips
-        self._cleaned = cleaned
         self.metrics = metrics  # (stage, column_name, metric, value)
 
     @property
     def histogram_fixed(self) -> DataFrame:
         """Cleaned trips: ten equal-width bins per numeric column but the key."""
-        return profiling.histogram_fixed(self._cleaned, [c for c in NUMERIC_TRIP_COLUMNS if c != "id_viaje"])
+        cleaned = cleaned_trips(self._trips)
+        return profiling.histogram_fixed(cleaned, [c for c in NUMERIC_TRIP_COLUMNS if c != "id_viaje"])
 
     @property
     def histogram_auto(self) -> DataFrame:
@@ -65,4 +65,4 @@ def profile_report(trips: DataFrame, locations: DataFrame) -> ProfileReport:
             rows.append(("cleaned", r["column_name"], metric, None if value is None else float(value)))
     metrics = trips.sparkSession.createDataFrame(rows, "stage string, column_name string, metric string, value double")
     cleaned.unpersist()
-    return ProfileReport(trips, cleaned_trips(trips), metrics)
+    return ProfileReport(trips, metrics)
