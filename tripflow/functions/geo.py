@@ -79,6 +79,9 @@ def with_geodesic_km(
     """Add column ``out``: kilometres between two points given in degrees.
 
     Null when any coordinate is null or the iteration did not converge.
+    Checkpoint or persist the result before filtering on ``out``: a filter
+    pushed down through the staged iterations would inline them and grow
+    exponentially.
     """
     f = WGS84_F
     rad = math.pi / 180.0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.geo import with_geodesic_km
 from tripflow.functions.text import extract_first_number, parse_decimal_comma
 from tripflow.operators.joins import bounded_broadcast
+from tripflow.plans.store import ensure_checkpoint_dir
 
 
 def location_points(locations: DataFrame) -> DataFrame:
@@ -42,6 +43,11 @@ def route_distances(locations: DataFrame) -> DataFrame:
     when the dimension is proven small; otherwise Spark plans a partitioned
     cartesian product.  The distance is solved once per pair here, so trip
     plans join this table instead of solving per trip.
+
+    The result is a reliable checkpoint in the shared work folder: the staged
+    iterations must not be inlined into later filters on ``km`` (the optimizer
+    would grow such a predicate exponentially), and lost executors re-read it
+    instead of solving again.
     """
     pts = location_points(locations).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     origins = pts.select(F.col("id").alias("origin_id"), F.col("lat").alias("lat_o"), F.col("lon").alias("lon_o"))
@@ -52,7 +58,8 @@ def route_distances(locations: DataFrame) -> DataFrame:
         origins.sparkSession.sparkContext.defaultParallelism, "origin_id"
     )
     with_km = with_geodesic_km(pairs, "lat_o", "lon_o", "lat_d", "lon_d", out="km")
-    return with_km.select("origin_id", "destination_id", "km")
+    ensure_checkpoint_dir(locations.sparkSession)
+    return with_km.select("origin_id", "destination_id", "km").checkpoint()
 
 
 def state_lookup(trip_states: DataFrame) -> DataFrame:

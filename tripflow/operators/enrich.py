@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import with_geodesic_km
+from tripflow.plans.store import ensure_checkpoint_dir
 from tripflow.operators.dimensions import location_points, route_distances, state_lookup, vehicle_fuel_ratings
 from tripflow.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, row_count_at_most
 
@@ -102,29 +103,40 @@ def with_route_km(
 ) -> DataFrame:
     """Add the geodesic km between a trip's origin and destination locations.
 
-    Many trips share a route.  When the location dimension is small enough that
-    every possible route fits a broadcast (usable ids squared within the bound)
-    the route matrix is solved once and joined by (origin, destination) without
-    shuffling trip rows.  For a larger dimension the distance is solved per
-    trip on broadcast coordinates, which needs no shuffle either.
+    Many trips share a route, so distances are solved per route and joined to
+    the trips.  When the location dimension is small enough that every
+    possible route fits a broadcast (usable ids squared within the bound), the
+    whole route matrix is solved once per session and broadcast.  Otherwise
+    only the distinct routes found in ``trips`` are solved, checkpointed to the
+    shared work folder, and joined back by (origin, destination), broadcast
+    when they turn out few; a hot route is then split by adaptive skew
+    handling.
     """
     points = location_points(locations).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     n_points, small = row_count_at_most(points, BROADCAST_MAX_ROWS)
     if small and n_points * n_points <= ROUTE_TABLE_MAX_ROWS:
         routes = F.broadcast(route_matrix(locations))
-        joined = trips.join(
-            routes,
-            (F.col(origin_col) == F.col("r_o")) & (F.col(destination_col) == F.col("r_d")),
-            "left",
+    else:
+        coords = bounded_broadcast(
+            points.select(F.col("id").cast("double").alias("g_key"), F.col("lat").alias("g_lat"), F.col("lon").alias("g_lon"))
         )
-        return joined.drop("r_o", "r_d").withColumnRenamed("r_km", out)
-    coords = bounded_broadcast(
-        points.select(F.col("id").cast("double").alias("g_key"), F.col("lat").alias("g_lat"), F.col("lon").alias("g_lon"))
-    )
-    o = coords.withColumnsRenamed({"g_key": "g_ko", "g_lat": "g_lat_o", "g_lon": "g_lon_o"})
-    d = coords.withColumnsRenamed({"g_key": "g_kd", "g_lat": "g_lat_d", "g_lon": "g_lon_d"})
-    joined = trips.join(o, F.col(origin_col) == F.col("g_ko"), "left").join(
-        d, F.col(destination_col) == F.col("g_kd"), "left"
+        pairs = (
+            trips.select(F.col(origin_col).alias("r_o"), F.col(destination_col).alias("r_d"))
+            .where(F.col("r_o").isNotNull() & F.col("r_d").isNotNull())
+            .distinct()
+            .join(coords.withColumnsRenamed({"g_key": "r_o", "g_lat": "lat_o", "g_lon": "lon_o"}), "r_o")
+            .join(coords.withColumnsRenamed({"g_key": "r_d", "g_lat": "lat_d", "g_lon": "lon_d"}), "r_d")
+        )
+        ensure_checkpoint_dir(trips.sparkSession)
+        solved = (
+            with_geodesic_km(pairs, "lat_o", "lon_o", "lat_d", "lon_d", out="r_km")
+            .select("r_o", "r_d", "r_km")
+            .checkpoint()
+        )
+        routes = bounded_broadcast(solved)
+    joined = trips.join(
+        routes,
+        (F.col(origin_col) == F.col("r_o")) & (F.col(destination_col) == F.col("r_d")),
+        "left",
     )
-    solved = with_geodesic_km(joined, "g_lat_o", "g_lon_o", "g_lat_d", "g_lon_d", out=out)
-    return solved.drop("g_ko", "g_kd", "g_lat_o", "g_lon_o", "g_lat_d", "g_lon_d")
+    return joined.drop("r_o", "r_d").withColumnRenamed("r_km", out)
