@@ -142,3 +142,18 @@ def test_replaying_fact_rows_is_idempotent(spark, store):
     first = sorted(map(tuple, upsert(spark, store, batch.collect()).collect()))
     second = sorted(map(tuple, upsert(spark, store, batch.collect()).collect()))
     assert first == second
+
+
+def test_constraint_check_refuses_null_and_repeated_keys(spark):
+    from tripflow.schemas import FACT_SCHEMA
+
+    def rows(*keys):
+        return spark.createDataFrame([(k,) + (None,) * 11 for k in keys], FACT_SCHEMA)
+
+    loads.check_constraints(rows(1, 2), None)
+    with pytest.raises(FactConstraintError):
+        loads.check_constraints(rows(1, 1), None)
+    with pytest.raises(FactConstraintError):
+        loads.check_constraints(rows(1, None), None, keys_unique=True)
+    with pytest.raises(FactConstraintError):
+        loads.check_constraints(rows(3), rows(3, 4), keys_unique=True)

@@ -44,8 +44,19 @@ def full_load_rows(trips: DataFrame, dims: Dimensions) -> DataFrame:
     return build_fact_trip(latest, dims.trip_states, dims.locations, dims.vehicle_types, medians=medians)
 
 
-def check_constraints(rows: DataFrame, stored: DataFrame | None) -> None:
-    """Refuse (raise) when a key is null, repeated or, given ``stored``, already stored."""
+def check_constraints(rows: DataFrame, stored: DataFrame | None, keys_unique: bool = False) -> None:
+    """Refuse (raise) when a key is null, repeated or, given ``stored``, already stored.
+
+    ``keys_unique`` says the rows were reduced to one per key by construction;
+    the repeated-key check, a shuffle of every key, is then skipped.  The null
+    check is a filtered scan and the stored check a semi join.
+    """
+    if keys_unique:
+        nulls = rows.where(F.col("id_trip").isNull()).limit(1).count()
+        clash = [] if stored is None else rows.select("id_trip").join(stored.select("id_trip"), "id_trip", "left_semi").limit(5).collect()
+        if nulls or clash:
+            raise FactConstraintError(f"fact rows break constraints: null keys {bool(nulls)}, stored keys {[r[0] for r in clash]}")
+        return
     bad = fact_constraint_violations(rows, stored_keys=stored, text_columns=[]).limit(5).collect()
     if bad:
         raise FactConstraintError(f"fact rows break constraints: {[tuple(r) for r in bad]}")
@@ -64,7 +75,8 @@ def full_load(store: FactStore, trips: DataFrame, dims: Dimensions, batch_id: st
     rows = full_load_rows(trips, dims)
     rows_path, _ = store.stage(rows, ok=~over_long_text())
     staged = store.read_path(rows_path)
-    check_constraints(staged, existing if store.current() else None)
+    # full_load_rows keeps one row per trip key, so keys cannot repeat.
+    check_constraints(staged, existing if store.current() else None, keys_unique=True)
     if store.current() is not None:
         staged = existing.unionByName(staged)
         rows_path, _ = store.stage(staged)
