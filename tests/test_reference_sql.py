@@ -58,6 +58,7 @@ MORE = [
     (raw, "dropped_trips_audit", sql.DROPPED_TRIPS_AUDIT_SQL),
     (audits, "late_rows", sql.LATE_ROWS_SQL),
     (audits, "state_transitions", sql.STATE_TRANSITIONS_SQL),
+    (audits, "batch_outcomes", sql.BATCH_OUTCOMES_SQL),
     (profile, "table_shape", sql.TABLE_SHAPE_SQL),
     (profile, "duplicate_key_count", sql.DUPLICATE_KEY_COUNT_SQL),
     (profile, "preview", sql.PREVIEW_SQL),

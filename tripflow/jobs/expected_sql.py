@@ -540,3 +540,18 @@ FROM (SELECT lo, hi, (hi - lo) / 10 AS w FROM (SELECT CASE WHEN min({col}) = max
 
 HISTOGRAM_FIXED_SQL = f"""WITH {_CLEANED}
 {" UNION ALL ".join(_fixed_bins(c) for c in ["origen_viaje", "destino_viaje", "estado_actual", "tipo_vehiculo"])}"""
+
+BATCH_OUTCOMES_SQL = f"""WITH {UPSERT_CTES},
+c AS (SELECT t.*, {_changed("t.last_update")} AS changed_at FROM trip_changes t),
+is_late AS (SELECT c.*, c.changed_at IS NULL OR c.changed_at <= mark.m AS late FROM c, mark),
+filled AS (SELECT l.*, coalesce(l.estado_actual, me) AS state_id FROM is_late l, batch_all_med WHERE NOT l.late),
+labelled AS (SELECT f.*, s.id AS sid, s.descripcion AS label FROM filled f LEFT JOIN trip_states s ON f.state_id = CAST(s.id AS DOUBLE)),
+counts AS (
+    SELECT 'late' AS outcome, (SELECT count(*) FROM is_late WHERE late) AS rows
+    UNION ALL SELECT 'no_end', count(*) FROM labelled WHERE end_date IS NULL
+    UNION ALL SELECT 'unknown_state', count(*) FROM labelled WHERE end_date IS NOT NULL AND sid IS NULL
+    UNION ALL SELECT 'cancelled', count(*) FROM labelled WHERE end_date IS NOT NULL AND label = 'cancelado'
+    UNION ALL SELECT 'superseded', (SELECT count(*) FROM batch_all) - (SELECT count(*) FROM kept)
+    UNION ALL SELECT 'inserted', count(*) FROM kept WHERE id_trip NOT IN (SELECT id_trip FROM loaded)
+    UNION ALL SELECT 'updated', count(*) FROM kept WHERE id_trip IN (SELECT id_trip FROM loaded))
+SELECT outcome, rows FROM counts WHERE rows > 0"""
