@@ -65,6 +65,7 @@ MORE = [
     (profile, "describe_numeric", sql.DESCRIBE_NUMERIC_SQL),
     (profile, "null_counts", sql.NULL_COUNTS_SQL),
     (profile, "histogram_fixed", sql.HISTOGRAM_FIXED_SQL),
+    (profile, "histogram_auto", sql.HISTOGRAM_AUTO_SQL),
 ]
 
 

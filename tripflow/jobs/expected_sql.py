@@ -555,3 +555,31 @@ counts AS (
     UNION ALL SELECT 'inserted', count(*) FROM kept WHERE id_trip NOT IN (SELECT id_trip FROM loaded)
     UNION ALL SELECT 'updated', count(*) FROM kept WHERE id_trip IN (SELECT id_trip FROM loaded))
 SELECT outcome, rows FROM counts WHERE rows > 0"""
+
+
+def _auto_bins(col: str) -> str:
+    return f"""SELECT '{col}' AS column_name, CAST(g.b AS INTEGER) AS bin, p.lo + g.b * p.w AS bin_lo,
+    CASE WHEN g.b = p.k - 1 THEN p.hi ELSE p.lo + (g.b + 1) * p.w END AS bin_hi,
+    coalesce((SELECT n FROM {col}_counts c WHERE c.b = g.b), 0) AS count
+FROM {col}_plan2 p, LATERAL (SELECT range AS b FROM range(p.k)) g"""
+
+
+def _auto_plan(col: str) -> str:
+    return f"""{col}_stats AS (SELECT count({col}) AS n, min({col}) AS mn, max({col}) AS mx,
+    quantile_cont({col}, 0.25) AS q1, quantile_cont({col}, 0.75) AS q3 FROM trips),
+{col}_plan AS (SELECT CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo, CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi,
+    CAST(CASE WHEN mn = mx THEN 1 ELSE greatest(1, ceil((mx - mn) / CASE WHEN 2 * (q3 - q1) * pow(n, -1.0 / 3) > 0
+        THEN least(2 * (q3 - q1) * pow(n, -1.0 / 3), (mx - mn) / (log2(n) + 1)) ELSE (mx - mn) / (log2(n) + 1) END)) END AS BIGINT) AS k
+    FROM {col}_stats WHERE n > 0),
+{col}_plan2 AS (SELECT lo, hi, k, (hi - lo) / k AS w FROM {col}_plan),
+{col}_bucketed AS (SELECT CAST(least(greatest(floor((t.{col} - p.lo) / p.w), 0), p.k - 1) AS BIGINT) AS g0, t.{col} AS x, p.lo, p.w, p.k
+    FROM trips t, {col}_plan2 p WHERE t.{col} IS NOT NULL),
+{col}_counts AS (SELECT CASE WHEN g0 > 0 AND x < lo + g0 * w THEN g0 - 1
+    WHEN g0 < k - 1 AND x >= lo + (g0 + 1) * w THEN g0 + 1 ELSE g0 END AS b, count(*) AS n FROM {col}_bucketed GROUP BY 1)"""
+
+
+_AUTO_COLUMNS = ["destino_viaje", "estado_actual", "tipo_vehiculo"]
+
+HISTOGRAM_AUTO_SQL = (
+    "WITH " + ",\n".join(_auto_plan(c) for c in _AUTO_COLUMNS) + "\n" + " UNION ALL ".join(_auto_bins(c) for c in _AUTO_COLUMNS)
+)
