@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import bpe, licences, mixing, personal_data, quality_model, quality_rules
+from tripflow.llm import (
+    bpe,
+    language_model,
+    licences,
+    mixing,
+    near_duplicates,
+    order_minhash,
+    personal_data,
+    quality_model,
+    quality_rules,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +58,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that are, or hold as a line, a known licence text."""
     return licences.scan_licences(_table(spark, tables_dir, "documents"), licences.known_licences(spark))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, and how alike they are."""
+    return order_minhash.fingerprint_edits(_table(spark, tables_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document by word counts and by the language model."""
+    return language_model.score_texts(_table(spark, tables_dir, "documents"))

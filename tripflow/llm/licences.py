@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.text import id_and_text
 
-#: Spellings that mean the same in licence texts: (variant, canonical form).
+#: Spellings that mean the same in licence texts: (part of a word, its standard form).
 EQUIVALENT_SPELLINGS = (
-    ("licence", "license"),
-    ("licenced", "licensed"),
-    ("sublicence", "sublicense"),
-    ("acknowledgement", "acknowledgment"),
+    ("licenc", "licens"),
+    ("acknowledgem", "acknowledgm"),
     ("favour", "favor"),
-    ("honour", "honor"),
-    ("organisation", "organization"),
-    ("merchantibility", "merchantability"),
-    ("while", "whilst"),
+    ("organis", "organiz"),
     ("https", "http"),
 )
 
@@ -63,33 +58,31 @@ OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
 )
 
 
-def canonical_line(line: Column) -> Column:
-    """Lower-case words of a line in one spelling, one space apart; empty for a copyright line."""
-    form = F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-    form = F.when(form.startswith("copyright ") | form.startswith("c "), F.lit("")).otherwise(form)
+def _plain_words(line: Column) -> Column:
+    """Lower-case words of a line in one spelling, each between single spaces."""
+    form = F.regexp_replace(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
     for variant, standard in EQUIVALENT_SPELLINGS:
-        spaced = F.concat(F.lit(" "), form, F.lit(" "))
-        form = F.when(form.contains(variant), F.btrim(F.replace(spaced, F.lit(f" {variant} "), F.lit(f" {standard} ")))).otherwise(form)
+        form = F.replace(form, F.lit(variant), F.lit(standard))
     return form
 
 
 def canonical_lines(text: Column) -> Column:
-    """The canonical form of every line that has one; joined by spaces they are that of the text."""
-    return F.filter(F.transform(F.split(text, "\n"), canonical_line), lambda x: x != "")
+    """The canonical form of every line with words but copyright lines; joined by spaces they are that of the text."""
+    lines = F.filter(
+        F.transform(F.split(text, "\n"), _plain_words),
+        lambda x: ~(x.startswith(" copyright ") | x.startswith(" c ") | (x == " ")),
+    )
+    return F.transform(lines, F.btrim)
 
 
 def licence_digests(licences: DataFrame) -> DataFrame:
     """Distinct (``licence``, ``digest``) of a table of ``licence`` names and ``text``s.
 
-    Texts that are empty in canonical form are left out, as they would match any blank line.
+    Texts that are empty in canonical form are left out, as they would match any blank text.
     """
-    form = F.array_join(canonical_lines(F.col("text")), " ")
-    return (
-        licences.select("licence", form.alias("form"))
-        .where(F.length("form") > 0)
-        .groupBy(F.sha2("form", 256).alias("digest"))
-        .agg(F.min("licence").alias("licence"))
-    )
+    nothing = F.sha2(F.lit(""), 256)
+    digests = licences.select("licence", F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("digest"))
+    return digests.groupBy("digest").agg(F.min("licence").alias("licence")).where(F.col("digest") != nothing)
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,7 +104,8 @@ def scan_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
     units = texts.select(
         "doc_id",
         "row",
-        F.explode(
+        # The outer form keeps Spark from adding a filter that works out every digest twice.
+        F.explode_outer(
             F.concat(
                 F.array(digest(True, F.array_join("lines", " "))),
                 F.transform(F.array_distinct("lines"), lambda x: digest(False, x)),

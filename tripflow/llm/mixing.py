@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.text import n_words
+from tripflow.llm.text import n_words, words
 from tripflow.plans.store import ensure_checkpoint_dir
 
 #: Words in a block.
@@ -133,9 +133,8 @@ def mix_sources(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     # The checkpoint fixes the row numbers, by which pieces and documents meet again.
-    sizes = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", n_words(docs["text"]).alias("size")
-    ).checkpoint()
+    row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id()
+    sizes = docs.select(row.alias("row"), "doc_id", "source", n_words(docs["text"]).alias("size")).checkpoint()
     targets = source_targets(sizes).checkpoint()
     known = targets.select(F.col("source").alias("s"), "sid", "source_size", "target")
     documents = sizes.join(known, sizes["source"].eqNullSafe(F.col("s"))).drop("s")
@@ -159,3 +158,24 @@ def words_taken(docs: DataFrame) -> DataFrame:
     return documents.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself, with the columns of ``docs``: one row per document and pass.
+
+    A text that a pass takes whole is unchanged; of another, the taken words are
+    kept, in order and one space apart.  ``n_chars`` is that of the new text.
+    """
+    keys = [F.struct("doc_id", "source", F.xxhash64("text"), F.length("text"))]
+    numbered = docs.select("*", F.xxhash64(*keys).alias("row")) if "row" not in docs.columns else docs
+    documents, pieces = mix_sources(numbered)
+    taken = pieces.groupBy("row", "pass").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("parts"))
+    whole = taken.join(documents.select("row", "size"), "row")
+    text, tokens = F.col("text"), F.col("_tokens")
+    n_taken = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["last"] - p["first"])
+    cut = F.flatten(F.transform("parts", lambda p: F.slice(tokens, (p["first"] + 1).cast("int"), (p["last"] - p["first"]).cast("int"))))
+    rows = numbered.join(whole, "row").select(
+        *docs.columns, "parts", F.when(n_taken < F.col("size"), words(text)).alias("_tokens")
+    )
+    rows = rows.withColumn("text", F.when(tokens.isNull(), text).otherwise(F.array_join(cut, " ")))
+    return rows.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

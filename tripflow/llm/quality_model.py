@@ -7,7 +7,7 @@ it reads at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -87,22 +87,31 @@ def fit_quality_model(
     return fit_boosted_trees(table[:, 2:], (table[:, 1] > 0).astype(float))
 
 
+def _score(model: BoostedTrees) -> Callable[..., Column]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            yield pd.Series(model.predict(np.column_stack([c.to_numpy(dtype=float) for c in columns])))
+
+    return score
+
+
 def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every input row.
 
     Null and empty texts get the score of a text without words; repeated rows
     are scored alike; other input columns are ignored.
     """
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for columns in batches:
-            yield pd.Series(model.predict(np.column_stack([c.to_numpy(dtype=float) for c in columns])))
-
-    scored = document_statistics(id_and_text(docs)).select("doc_id", score(*FEATURES).alias("score"))
+    scored = document_statistics(id_and_text(docs)).select("doc_id", _score(model)(*FEATURES).alias("score"))
     return scored.select(
         "doc_id",
         F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def keep_good(docs: DataFrame, model: BoostedTrees, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score ``threshold`` or more; no shuffle."""
+    row = docs.select(F.struct(*docs.columns).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return document_statistics(row).where(_score(model)(*FEATURES) >= threshold).select("doc_id.*")
