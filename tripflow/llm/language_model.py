@@ -14,6 +14,7 @@ bounded class table and model are broadcast.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.text import id_and_text, words
+from tripflow.llm.text import id_and_text
 from tripflow.plans.store import ensure_checkpoint_dir
 
 #: Frequent words with a class of their own, and classes that the other words share.
 FREQUENT, SHARED = 1_000, 36
+#: Most frequent words whose counts every task has at hand; the counts of the others are joined.
+AT_HAND = 60_000
 #: The end of a text; no word holds a space.
-END = " "
+END = b" "
 #: Length of the vectors, noise words for each token, and steps of the fit.
 DIMENSIONS, NOISE, STEPS = 16, 10, 80
 
@@ -38,14 +41,9 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 1
 
 
-def _tokens(text: Column) -> Column:
-    """Words with A-Z in lower case, then the end."""
-    return F.concat(words(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")), F.array(F.lit(END)))
-
-
-def shared_class(word: str) -> int:
-    """The class that a word outside the frequent ones falls into: by its length and last letter."""
-    return FREQUENT + min(len(word), 12) % 12 * 3 + ord(word[-1]) % 3
+def shared_class(word: bytes) -> int:
+    """The class of a word that is not among the frequent ones: by its length and last byte."""
+    return FREQUENT + min(len(word), 12) % 12 * 3 + word[-1] % 3
 
 
 @dataclass(frozen=True)
@@ -97,28 +95,65 @@ def _before(classes: np.ndarray, end: int, starts: np.ndarray) -> np.ndarray:
     return before
 
 
-def _classes(batch: pa.RecordBatch, table: dict[str, int]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Flat tokens of a batch, their classes and every text's first place."""
-    lists = batch.column("tokens")
-    tokens, get = lists.flatten().to_pylist(), table.get
-    known = [get(t, -1) for t in tokens]
-    classes = np.array([shared_class(t) if c < 0 else c for t, c in zip(tokens, known, strict=True)], dtype=np.int64)
-    return tokens, classes, lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+class Vocabulary:
+    """The words at hand, most frequent first after the end, with their classes and counts."""
+
+    def __init__(self, counted: list[tuple[bytes, int]], ends: int):
+        rows = [(END, ends), *counted]
+        self.index = {w: i for i, (w, _) in enumerate(rows)}
+        self.counts = np.array([c for _, c in rows], dtype=float)
+        self.classes = np.array([i if i < FREQUENT else shared_class(w) for i, (w, _) in enumerate(rows)])
+
+
+def _tokens(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
+    """All tokens of a batch and every text's first place.
+
+    Splitting bytes at ASCII white space and lowering A-Z alone is what bytes do by themselves.
+    """
+    tokens, starts = [], []
+    for text in batch.column("text").cast(pa.binary()).to_pylist():
+        starts.append(len(tokens))
+        tokens += text.lower().split()
+        tokens.append(END)
+    return tokens, np.array(starts, dtype=np.int64)
+
+
+def _places(tokens: list[bytes], words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's place in the vocabulary (-1: none) and class, and where those without a place stand."""
+    get = words.index.get
+    at = np.array([get(t, -1) for t in tokens], dtype=np.int64)
+    rest = np.flatnonzero(at < 0)
+    classes = words.classes[at]
+    classes[rest] = [shared_class(tokens[i]) for i in rest.tolist()]
+    return at, classes, rest
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word`` and its count ``c`` over all ``texts``; every batch is counted before the shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = Counter(_tokens(batch)[0])
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
 
+    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
-def count_followers(texts: DataFrame, table: dict[str, int]) -> np.ndarray:
-    """How often each class follows each other in the ``tokens`` of all ``texts``."""
+
+def count_followers(texts: DataFrame, words: Vocabulary) -> np.ndarray:
+    """How often each class follows each other in all ``texts``."""
     n = FREQUENT + SHARED
+    shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(n * n, dtype=np.int64)
         for batch in batches:
-            _, classes, starts = _classes(batch, table)
-            seen += np.bincount(_before(classes, table[END], starts) * n + classes, minlength=n * n)
+            tokens, starts = _tokens(batch)
+            classes = _places(tokens, shared.value)[1]
+            seen += np.bincount(_before(classes, 0, starts) * n + classes, minlength=n * n)
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["pair", "n"])
 
-    pairs = texts.select("tokens").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     follows = np.zeros(n * n)
     follows[pairs["pair"].to_numpy(dtype=int)] = pairs["n"].to_numpy(dtype=float)
     return follows.reshape(n, n)
@@ -134,63 +169,53 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = id_and_text(docs, id_col, text_col).select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), _tokens(F.col("text")).alias("tokens")
-    )
+    texts = id_and_text(docs, id_col, text_col).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "text")
     training = texts.where(~F.col("held_out"))
-    counts = training.select(F.explode_outer("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("c")).checkpoint()
+    counts = count_words(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("c"), "word").limit(FREQUENT - 1).collect()
-    table = {END: 0} | {r["word"]: i for i, r in enumerate(top, 1)}
-    n_classes = FREQUENT + SHARED
-    by_word = {r["word"]: r["c"] for r in top} | {END: training.count()}
-    rare_class = F.lit(FREQUENT) + F.least(F.length("word"), F.lit(12)) % 12 * 3 + F.ascii(F.right("word", F.lit(1))) % 3
-    frequent = docs.sparkSession.createDataFrame([(w,) for w in table], "word string")
-    rare = counts.join(F.broadcast(frequent), "word", "left_anti").groupBy(rare_class.alias("class")).agg(F.sum("c").alias("c"), F.count("*").alias("v")).collect()
-    class_counts, class_words = np.zeros(n_classes), np.zeros(n_classes)
-    for word, i in table.items():
-        class_counts[i] = by_word[word]
-    for r in rare:
-        class_counts[r["class"]], class_words[r["class"]] = r["c"], r["v"]
-    model = fit_log_bilinear(count_followers(training, table))
-    shared = docs.sparkSession.sparkContext.broadcast((table, model.log_probabilities() / np.log(10.0)))
-    norm = float(np.log10(total + 0.5 * (distinct + 1)))
+    ends = counts.where(F.col("word") == END).select("c").first()
+    top = counts.where(F.col("word") != END).orderBy(F.desc("c"), "word").limit(AT_HAND).collect()
+    words = Vocabulary([(bytes(r["word"]), r["c"]) for r in top], ends["c"] if ends else 0)
+    follows = count_followers(training, words)
+    log_p = (fit_log_bilinear(follows).log_probabilities() / np.log(10.0)).astype(np.float32)
     # Within a shared class, a word has its smoothed share of the class's counts.
-    within = np.where(np.arange(n_classes) < FREQUENT, 0.0, -np.log10(class_counts + 0.5 * (class_words + 1)))
-    base_of = np.log10(class_counts + 0.5)
+    last_byte = F.conv(F.right(F.hex("word"), F.lit(2)), 16, 10).cast("int")
+    shared_column = F.lit(FREQUENT) + F.least(F.length("word"), F.lit(12)) % 12 * 3 + last_byte % 3
+    distinct_of = np.zeros(len(log_p))
+    for r in counts.groupBy(shared_column.alias("class")).count().collect():
+        distinct_of[r["class"]] = r["count"]
+    norm_of = np.where(np.arange(len(log_p)) < FREQUENT, 0.0, np.log10(follows.sum(axis=0) + 0.5 * (distinct_of + 1)))
+    norm, shared = float(np.log10(total + 0.5 * (distinct + 1))), docs.sparkSession.sparkContext.broadcast((words, log_p))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, log_p = shared.value
+        words, log_p = shared.value
+        logs = np.append(np.log10(words.counts + 0.5), 0.0)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            tokens, classes, starts = _classes(batch, table)
-            model_part = log_p[_before(classes, table[END], starts), classes] + within[classes]
-            known = (classes < FREQUENT) & (class_counts[classes] > 0)
-            base = np.where(classes < FREQUENT, base_of[classes], 0.0)
-            ends = np.append(starts[1:], len(tokens))
-            rest = np.flatnonzero(classes >= FREQUENT)
+            tokens, starts = _tokens(batch)
+            at, classes, rest = _places(tokens, words)
+            model = log_p[_before(classes, 0, starts), classes] - norm_of[classes] + np.where(classes < FREQUENT, 0.0, logs[at])
+            known = (at >= 0) & (words.counts[at] > 0)
             cut = np.searchsorted(rest, np.append(starts, len(tokens)))
-            words_left = pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array([tokens[i] for i in rest], pa.string()))
-            sums = [np.add.reduceat(x.astype(float), starts) for x in (known, base, model_part)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(ends - starts, pa.int64()), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), words_left],
-                names=["doc_id", "held_out", "n_tokens", "known", "base", "model", "rare"],
-            )
+            left = pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array([tokens[i] for i in rest.tolist()], pa.binary()))
+            n_tokens = np.diff(np.append(starts, len(tokens)))
+            sums = [np.add.reduceat(x.astype(float), starts) for x in (known, logs[at], model)]
+            columns = [pa.array(n_tokens), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), left]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns], names=names)
 
+    names = ["doc_id", "held_out", "n_tokens", "known", "base", "model", "rare"]
     kind = texts.schema["doc_id"].dataType.simpleString()
     partial = texts.mapInArrow(
-        score, f"doc_id {kind}, held_out boolean, n_tokens long, known long, base double, model double, rare array<string>"
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, known long, base double, model double, rare array<binary>"
     ).select(F.monotonically_increasing_id().alias("row"), "*").checkpoint()
     looked_up = (
         partial.select("row", F.explode("rare").alias("word"))
-        .groupBy("word", "row")
-        .agg(F.count("*").alias("n"))
         .join(counts, "word", "left")
         .groupBy("row")
         .agg(
-            F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("seen"),
-            F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("logs"),
+            F.sum(F.when(F.col("c") > 0, 1).otherwise(0)).alias("seen"),
+            F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("logs"),
         )
     )
     logs = F.coalesce("logs", F.lit(0.0))

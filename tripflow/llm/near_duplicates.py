@@ -2,9 +2,9 @@
 
 Signatures nominate, exact multiset overlap decides.  Equal texts are one node from
 the start.  Within a band's bucket the best connected text is the centre, and the
-others are compared with it alone, so a group of n copies costs n comparisons.  The
-texts that the centre does not explain elect new centres among themselves, until
-every text of every bucket is linked or has been a centre.
+others are compared with it alone, so a group of n copies costs n comparisons.  In
+buckets that still span several classes, the texts without a link elect new centres
+among themselves, until every text is linked or has been a centre.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Centres that a bucket elects in each later round.
-CENTRES = 32
+CENTRES = 8
 
 
 def _shingles(tokens: Column) -> Column:
@@ -92,6 +92,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     return both.where(overlap("left", "right") >= threshold).select("a", "b").checkpoint()
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node that links lead to."""
+    edges = links.toDF("src", "dst")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return connected_components(nodes, edges).select(F.col("id").alias("node"), "component")
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -110,8 +117,13 @@ def near_duplicate_classes(
     members = signed.select("doc_id", "content").join(nodes.select("content", "node"), "content").select("doc_id", "node")
     empty = F.md5(F.lit(""))
     open_rows = nodes.where(F.col("content") != empty).select(F.explode("bands").alias("key"), "node")
-    links, n_centres = None, 1
+    links, classes, n_centres = None, None, 1
     while True:
+        if classes is not None:
+            # A bucket that lies in one class has nothing left to tell.
+            placed = open_rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+            open_rows = open_rows.join(mixed.select("key"), "key", "left_semi").join(settled, ["key", "node"], "left_anti")
         sizes = open_rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         shared = open_rows.join(sizes, "key").checkpoint()
         if shared.isEmpty():
@@ -122,21 +134,16 @@ def near_duplicate_classes(
             centres = ranked.groupBy("key").agg(F.min("rank")["node"].alias("a"))
         else:
             order = Window.partitionBy("key").orderBy("rank")
-            centres = ranked.select("key", F.col("node").alias("a"), F.row_number().over(order).alias("k")).where(
-                F.col("k") <= n_centres
-            ).drop("k")
+            ranked = ranked.select("key", F.col("node").alias("a"), F.row_number().over(order).alias("k"))
+            centres = ranked.where(F.col("k") <= n_centres).drop("k")
         pairs = shared.join(centres, "key").where("node != a").select("key", "a", F.col("node").alias("b"))
         found = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), texts, threshold)
         links = found if links is None else links.unionByName(found)
-        tried = centres.select("key", F.col("a").alias("node"))
-        linked = pairs.join(
-            found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"], "left_semi"
-        ).select("key", F.col("b").alias("node"))
-        open_rows = shared.select("key", "node").join(tried.unionByName(linked).distinct(), ["key", "node"], "left_anti")
-        n_centres = CENTRES
-    if links is None:
+        both_ways = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        linked = pairs.join(both_ways, ["a", "b"], "left_semi").select("key", F.col("b").alias("node"))
+        settled = centres.select("key", F.col("a").alias("node")).unionByName(linked).distinct()
+        classes = _components(links)
+        open_rows, n_centres = shared.select("key", "node"), CENTRES
+    if classes is None:
         return members.select("doc_id", F.col("node").alias("class_id"))
-    edges = links.toDF("src", "dst")
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    classes = connected_components(nodes, edges).select(F.col("id").alias("node"), "component")
     return members.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
