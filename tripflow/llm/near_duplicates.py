@@ -99,6 +99,17 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(nodes, edges).select(F.col("id").alias("node"), "component")
 
 
+def _best_centres(buckets: DataFrame) -> DataFrame:
+    """For each text the one pair with the best connected text that it shares a bucket with."""
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = buckets.join(sizes, "key")
+    degree = shared.groupBy("node").agg(F.sum("n").alias("degree"))
+    ranked = shared.join(degree, "node").select("key", "node", F.struct((-F.col("degree")).alias("d"), "node").alias("rank"))
+    centres = ranked.groupBy("key").agg(F.min("rank").alias("centre"))
+    best = ranked.join(centres, "key").groupBy("node").agg(F.min("centre")["node"].alias("centre")).where("node != centre")
+    return best.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -117,13 +128,15 @@ def near_duplicate_classes(
     members = signed.select("doc_id", "content").join(nodes.select("content", "node"), "content").select("doc_id", "node")
     empty = F.md5(F.lit(""))
     open_rows = nodes.where(F.col("content") != empty).select(F.explode("bands").alias("key"), "node")
-    links, classes, n_centres = None, None, 1
+    links = _verified(_best_centres(open_rows), texts, threshold)
+    classes, settled, n_centres = _components(links), None, 1
     while True:
-        if classes is not None:
-            # A bucket that lies in one class has nothing left to tell.
-            placed = open_rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-            open_rows = open_rows.join(mixed.select("key"), "key", "left_semi").join(settled, ["key", "node"], "left_anti")
+        # A bucket that lies in one class has nothing left to tell.
+        placed = open_rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+        open_rows = open_rows.join(mixed.select("key"), "key", "left_semi")
+        if settled is not None:
+            open_rows = open_rows.join(settled, ["key", "node"], "left_anti")
         sizes = open_rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         shared = open_rows.join(sizes, "key").checkpoint()
         if shared.isEmpty():
@@ -138,12 +151,10 @@ def near_duplicate_classes(
             centres = ranked.where(F.col("k") <= n_centres).drop("k")
         pairs = shared.join(centres, "key").where("node != a").select("key", "a", F.col("node").alias("b"))
         found = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), texts, threshold)
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(found)
         both_ways = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
         linked = pairs.join(both_ways, ["a", "b"], "left_semi").select("key", F.col("b").alias("node"))
         settled = centres.select("key", F.col("a").alias("node")).unionByName(linked).distinct()
         classes = _components(links)
         open_rows, n_centres = shared.select("key", "node"), CENTRES
-    if classes is None:
-        return members.select("doc_id", F.col("node").alias("class_id"))
     return members.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))

@@ -12,11 +12,11 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def word_shape(word: str) -> str:
-    """Digit runs as their length (9 for more), letter runs as ``x`` or ``X``, the rest as it is.
+    """Digit runs as their length (9 for more), letter runs as ``x`` or ``X``, the rest but closing punctuation as it is.
 
     A shape of more than 12 signs, as of keys and hashes, is just ``long``.
     """
-    shape = _LETTERS.sub(lambda m: "X" if m[0].isupper() else "x", word[:64])
+    shape = _LETTERS.sub(lambda m: "X" if m[0].isupper() else "x", word[:64].rstrip(".,;:!?"))
     shape = _DIGITS.sub(lambda m: f"{min(len(m[0]), 9)}", shape)
     return shape if len(shape) <= 12 else "long"
 
