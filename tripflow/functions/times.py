@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 # Work shifts by start hour, first match wins (hours 7-13 morning, 14-18
 # afternoon, 19-22 night, anything else, null included, "other").

@@ -68,30 +68,23 @@ def join_vehicle_type(trips: DataFrame, vehicle_types: DataFrame, id_col: str =
 # and broadcast to every trip plan.
 ROUTE_TABLE_MAX_ROWS = BROADCAST_MAX_ROWS
 
-_ROUTE_MATRICES: dict[tuple, DataFrame] = {}
-
 
 def route_matrix(locations: DataFrame) -> DataFrame:
     """(r_o, r_d, r_km): km of every ordered pair of usable locations, ids as doubles.
 
-    Solved once per session and location plan (the same table read the same
-    way) and kept persisted, so every plan that needs distances only looks
-    them up.
+    Solved anew for every plan, so it always follows the current locations, and
+    checkpointed, so later filters on distance never reach into the formula.
     """
-    key = (locations.sparkSession.sparkContext.applicationId, locations.semanticHash())
-    cached = _ROUTE_MATRICES.get(key)
-    if cached is None:
-        cached = (
-            route_distances(locations)
-            .select(
-                F.col("origin_id").cast("double").alias("r_o"),
-                F.col("destination_id").cast("double").alias("r_d"),
-                F.col("km").alias("r_km"),
-            )
-            .persist()
+    ensure_checkpoint_dir(locations.sparkSession)
+    return (
+        route_distances(locations)
+        .select(
+            F.col("origin_id").cast("double").alias("r_o"),
+            F.col("destination_id").cast("double").alias("r_d"),
+            F.col("km").alias("r_km"),
         )
-        _ROUTE_MATRICES[key] = cached
-    return cached
+        .checkpoint()
+    )
 
 
 def with_route_km(
@@ -106,7 +99,7 @@ def with_route_km(
     Many trips share a route, so distances are solved per route and joined to
     the trips.  When the location dimension is small enough that every
     possible route fits a broadcast (usable ids squared within the bound), the
-    whole route matrix is solved once per session and broadcast.  Otherwise
+    whole route matrix is solved and broadcast.  Otherwise
     only the distinct routes found in ``trips`` are solved, checkpointed to the
     shared work folder, and joined back by (origin, destination), broadcast
     when they turn out few; a hot route is then split by adaptive skew

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tripflow.plans.store import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component, size): component is the smallest id connected to ``id``.
@@ -31,7 +29,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = both.where(F.col("src") != F.col("dst")).distinct()
     both = both.checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for rnd in range(1, MAX_ROUNDS + 1):
+    changed = 1
+    while changed:
         # smallest label among the node and its neighbours
         via_edges = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
         spread = labels.unionByName(via_edges).groupBy("id").agg(F.min("label").alias("label"))
@@ -44,9 +43,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = jumped.checkpoint()
         changed = jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")

@@ -9,20 +9,12 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-_COUNTS: dict[tuple, int] = {}
-
-
 def row_count_at_most(df: DataFrame, bound: int) -> tuple[int, bool]:
     """Count rows up to ``bound + 1``; return (count, within bound).
 
-    Counts are remembered per session and plan, so a dimension read by many
-    plans of one job is counted once.
+    Counted anew each time, as the table behind an equal plan may have changed.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), bound)
-    n = _COUNTS.get(key)
-    if n is None:
-        n = df.limit(bound + 1).count()
-        _COUNTS[key] = n
+    n = df.limit(bound + 1).count()
     return n, n <= bound
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 BUCKETS = 4096
 DISTINCT_LIMIT = 100_000  # distinct values up to which one grouped pass resolves ranks
 FETCH_LIMIT = 20_000  # values of one range fetched to the driver at most
-MAX_PASSES = 64
 
 
 @dataclass(eq=False)
@@ -97,11 +96,7 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str
             continue
         active.append(_Range(len(active), c, st["min"], st["max"], 0, st["n"], set(ranks)))
 
-    passes = 0
     while active:
-        passes += 1
-        if passes > MAX_PASSES:
-            raise RuntimeError("rank selection did not converge")
         fetch = [r for r in active if r.count <= FETCH_LIMIT]
         split = [r for r in active if r not in fetch]
         next_active: list[_Range] = []

@@ -31,6 +31,13 @@ from tripflow.sources.tables import Dimensions
 NO_MARK = dt.date(1900, 1, 1)
 
 
+def published(store: FactStore) -> DataFrame:
+    """The current table, with its views brought up to date in case a load stopped before it did so."""
+    table = store.read()
+    publish_views(table)
+    return table
+
+
 def latest_raw_rows(trips: DataFrame) -> DataFrame:
     """One raw row per id_viaje: latest change time, then the other columns."""
     stamped = with_changed_at(trips)
@@ -62,6 +69,15 @@ def check_constraints(rows: DataFrame, stored: DataFrame | None, keys_unique: bo
         raise FactConstraintError(f"fact rows break constraints: {[tuple(r) for r in bad]}")
 
 
+def require_unique_ids(dims: Dimensions) -> None:
+    """Refuse (raise) dimensions in which an id occurs twice, as each trip of that id would be doubled."""
+    for name in ("trip_states", "locations", "vehicle_types"):
+        ids = getattr(dims, name).where(F.col("id").isNotNull()).groupBy("id").count()
+        repeated = [r["id"] for r in ids.where("count > 1").orderBy("id").limit(5).collect()]
+        if repeated:
+            raise FactConstraintError(f"{name} has repeated ids: {repeated}")
+
+
 def full_load(store: FactStore, trips: DataFrame, dims: Dimensions, batch_id: str | None = None) -> DataFrame:
     """Initial load of ``trips`` into ``store``; returns the committed table.
 
@@ -70,12 +86,13 @@ def full_load(store: FactStore, trips: DataFrame, dims: Dimensions, batch_id: st
     already stored.
     """
     if batch_id and batch_id in store.applied_batches():
-        return store.read()
+        return published(store)
+    require_unique_ids(dims)
     existing = store.read()
     rows = full_load_rows(trips, dims)
     rows_path, _ = store.stage(rows, ok=~over_long_text())
     staged = store.read_path(rows_path)
-    # full_load_rows keeps one row per trip key, so keys cannot repeat.
+    # One row per trip key and unique dimension ids: keys cannot repeat.
     check_constraints(staged, existing if store.current() else None, keys_unique=True)
     if store.current() is not None:
         staged = existing.unionByName(staged)
@@ -170,10 +187,11 @@ def incremental_load(
     exactly at the mark.
     """
     if batch_id and batch_id in store.applied_batches():
-        return store.read()
+        return published(store)
+    require_unique_ids(dims)
     plan = plan_incremental(store, batch, dims, inclusive=inclusive, apply_cancellations=apply_cancellations)
     if plan.kept is None:
-        return plan.target
+        return published(store)
     rows_path, _ = store.stage(apply_plan(plan))
     table = store.commit(rows_path, batch_id or f"batch-{uuid.uuid4().hex[:8]}")
     publish_views(table)

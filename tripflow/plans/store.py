@@ -5,11 +5,12 @@ fresh folder and only then appends a commit record naming it.  Readers always
 follow the latest commit, so a load that stops before its commit leaves the
 previous version current and readable; a load that stops after it has
 finished.  The commit record also names the batch it applied, which lets a
-restarted load skip work that already reached the table.  One writer per table
-is assumed.
+restarted load skip work that already reached the table.  Of two writers at work
+at the same time, the one that commits later is refused and has to load again.
 
 Layout under ``root``::
 
+    data/v<version>-<uuid>/            rows of the version, or, where a load splits them:
     data/v<version>-<uuid>/ok=true/    rows of the version
     data/v<version>-<uuid>/ok=false/   rows the version's constraints rejected
     _commits/version=<n>/              one JSON record per commit
@@ -70,6 +71,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/tripflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+class ConcurrentLoadError(RuntimeError):
+    """Another writer committed to the table while this load was at work."""
+
+
 class FactStore:
     """The fact table at ``root``: read, inspect and commit versions."""
 
@@ -83,13 +88,15 @@ class FactStore:
     def commits(self, refresh: bool = False) -> list:
         """Commit records in version order (a small table: one row per load).
 
-        Read once per store object and kept current by its own commits, as the
-        table has a single writer.
+        Read once per store object and kept current by its own commits; a commit
+        by another writer is noticed when this one commits.
         """
         if self._log is None or refresh:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._log = sorted((r for r in rows if r["data_path"]), key=lambda r: r["version"])
         return self._log
@@ -116,24 +123,43 @@ class FactStore:
         """
         version = (self.current()["version"] if self.current() else 0) + 1
         base = f"{self.root}/data/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        flag = ok if ok is not None else F.lit(True)
-        rows.withColumn("ok", F.coalesce(flag, F.lit(False))).write.mode("errorifexists").partitionBy("ok").parquet(base)
-        return f"{base}/ok=true", f"{base}/ok=false"
+        if ok is None:
+            rows.write.mode("errorifexists").parquet(base)
+            return base, f"{base}-rejects"
+        rows.withColumn("ok", F.coalesce(ok, F.lit(False))).write.mode("errorifexists").partitionBy("ok").parquet(base)
+        accepted = f"{base}/ok=true"
+        if self.read_path(accepted).isEmpty():
+            # No row was accepted, so no folder was made: an empty version must be readable too.
+            self.spark.createDataFrame([], self.schema).write.mode("ignore").parquet(accepted)
+        return accepted, f"{base}/ok=false"
 
     def read_path(self, path: str) -> DataFrame:
         try:
             return self.spark.read.schema(self.schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.schema)
 
     def commit(self, data_path: str, batch_id: str | None = None) -> DataFrame:
-        """Make ``data_path`` the current version, recording ``batch_id``."""
+        """Make ``data_path`` the current version, recording ``batch_id``.
+
+        Refused if another writer has committed since this store last read the
+        log: the staged rows were built on an older version, and a commit record
+        is never overwritten.
+        """
         head = self.current()
         version = (head["version"] if head else 0) + 1
         record = self.spark.createDataFrame(
             [(data_path, batch_id, None, dt.datetime.now(dt.timezone.utc).isoformat())],
             "data_path string, batch_id string, rows long, committed_at string",
         )
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/version={version}")
+        try:
+            record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/version={version}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            self.commits(refresh=True)
+            raise ConcurrentLoadError(f"version {version} of {self.root} was committed by another writer; load again") from error
         self.commits(refresh=True)
         return self.read()
