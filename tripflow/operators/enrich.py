@@ -8,6 +8,8 @@ gaps and filled medians), never by name.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,13 +70,24 @@ def join_vehicle_type(trips: DataFrame, vehicle_types: DataFrame, id_col: str =
 # and broadcast to every trip plan.
 ROUTE_TABLE_MAX_ROWS = BROADCAST_MAX_ROWS
 
+# Gone with the DataFrame that is its key.
+_ROUTES: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
+
 
 def route_matrix(locations: DataFrame) -> DataFrame:
     """(r_o, r_d, r_km): km of every ordered pair of usable locations, ids as doubles.
 
-    Solved anew for every plan, so it always follows the current locations, and
-    checkpointed, so later filters on distance never reach into the formula.
+    Solved once for every DataFrame of locations that is in use, so loads that share
+    one also share its routes, and a table read again gets new ones.  Checkpointed,
+    so later filters on distance never reach into the formula.
     """
+    routes = _ROUTES.get(locations)
+    if routes is None:
+        routes = _ROUTES[locations] = _solve_routes(locations)
+    return routes
+
+
+def _solve_routes(locations: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(locations.sparkSession)
     return (
         route_distances(locations)
