@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.text import n_words, words
+from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.store import ensure_checkpoint_dir
 
 #: Words in a block.
@@ -136,7 +137,7 @@ def mix_sources(
     row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id()
     sizes = docs.select(row.alias("row"), "doc_id", "source", n_words(docs["text"]).alias("size")).checkpoint()
     targets = source_targets(sizes).checkpoint()
-    known = targets.select(F.col("source").alias("s"), "sid", "source_size", "target")
+    known = bounded_broadcast(targets.select(F.col("source").alias("s"), "sid", "source_size", "target"), 100_000)
     documents = sizes.join(known, sizes["source"].eqNullSafe(F.col("s"))).drop("s")
     streams = _streams(documents.where("size > 0"), sizes.count())
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
