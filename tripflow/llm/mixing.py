@@ -144,8 +144,10 @@ def mix_sources(
     parts = streams.select("*", F.explode(F.sequence(first, last)).alias("block"))
     lo = F.greatest(F.col("block") * block_words, "start")
     hi = F.least(F.col("block") * block_words + F.col("words"), F.col("start") + F.col("size"))
+    # Slots unfold from a tiny table, which Spark would take for small enough to broadcast.
+    slots = _slots(targets, block_words, n_shards, seed).hint("merge")
     pieces = (
-        parts.join(_slots(targets, block_words, n_shards, seed), ["sid", "block"])
+        parts.join(slots, ["sid", "block"])
         .select("doc_id", "row", "shard", "pass", (lo - F.col("start")).alias("first"), (hi - F.col("start")).alias("last"))
         .where("first < last")
     )
