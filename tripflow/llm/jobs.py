@@ -16,6 +16,7 @@ from tripflow.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    repeated_text,
 )
 
 
@@ -28,6 +29,11 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    return repeated_text.remove_repeated_text(_table(spark, tables_dir, "documents")).drop("kept")
+
+
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule statistics and verdict of every document."""
     return quality_rules.apply_quality_rules(_table(spark, tables_dir, "documents"))
