@@ -1,8 +1,9 @@
 """Remove passages that an earlier document already holds, found by sorting suffixes.
 
 Every 50-byte window is sent to its anchor, the 16-byte string in it that comes first
-in a fixed pseudorandom order, so equal windows always meet.  Neighbouring windows
-with one anchor travel together as one piece.  Where pieces meet, a suffix array puts
+in a fixed pseudorandom order, so equal windows always meet.  Anchors are compared
+first, without text; only windows whose anchor another document has as well are sent.
+Neighbouring windows with one anchor travel together as one piece.  Where pieces meet, a suffix array puts
 equal windows side by side, and the smallest document id among them owns the passage.
 Pieces that meet within one batch of documents are settled before the shuffle, so a
 large group of copies sends on no more than a few of them.
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.suffix_order import suffix_array
@@ -88,7 +89,8 @@ def _slabs(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _cut(batch: pa.RecordBatch, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The pieces of a batch of documents (``doc``, ``version``, ``text``)."""
+    """The pieces of a batch of documents, of the anchors listed in ``anchors`` if the batch has that column."""
+    wanted = batch.column("anchors").flatten().unique().to_numpy(zero_copy_only=False) if "anchors" in batch.schema.names else None
     data, bounds = _bytes_of(batch.column("text"))
     doc, version = (batch.column(c).to_numpy() for c in ("doc", "version"))
     for low, high in _slabs(bounds):
@@ -100,6 +102,12 @@ def _cut(batch: pa.RecordBatch, common: np.ndarray) -> Iterator[pa.RecordBatch]:
             continue
         edges = np.flatnonzero(np.diff(place[whole], prepend=-1))
         first, last = whole[edges], whole[np.append(edges[1:], len(whole)) - 1]
+        anchor = hashes[place[first]].view(np.int64)
+        if wanted is not None:
+            chosen = np.isin(anchor, wanted)
+            first, last, anchor = first[chosen], last[chosen], anchor[chosen]
+            if not len(first):
+                continue
         lengths = last - first + WINDOW
         ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         pieces = data[low:high][_ranges(first, lengths)]
@@ -110,12 +118,32 @@ def _cut(batch: pa.RecordBatch, common: np.ndarray) -> Iterator[pa.RecordBatch]:
                 "version": version[rows],
                 "start": (first + low - bounds[rows]).astype(np.int32),
                 "at": (place[first] - first).astype(np.int32),
-                "anchor": hashes[place[first]].view(np.int64),
+                "anchor": anchor,
                 "piece": pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(pieces)]),
             }
         )
 
 
+def _anchors(batch: pa.RecordBatch, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Who has which anchor: (``anchor``, ``settled``, ``doc``).
+
+    Where several documents of the batch have one, each gets a settled row, and only
+    the smallest stands for them elsewhere.
+    """
+    for pieces in _cut(batch, common):
+        held = pd.DataFrame({"anchor": pieces.column("anchor").to_numpy(), "doc": pieces.column("doc").to_numpy()})
+        held = held.sort_values(["anchor", "doc"]).drop_duplicates()
+        settled = held[held.duplicated("anchor", keep=False)]
+        rest = held.drop_duplicates("anchor")
+        yield pa.RecordBatch.from_pydict(
+            {
+                "anchor": np.concatenate([rest["anchor"], settled["anchor"]]),
+                "settled": pa.concat_arrays([pa.nulls(len(rest), pa.int64()), pa.array(settled["doc"].to_numpy())]),
+                "doc": np.concatenate([rest["doc"], settled["doc"]]),
+            }
+        )
+
+
 def _least(keys: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     least = np.full(n, LAST_ID)
     np.minimum.at(least, keys, values)
@@ -230,7 +258,7 @@ def _common_strings(rows: DataFrame) -> np.ndarray:
                 if len(data) >= ANCHOR:
                     yield pa.RecordBatch.from_pydict({"hash": np.unique(_string_hashes(data)).view(np.int64)})
 
-    sample = rows.select("text").limit(SAMPLE_DOCS)
+    sample = rows.select("text").sample(min(1.0, SAMPLE_DOCS / max(1, rows.count())), seed=1)
     counts = sample.mapInArrow(hashes, "hash long").groupBy("hash").count()
     common = counts.where(F.col("count") >= max(2, int(SAMPLE_DOCS * COMMON_SHARE))).select("hash").toPandas()
     return np.sort(common["hash"].to_numpy(np.int64).view(np.uint64))
@@ -239,9 +267,9 @@ def _common_strings(rows: DataFrame) -> np.ndarray:
 def _without_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
+        for doc_id, version, text, runs in zip(*(batch[c] for c in ("doc_id", "version", "text", "runs"))):
             text, kept, end, spans = bytes(text), [], 0, 0
-            for run in sorted((r["start"], r["end"]) for r in (runs if runs is not None else ())):
+            for run in sorted((r["start"], r["end"]) for r in (runs if runs is not None else ()) if r["version"] == version):
                 if run[0] > end or not spans:
                     kept.append(text[end : run[0]])
                     spans += 1
@@ -283,10 +311,14 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             if len(open_pieces):
                 yield pa.RecordBatch.from_pandas(runs(open_pieces), preserve_index=False)
 
-    pieces = rows.select("doc", "version", "text").where(F.length("text") >= WINDOW).mapInArrow(cut, _PIECES)
-    met = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    # Both joins deal the texts out by document, which Spark does once.
+    holders = rows.mapInArrow(lambda batches: (a for b in batches for a in _anchors(b, common)), "anchor long, settled long, doc long")
+    same = Window.partitionBy("anchor", "settled")
+    holders = holders.select("*", F.min("doc").over(same).alias("low"), F.max("doc").over(same).alias("high"))
+    shared = holders.where("settled IS NOT NULL OR low < high").groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
+    met = rows.join(shared, "doc").mapInArrow(cut, _PIECES).repartition("anchor").sortWithinPartitions("anchor")
     runs = met.mapInArrow(settle, "doc long, version int, start int, end int")
-    runs = runs.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    return rows.join(runs, ["doc", "version"], "left").select("doc_id", "text", "runs").mapInPandas(
+    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("version", "start", "end")).alias("runs"))
+    return rows.join(runs, "doc", "left").select("doc_id", "version", "text", "runs").mapInPandas(
         _without_runs, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
