@@ -32,13 +32,13 @@ PLACES = WINDOW - ANCHOR + 1
 #: Documents that are looked at for common strings, and the share of them that makes a string common.
 #: They only set the order of anchors; results are the same whatever they hold.
 SAMPLE_DOCS, COMMON_SHARE = 2_000, 0.01
-#: Bytes that one step of the anchor search, and one suffix array, hold at a time.
-SLAB_BYTES, SORTED_BYTES = 1 << 22, 1 << 20
+#: Bytes of text that are cut at a time, searched for anchors at a time (fits the processor's cache), and sorted at a time.
+SLAB_BYTES, BLOCK_BYTES, SORTED_BYTES = 1 << 22, 1 << 16, 1 << 18
 #: Documents without an id come after all others.
 LAST_ID = (1 << 63) - 1
 
 _BASE = 0x9E3779B97F4A7C15
-_PIECES = "doc long, version int, start int, at int, anchor long, piece binary"
+_PIECES = "doc long, version int, starts array<int>, at int, anchor long, piece binary"
 
 
 def _string_hashes(data: np.ndarray) -> np.ndarray:
@@ -88,38 +88,49 @@ def _slabs(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         yield at, min(high, at + SLAB_BYTES + WINDOW - 1)
 
 
+def _runs(data: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Neighbouring windows with one anchor: document row, first and last window, place of the anchor, its hash."""
+    for low, high in _slabs(bounds):
+        places, anchors = [], []
+        for block in range(low, high - WINDOW + 1, BLOCK_BYTES):
+            hashes = _string_hashes(data[block : min(high, block + BLOCK_BYTES + WINDOW - 1)])
+            place = _anchor_places(hashes, common)
+            edges = np.flatnonzero(np.diff(place, prepend=-1))
+            places.append(place + np.int64(block))
+            anchors.append((place[edges] + block, hashes[place[edges]]))
+        place, at = np.concatenate(places), np.concatenate([a[0] for a in anchors])
+        windows = np.arange(low, low + len(place))
+        inner = np.clip(bounds, low, low + len(place))
+        row = np.repeat(np.arange(len(bounds) - 1), np.diff(inner))
+        whole = np.flatnonzero(windows + WINDOW <= bounds[1:][row])
+        if len(whole):
+            edges = np.flatnonzero(np.diff(place[whole], prepend=-1))
+            first, last = whole[edges], whole[np.append(edges[1:], len(whole)) - 1]
+            # Anchors never move back, so their hashes are found in order of place.
+            anchor = np.concatenate([a[1] for a in anchors])[np.searchsorted(at, place[first])]
+            yield row[first], first + low, last + low, place[first], anchor.view(np.int64)
+
+
 def _cut(batch: pa.RecordBatch, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The pieces of a batch of documents, of the anchors listed in ``anchors`` if the batch has that column."""
-    wanted = batch.column("anchors").flatten().unique().to_numpy(zero_copy_only=False) if "anchors" in batch.schema.names else None
+    """The pieces of a batch of documents whose anchors are listed in ``anchors``."""
+    wanted = np.unique(batch.column("anchors").flatten().to_numpy())
     data, bounds = _bytes_of(batch.column("text"))
     doc, version = (batch.column(c).to_numpy() for c in ("doc", "version"))
-    for low, high in _slabs(bounds):
-        hashes = _string_hashes(data[low:high])
-        place = _anchor_places(hashes, common)
-        row = np.searchsorted(bounds, np.arange(low, low + len(place)), side="right") - 1
-        whole = np.flatnonzero(np.arange(low + WINDOW, low + WINDOW + len(place)) <= bounds[row + 1])
-        if not len(whole):
+    for run in _runs(data, bounds, common):
+        row, first, last, place, anchor = (x[np.isin(run[4], wanted)] for x in run)
+        if not len(row):
             continue
-        edges = np.flatnonzero(np.diff(place[whole], prepend=-1))
-        first, last = whole[edges], whole[np.append(edges[1:], len(whole)) - 1]
-        anchor = hashes[place[first]].view(np.int64)
-        if wanted is not None:
-            chosen = np.isin(anchor, wanted)
-            first, last, anchor = first[chosen], last[chosen], anchor[chosen]
-            if not len(first):
-                continue
         lengths = last - first + WINDOW
         ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        pieces = data[low:high][_ranges(first, lengths)]
-        rows = row[first]
+        pieces = pa.py_buffer(data[_ranges(first, lengths)])
         yield pa.RecordBatch.from_pydict(
             {
-                "doc": doc[rows],
-                "version": version[rows],
-                "start": (first + low - bounds[rows]).astype(np.int32),
-                "at": (place[first] - first).astype(np.int32),
+                "doc": doc[row],
+                "version": version[row],
+                "start": (first - bounds[row]).astype(np.int32),
+                "at": (place - first).astype(np.int32),
                 "anchor": anchor,
-                "piece": pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(pieces)]),
+                "piece": pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pieces]),
             }
         )
 
@@ -130,11 +141,13 @@ def _anchors(batch: pa.RecordBatch, common: np.ndarray) -> Iterator[pa.RecordBat
     Where several documents of the batch have one, each gets a settled row, and only
     the smallest stands for them elsewhere.
     """
-    for pieces in _cut(batch, common):
-        held = pd.DataFrame({"anchor": pieces.column("anchor").to_numpy(), "doc": pieces.column("doc").to_numpy()})
-        held = held.sort_values(["anchor", "doc"]).drop_duplicates()
-        settled = held[held.duplicated("anchor", keep=False)]
-        rest = held.drop_duplicates("anchor")
+    doc = batch.column("doc").to_numpy()
+    for row, *_, anchor in _runs(*_bytes_of(batch.column("text")), common):
+        order = np.lexsort((doc[row], anchor))
+        held = pd.DataFrame({"anchor": anchor[order], "doc": doc[row][order]})
+        held = held[(held != held.shift()).any(axis=1)]
+        again = held["anchor"] == held["anchor"].shift()
+        settled, rest = held[again | again.shift(-1, fill_value=False)], held[~again]
         yield pa.RecordBatch.from_pydict(
             {
                 "anchor": np.concatenate([rest["anchor"], settled["anchor"]]),
@@ -151,7 +164,10 @@ def _least(keys: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _settle_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Pieces that a smaller document of the batch has as well become removals: rows without a piece, dealt out by document."""
+    """Pieces that a smaller document of the batch has as well become removals: rows without a piece, dealt out by document.
+
+    A piece that one document repeats stays one row, with all its starts.
+    """
     code = pc.dictionary_encode(batch.column("piece")).indices.to_numpy()
     doc = batch.column("doc").to_numpy()
     copy = doc > _least(code, doc, int(code.max()) + 1)[code]
@@ -159,13 +175,24 @@ def _settle_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
     # Removals that touch become one; pieces follow each other in the order of the text.
     start, end = batch.column("start").to_numpy(), batch.column("start").to_numpy() + np.diff(bounds)
     removed = _join_runs(*(batch.column(c).to_numpy()[copy] for c in ("doc", "version")), start[copy], end[copy])
-    kept = batch.filter(pa.array(~copy))
+    version = batch.column("version").to_numpy()
+    order = np.lexsort((version, doc, code))
+    order = order[~copy[order]]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([x[order][1:] != x[order][:-1] for x in (code, doc, version)], axis=0)
+    heads = np.flatnonzero(new)
+    kept = batch.take(pa.array(order[heads]))
+    lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
     doc_key = removed["doc"].to_numpy() * 0x9E3779B97F4A7C1 + removed["start"].to_numpy()
-    runs = pa.RecordBatch.from_arrays(
-        [*(pa.array(removed[c]) for c in ("doc", "version", "start")), pa.array(removed["end"].astype(np.int32)), pa.array(doc_key), pa.nulls(len(removed), pa.binary())],
-        names=kept.schema.names,
-    )
-    return pa.Table.from_batches([kept, runs.cast(kept.schema)]).combine_chunks().to_batches()[0]
+    columns = {
+        "doc": [kept["doc"], removed["doc"]],
+        "version": [kept["version"], removed["version"]],
+        "starts": [lists(np.append(heads, len(order)), start[order]), lists(np.arange(len(removed) + 1), removed["start"])],
+        "at": [kept["at"], removed["end"].astype(np.int32)],
+        "anchor": [kept["anchor"], doc_key],
+        "piece": [kept["piece"], pa.nulls(len(removed), pa.binary())],
+    }
+    return pa.RecordBatch.from_pydict({name: pa.concat_arrays([pa.array(x) if not isinstance(x, pa.Array) else x for x in both]) for name, both in columns.items()})
 
 
 def _join_runs(doc: np.ndarray, version: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
@@ -178,6 +205,25 @@ def _join_runs(doc: np.ndarray, version: np.ndarray, start: np.ndarray, end: np.
     return pd.DataFrame({"doc": doc[heads], "version": version[heads], "start": start[heads], "end": np.maximum.reduceat(end, heads)})
 
 
+def _may_share(data: np.ndarray, heads: np.ndarray, lengths: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which of the pieces can have a window in common with another one.
+
+    A window reaches half its free length beyond the anchor on one side at least, so
+    the anchor and that half must occur in both pieces.
+    """
+    half = (WINDOW - ANCHOR) // 2
+    anchor = heads + at
+    shared = np.zeros(len(heads), bool)
+    for begin, fits in ((anchor - half, at >= half), (anchor, lengths - at >= ANCHOR + half)):
+        rows = np.flatnonzero(fits)
+        key = np.zeros(len(rows), np.uint64)
+        for k in range(ANCHOR + half):
+            key = key * np.uint64(_BASE) + data[begin[rows] + k]
+        _, group, met = np.unique(key, return_inverse=True, return_counts=True)
+        shared[rows] |= met[group] > 1
+    return shared
+
+
 def _owners(piece: pa.Array, anchor: np.ndarray, at: np.ndarray, least: np.ndarray) -> np.ndarray:
     """For every window of the given different pieces, one after the other, the smallest document that holds it."""
     data, bounds = _bytes_of(piece)
@@ -211,17 +257,22 @@ def _removals(batch: pa.Table) -> pd.DataFrame:
     batch = batch.combine_chunks()
     piece = batch.column("piece").combine_chunks()
     code = pc.dictionary_encode(piece).indices.to_numpy()
-    doc, version, start, at, anchor = (batch.column(c).to_numpy() for c in ("doc", "version", "start", "at", "anchor"))
+    doc, version, at, anchor = (batch.column(c).to_numpy() for c in ("doc", "version", "at", "anchor"))
     first = np.unique(code, return_index=True)[1]
     least = _least(code, doc, len(first))
     windows = np.diff(_bytes_of(piece.take(pa.array(first)))[1]) - WINDOW + 1
     owner = np.repeat(least, windows)
     _, group, met = np.unique(anchor[first], return_inverse=True, return_counts=True)
     shared = np.flatnonzero(met[group] > 1)
+    data, bounds = _bytes_of(piece.take(pa.array(first[shared])))
+    shared = shared[_may_share(data, bounds[:-1], np.diff(bounds), at[first[shared]])]
     if len(shared):
         rows = first[shared]
         offsets = np.cumsum(windows) - windows
         owner[_ranges(offsets[shared], windows[shared])] = _owners(piece.take(pa.array(rows)), anchor[rows], at[rows], least[shared])
+    starts = batch.column("starts").combine_chunks()
+    each = np.repeat(np.arange(len(doc)), starts.value_lengths().to_numpy())
+    start, doc, version, code = starts.flatten().to_numpy(), doc[each], version[each], code[each]
     offsets = np.cumsum(windows) - windows
     counts = windows[code]
     removed = np.flatnonzero(owner[_ranges(offsets[code], counts)] < np.repeat(doc, counts))
@@ -305,8 +356,10 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         runs: Callable[[pa.Table], pd.DataFrame] = lambda t: _removals(t).astype({"start": "int32", "end": "int32"})
         for table in _whole_groups(batches):
             settled = pc.is_null(table.column("piece"))
-            early = table.filter(settled).select(["doc", "version", "start", "at"]).rename_columns(["doc", "version", "start", "end"])
-            yield from early.to_batches()
+            early = table.filter(settled).combine_chunks()
+            start = pc.list_flatten(early.column("starts"))
+            early = early.select(["doc", "version", "at"]).add_column(2, "start", start).rename_columns(["doc", "version", "start", "end"])
+            yield from early.combine_chunks().to_batches()
             open_pieces = table.filter(pc.invert(settled))
             if len(open_pieces):
                 yield pa.RecordBatch.from_pandas(runs(open_pieces), preserve_index=False)
