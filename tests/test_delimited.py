@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tripflow.schemas import TRIP_SCHEMA, VEHICLE_SCHEMA
+import pytest
+
+from tripflow.schemas import LOCATION_SCHEMA, TRIP_SCHEMA, VEHICLE_SCHEMA
 from tripflow.sources.delimited import read_delimited
 
 
@@ -36,3 +38,21 @@ def test_dimension_file(spark):
     text = "\ufeffid;tipo;consumo_urbano;consumo_120kmh\r\n1;Pick-up;11 l / 100 km;14 l / 100 km\r\n3;Auto;6,7 l / 100 km;8,8 l / 100 km"
     got = [tuple(r) for r in read_delimited(spark, write(text), VEHICLE_SCHEMA).orderBy("id").collect()]
     assert got == [(1, "Pick-up", "11 l / 100 km", "14 l / 100 km"), (3, "Auto", "6,7 l / 100 km", "8,8 l / 100 km")]
+
+
+def test_each_file_binds_by_its_own_header(spark):
+    path = write("id;nombre;lat;long\n1;Norte;-34,5;-58,4\n")
+    with open(os.path.join(os.path.dirname(path), "more.csv"), "w") as fh:
+        fh.write("long;id;lat;nombre\n-60,1;2;-31,2;Sur\n")
+    got = [tuple(r) for r in read_delimited(spark, os.path.dirname(path), LOCATION_SCHEMA).orderBy("id").collect()]
+    assert got == [(1, "Norte", "-34,5", "-58,4"), (2, "Sur", "-31,2", "-60,1")]
+
+
+def test_vehicle_headers_with_spaces(spark):
+    text = "\ufeffid;tipo;consumo urbano;consumo a 120km/hr\n1;Auto;6 l / 100 km;8 l / 100 km\n"
+    assert [tuple(r) for r in read_delimited(spark, write(text), VEHICLE_SCHEMA).collect()] == [(1, "Auto", "6 l / 100 km", "8 l / 100 km")]
+
+
+def test_missing_column_is_refused(spark):
+    with pytest.raises(ValueError, match="long"):
+        read_delimited(spark, write("id;nombre;lat\n1;Norte;-34,5\n"), LOCATION_SCHEMA)
