@@ -39,6 +39,18 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.near_duplicate_classes(frame(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_near_duplicate_classes_join_copies_of_copies(spark):
+    """Each made-up text is an edited copy of an earlier one, so all are linked, most of them not directly."""
+    rng, texts = np.random.default_rng(8), [prose(4, 200)]
+    while len(texts) < 600:
+        copy = list(texts[rng.integers(max(0, len(texts) - 30), len(texts))])
+        for at in rng.choice(200, 4, replace=False):
+            copy[at] = f"new{len(texts)}x{at}"
+        texts.append(copy)
+    classes = near_duplicates.near_duplicate_classes(frame(spark, [" ".join(t) for t in texts]))
+    assert classes.select("class_id").distinct().count() == 1
+
+
 def test_mix_meets_targets_and_keeps_the_repeat_limit(spark):
     sizes = [900, 40, 0, 2000, 10, 700, 3000]
     texts = [" ".join(["w"] * n) if n else None for n in sizes]

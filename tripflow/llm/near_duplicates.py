@@ -1,10 +1,12 @@
 """Near-duplicate classes by weighted Jaccard similarity of five-word shingles.
 
 Signatures nominate, exact multiset overlap decides.  Equal texts are one node from
-the start.  Within a band's bucket the best connected text is the centre, and the
-others are compared with it alone, so a group of n copies costs n comparisons.  In
-buckets that still span several classes, the texts without a link elect new centres
-among themselves, until every text is linked or has been a centre.
+the start.  Each text is first compared with the best connected text that it shares
+a bucket with, so a group of n copies costs n comparisons.  Buckets that still span
+several classes elect centres among the texts outside their largest class, and
+compare each with the texts of the other classes, until the bucket lies in one class
+or all texts outside its largest class have been centres.  By then every two texts
+of a bucket are in one class or have been compared.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +28,8 @@ from tripflow.plans.store import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
-#: Centres that a bucket elects in each later round.
-CENTRES = 8
+#: By how much the number of centres that a bucket elects grows from round to round.
+MORE_CENTRES = 8
 
 
 def _shingles(tokens: Column) -> Column:
@@ -47,7 +49,7 @@ def _with_tokens(docs: DataFrame) -> DataFrame:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (equal for equal shingle lists) and the band keys of every text."""
+    """``doc_id``, ``content`` (equal for equal shingle lists), their number ``length`` and the band keys of every text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,11 +63,12 @@ def signatures(docs: DataFrame) -> DataFrame:
             weight = np.diff(np.append(at, len(values)))
             keys = band_keys(bag_minhash(owner[at], values[at], weight, len(counts), BANDS * ROWS), ROWS)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), bands], names=["doc_id", "content", "bands"])
+            columns = [batch.column("doc_id"), batch.column("content"), pa.array(counts, pa.int32()), bands]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "length", "bands"])
 
     rows = _with_tokens(docs).select("doc_id", F.md5(F.array_join("shingles", " ")).alias("content"), "shingles")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, content string, bands array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, content string, length int, bands array<long>")
 
 
 @F.pandas_udf(T.DoubleType())
@@ -84,7 +87,6 @@ def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Those of the distinct pairs (a, b) whose texts overlap enough; only their texts are read again."""
-    pairs = pairs.distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = _with_tokens(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"])
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
@@ -110,6 +112,11 @@ def _best_centres(buckets: DataFrame) -> DataFrame:
     return best.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
 
 
+def _draw(node: Column) -> Column:
+    """A text's place in elections, from 0 to 1: the same in all its buckets, so that they share comparisons."""
+    return F.pmod(F.xxhash64(node), F.lit(1 << 31)) / F.lit(1 << 31)
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -124,37 +131,33 @@ def near_duplicate_classes(
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col)
     signed = signatures(texts).checkpoint()
-    nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+    nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("length").alias("length"), F.first("bands").alias("bands"))
     members = signed.select("doc_id", "content").join(nodes.select("content", "node"), "content").select("doc_id", "node")
-    empty = F.md5(F.lit(""))
-    open_rows = nodes.where(F.col("content") != empty).select(F.explode("bands").alias("key"), "node")
-    links = _verified(_best_centres(open_rows), texts, threshold)
-    classes, settled, n_centres = _components(links), None, 1
+    open_rows = nodes.where("length > 0").select(F.explode("bands").alias("key"), "node", "length")
+    compared = _best_centres(open_rows).distinct().checkpoint()
+    links, been, n_centres = _verified(compared, texts, threshold), None, 1
     while True:
-        # A bucket that lies in one class has nothing left to tell.
+        classes = _components(links)
         placed = open_rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-        open_rows = open_rows.join(mixed.select("key"), "key", "left_semi")
-        if settled is not None:
-            open_rows = open_rows.join(settled, ["key", "node"], "left_anti")
-        sizes = open_rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        shared = open_rows.join(sizes, "key").checkpoint()
-        if shared.isEmpty():
+        parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
+        mixed = parts.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("largest"))
+        placed = placed.join(mixed.where("parts > 1").drop("parts"), "key").checkpoint()
+        outside = placed.where("component != largest").select("key", "node", "length", "component", _draw(F.col("node")).alias("draw"))
+        if been is not None:
+            outside = outside.join(been, ["key", "node"], "left_anti")
+        left = outside.groupBy("key").agg(F.count("*").alias("left"), F.min("draw").alias("first"))
+        elected = outside.join(left, "key").where((F.col("draw") == F.col("first")) | (F.col("draw") * F.col("left") < n_centres))
+        centres = elected.select("key", F.col("node").alias("centre"), F.col("length").alias("other"), F.col("component").alias("own")).checkpoint()
+        if centres.isEmpty():
             break
-        degree = shared.groupBy("node").agg(F.sum("n").alias("degree"))
-        ranked = shared.join(degree, "node").select("key", "node", F.struct((-F.col("degree")).alias("d"), "node").alias("rank"))
-        if n_centres == 1:
-            centres = ranked.groupBy("key").agg(F.min("rank")["node"].alias("a"))
-        else:
-            order = Window.partitionBy("key").orderBy("rank")
-            ranked = ranked.select("key", F.col("node").alias("a"), F.row_number().over(order).alias("k"))
-            centres = ranked.where(F.col("k") <= n_centres).drop("k")
-        pairs = shared.join(centres, "key").where("node != a").select("key", "a", F.col("node").alias("b"))
-        found = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), texts, threshold)
-        links = links.unionByName(found)
-        both_ways = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        linked = pairs.join(both_ways, ["a", "b"], "left_semi").select("key", F.col("b").alias("node"))
-        settled = centres.select("key", F.col("a").alias("node")).unionByName(linked).distinct()
-        classes = _components(links)
-        open_rows, n_centres = shared.select("key", "node"), CENTRES
+        # Two texts overlap by no more than the shorter one's share of the longer one.
+        near_size = F.least("length", "other") / F.greatest("length", "other") >= threshold
+        pairs = placed.join(centres, "key").where((F.col("component") != F.col("own")) & near_size)
+        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+        pairs = pairs.join(compared, ["a", "b"], "left_anti").checkpoint()
+        links = links.unionByName(_verified(pairs, texts, threshold))
+        compared = compared.unionByName(pairs)
+        retired = centres.select("key", F.col("centre").alias("node"))
+        been = retired if been is None else been.unionByName(retired)
+        open_rows, n_centres = placed.select("key", "node", "length"), n_centres * MORE_CENTRES
     return members.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
