@@ -1,4 +1,8 @@
-"""Raw documents to token ids, in stages that each keep what the stage before has kept."""
+"""Raw documents to token ids, in stages that each keep what the stage before has kept.
+
+The first stage numbers its rows in the column ``row``, as a ``doc_id`` may be null or
+repeated; the number is fixed once the stage's result is written.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +14,17 @@ from tripflow.plans.store import new_work_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the learned classifier rejects."""
+    """Drop the documents that the learned classifier rejects, and number the others."""
     model = quality_model.fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_model.keep_good(docs, model)
+    return quality_model.keep_good(docs, model).withColumn("row", F.monotonically_increasing_id())
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    first = classes.where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate class: that with the smallest id, one without an id only if none has any."""
+    classes = near_duplicates.near_duplicate_classes(docs, id_col="row").toDF("row", "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = docs.select("row", "doc_id").join(classes, "row").groupBy("class_id").agg(F.min(order)["row"].alias("row"))
+    return docs.join(first, "row", "left_semi")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: a row for each document and pass that the mix takes words from."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs).drop("row")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from tripflow.llm import language_model, mixing, near_duplicates, order_minhash
 from tripflow.llm.bag_minhash import bag_minhash
 
@@ -51,6 +52,16 @@ def test_near_duplicate_classes_join_copies_of_copies(spark):
     assert classes.select("class_id").distinct().count() == 1
 
 
+def test_pipeline_keeps_unique_texts_with_null_or_repeated_ids(spark):
+    texts = [" ".join(prose(k, 60)) for k in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame([(*r, "s", k) for k, r in enumerate(rows)], "doc_id long, text string, source string, row long")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(r.row for r in kept.collect()) == [0, 1, 2, 3, 5]
+    mixed = corpus_pipeline.mixed_sources(spark, kept.withColumn("n_chars", kept["row"]), "")
+    assert sorted(r.text for r in mixed.collect()) == sorted(texts)
+
+
 def test_mix_meets_targets_and_keeps_the_repeat_limit(spark):
     sizes = [900, 40, 0, 2000, 10, 700, 3000]
     texts = [" ".join(["w"] * n) if n else None for n in sizes]
