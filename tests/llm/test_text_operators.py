@@ -1,8 +1,10 @@
 """Small frames with odd rows for the operators that work on one text at a time."""
 
 import hashlib
+import itertools
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -65,6 +67,25 @@ def test_sequence_model_learns_its_table():
     assert personal_data.default_model().decode([w for w, _ in table]) == [y for _, y in table]
 
 
+def test_known_licences_match_however_their_lines_break(spark):
+    # Copyright statements, also those in a licence's examples, have lines of their own.
+    statement = re.compile(r"Copyright (\([cC]\) +[\d<Y]|\[)")
+    known = [(r.licence, r.text) for r in licences.known_licences(spark).collect()]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC0-1.0", "MIT", "ISC"} <= {n for n, _ in known}
+    texts, names = [], []
+    for name, text in known:
+        for width in (48, 71, 100):
+            lines = ["Copyright (c) 2020 Somebody"]
+            for own, part in itertools.groupby(text.splitlines(), lambda x: bool(statement.search(x))):
+                lines += part if own else textwrap.wrap(" ".join(part), width, break_long_words=False, break_on_hyphens=False)
+            texts.append("\n".join(lines))
+            names.append(name)
+    isc = next(t for n, t in known if n == "ISC")
+    texts.append(" ".join(isc.split()).replace("above copyright notice", "above\ncopyright notice"))
+    rows = {r.doc_id: r.document_licence for r in licences.scan_licences(frame(spark, texts), licences.known_licences(spark)).collect()}
+    assert [(i, name, rows.get(i)) for i, name in enumerate([*names, "ISC"]) if rows.get(i) != name] == []
+
+
 def test_known_licences_match_in_other_spellings(spark):
     notice = "LICENCED under the apache licence; version 2.0"
     texts = [notice, f"Copyright 2020 Somebody\n{notice}", f"Some words.\n{notice}\nMore.", None, "", "Licensed under nothing."]

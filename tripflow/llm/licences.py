@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.text import id_and_text
+from tripflow.operators.joins import bounded_broadcast
 
 #: Spellings that mean the same in licence texts: (part of a word, its standard form).
 EQUIVALENT_SPELLINGS = (
@@ -16,45 +19,28 @@ EQUIVALENT_SPELLINGS = (
     ("https", "http"),
 )
 
-#: Known licence texts and notices, by licence name.
-KNOWN_LICENCES = (
+#: One-line notices, by licence name.
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
-    (
-        "MIT",
-        """MIT License
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including
-without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial
-portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
-LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
-EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER
-IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR
-THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    ),
-    (
-        "ISC",
-        """ISC License
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE
-FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
-OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING
-OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    ),
+)
+
+#: One file for each licence text, named by licence: titles in use, text and appendix, parted by lines of ``%%``.
+TEXTS = Path(__file__).parent / "licence_texts"
+
+#: Words that follow "Copyright" in running text, where no holder is named.
+_NO_HOLDER = "and|or|in|on|of|to|for|is|acts?|disclaimers?|holders?|interests?|laws?|licen[sc]es?|notices?|owners?|protection|rights?|statements?"
+
+#: A line that states a copyright: a year, (c) or a holder's name follows the word, or the line reserves all rights.
+COPYRIGHT_STATEMENT = (
+    r"^[^\p{L}\p{N}(©_]*(?:"
+    r"©|\([cC]\)\s*(?:(?i:copyright)|\d{4})"
+    r"|(?i:copyright)[\s:,]*(?:(?:©|\([cC]\))(?!\s+(?:year\b|_))|\d{4}|[<\[{])"
+    rf"|(?:Copyright|COPYRIGHT)\s+(?:(?i:by)\s+)?(?!(?i:{_NO_HOLDER})\b)\p{{Lu}}"
+    r"|(?i:all rights reserved)\W*$)"
 )
 
 
@@ -67,12 +53,9 @@ def _plain_words(line: Column) -> Column:
 
 
 def canonical_lines(text: Column) -> Column:
-    """The canonical form of every line with words but copyright lines; joined by spaces they are that of the text."""
-    lines = F.filter(
-        F.transform(F.split(text, "\n"), _plain_words),
-        lambda x: ~(x.startswith(" copyright ") | x.startswith(" c ") | (x == " ")),
-    )
-    return F.transform(lines, F.btrim)
+    """The canonical form of every line with words but copyright statements; joined by spaces they are that of the text."""
+    lines = F.filter(F.split(text, "\n"), lambda x: ~x.rlike(COPYRIGHT_STATEMENT))
+    return F.transform(F.filter(F.transform(lines, _plain_words), lambda x: x != " "), lambda x: F.btrim(x))
 
 
 def licence_digests(licences: DataFrame) -> DataFrame:
@@ -96,7 +79,7 @@ def scan_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
 
     Only digests leave a text's row, and only matching ones are grouped again.
     """
-    known = licence_digests(licences)
+    known = bounded_broadcast(licence_digests(licences))
     texts = id_and_text(docs, id_col, text_col).select(
         "doc_id", F.monotonically_increasing_id().alias("row"), canonical_lines(F.col("text")).alias("lines")
     )
@@ -124,4 +107,13 @@ def scan_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
 
 
 def known_licences(spark) -> DataFrame:
-    return spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
+    """``licence`` and ``text`` of all notices and texts; texts with and without title, appendix and item numbers."""
+    rows = [(name, [""], notice, "") for name, notice in NOTICES]
+    for file in sorted(TEXTS.glob("*.txt")):
+        titles, body, *appendix = file.read_text(encoding="utf-8").split("\n%%\n")
+        rows.append((file.stem.split("_")[0], ["", *titles.split("\n\n")], body, "".join(appendix)))
+    table = spark.createDataFrame(rows, "licence string, titles array<string>, body string, appendix string")
+    forms = table.select("licence", F.explode("titles").alias("title"), "body", F.explode(F.array(F.lit(""), "appendix")).alias("appendix"))
+    texts = forms.select("licence", F.concat_ws("\n", "title", "body", "appendix").alias("text"))
+    unnumbered = F.regexp_replace("text", r"(?m)^[ \t]*\d+\.[ \t]+", "")
+    return texts.select("licence", F.explode(F.array("text", unnumbered)).alias("text"))
