@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import LOCATIONS, dims, trip, trips
 from tripflow.operators.quality import FactConstraintError
 from tripflow.plans import loads
-from tripflow.plans.model import fit_duration_model, mean_absolute_errors
+from tripflow.plans.model import fit_duration_model, mean_absolute_errors, predict_hours
 from tripflow.plans.store import ConcurrentLoadError, FactStore, new_work_dir
 from tripflow.functions.times import parse_change_time, parse_datetime
 
@@ -83,6 +83,21 @@ def test_times_followed_by_a_line_break_are_not_read(spark):
     assert tuple(rows.select(parse_datetime(F.col("t")), parse_change_time(F.col("d"))).first()) == (None, None)
 
 
+def test_the_duration_model_tells_origins_apart(spark):
+    place = F.col("id") % 200
+    fact = spark.range(2000).select(
+        F.col("id").alias("id_trip"),
+        F.concat(F.lit("place "), place).alias("start"),
+        F.lit("completo").alias("state"),
+        F.lit("car").alias("vehicle_type"),
+        F.lit("2023-03-09 10:00:00").cast("timestamp_ntz").alias("start_datetime"),
+        F.lit(10.0).alias("kilometers_traveled"),
+        F.when(place.isin(7, 90, 151), 50.0).otherwise(1.0).alias("duration"),
+    )
+    rows = predict_hours(fit_duration_model(fact), fact).collect()
+    assert all((r.predicted_hours > 25) == (r.id_trip % 200 in (7, 90, 151)) for r in rows)
+
+
 def test_the_duration_model_takes_thousands_of_origins(spark):
     km = (F.col("id") % 97 + 1).cast("double")
     fact = spark.range(6000).select(
