@@ -127,7 +127,7 @@ def test_restart_after_stop_before_commit(spark, store):
     loaded(spark, store)
     batch = trips(spark, [trip(id_viaje=3, last_update="2023-03-11"), trip(id_viaje=1, last_update="2023-03-12", nombre_chofer="Eva")])
     plan = loads.plan_incremental(store, batch, dims(spark))
-    store.stage(loads.apply_plan(plan))  # the run stops here, before its commit
+    store.replacing(plan.staged)  # the run stops here, before its commit
     assert keys(store.read()) == [1, 2]
     once = loads.incremental_load(store, batch, dims(spark), batch_id="b1")
     again = loads.incremental_load(store, batch, dims(spark), batch_id="b1")

@@ -7,9 +7,7 @@ a zero are written out case by case instead of relying on IEEE results.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Speeds between which the fuel rating is interpolated: urban at 0 km/h,
-# highway at 120 km/h.
-URBAN_SPEED_KMH = 0.0
+# Speed at which a vehicle uses what its highway rating says.
 HIGHWAY_SPEED_KMH = 120.0
 
 
@@ -38,11 +36,11 @@ def average_speed(km: Column, hours: Column) -> Column:
 
 
 def fuel_for_trip(urban: Column, highway: Column, speed: Column, km: Column) -> Column:
-    """Litres for the whole trip from ratings interpolated linearly in speed.
+    """Litres for the whole trip.
 
-    ``(u + (v - 0) * (h - u) / (120 - 0)) / 100 * km``; no clamping outside
-    0-120 km/h.  An undefined IEEE result (NaN) is stored as null.
+    The rating per 100 km is ``urban`` at a standstill, ``highway`` at 120 km/h and
+    on the straight line through both at any other speed.  An undefined result (NaN)
+    is null.
     """
-    span = HIGHWAY_SPEED_KMH - URBAN_SPEED_KMH
-    per_100 = urban + (speed - F.lit(URBAN_SPEED_KMH)) * (highway - urban) / F.lit(span)
-    return nan_to_null(per_100 / F.lit(100.0) * km)
+    rating = urban + (highway - urban) * speed / F.lit(HIGHWAY_SPEED_KMH)
+    return nan_to_null(rating / F.lit(100.0) * km)

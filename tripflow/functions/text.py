@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # The first run of digits with an optional dot and fraction; a comma ends it.
 FIRST_NUMBER = r"\d+\.?\d*"
+# The same, but a comma may stand for the dot.
+FIRST_NUMBER_COMMA = r"\d+[.,]?\d*"
 EDGE_SPACE = r"^\s+|\s+$"
 
 
@@ -21,13 +23,16 @@ def parse_decimal_comma(text: Column) -> Column:
     return F.when(cleaned.rlike(DECIMAL_NUMBER), cleaned.try_cast("double"))
 
 
-def extract_first_number(text: Column) -> Column:
+def extract_first_number(text: Column, decimal_comma: bool = False) -> Column:
     """First unsigned number in a text, e.g. ``10,5 l / 100 km`` gives 10.0.
 
-    A comma is not a decimal separator and signs are ignored.  Null when the
-    text is null or holds no ASCII digit.
+    A comma is a decimal separator only with ``decimal_comma`` (then 10.5), and
+    signs are ignored.  Null when the text is null or holds no ASCII digit.
     """
-    found = F.regexp_extract(text, FIRST_NUMBER, 0)
+    if decimal_comma:
+        found = F.translate(F.regexp_extract(text, FIRST_NUMBER_COMMA, 0), ",", ".")
+    else:
+        found = F.regexp_extract(text, FIRST_NUMBER, 0)
     return F.when(found != "", found.try_cast("double"))
 
 

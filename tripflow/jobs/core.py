@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import full_name
 from tripflow.functions.times import parse_change_time, shift_bucket
 from tripflow.operators import cleaning, dimensions, enrich
-from tripflow.operators.quality import fact_constraint_violations as violations_of
+from tripflow.operators.quality import fact_constraint_violations as violations_of, over_long_text
 from tripflow.plans import loads, reports
 from tripflow.plans.fact import build_fact_trip as build_fact, with_measures, with_trip_times
 from tripflow.plans.store import FactStore, new_work_dir
@@ -38,10 +38,15 @@ def upserted_store(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[
     return store, dims
 
 
-def current_fact(spark: SparkSession, tables_dir: str, purpose: str = "current") -> DataFrame:
-    """The fact table after the change batch: what reports read as "current"."""
-    store, _ = upserted_store(spark, tables_dir, purpose)
-    return store.read()
+def current_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table's rows after the change batch: what reports read as "current".  No table is written."""
+    return loads.current_rows(_trips(spark, tables_dir), _trips(spark, tables_dir, "trip_changes"), read_dimensions(spark, tables_dir))
+
+
+def loaded_rows(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), **options: bool) -> DataFrame:
+    """The rows that the full load of ``trips`` stores; no table is written."""
+    dims = read_dimensions(spark, tables_dir)
+    return loads.full_load_rows(_trips(spark, tables_dir), dims, keep, **options).where(~over_long_text())
 
 
 # -- transform steps ------------------------------------------------------
@@ -192,7 +197,8 @@ def _incremental_plan(spark: SparkSession, tables_dir: str, purpose: str):
 
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after upserting ``trip_changes`` into the initial load."""
-    return current_fact(spark, tables_dir, "incremental_load")
+    store, _ = upserted_store(spark, tables_dir, "incremental_load")
+    return store.read()
 
 
 def insert_new_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

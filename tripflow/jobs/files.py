@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.plans import loads
 from tripflow.plans.store import FactStore, new_work_dir
 from tripflow.schemas import TRIP_COLUMNS
+from tripflow.sources.dimension_files import dimensions_from_files
 from tripflow.sources.ingest import TripFileIngest
 from tripflow.sources.tables import read_dimensions, read_table
-from tripflow.sources.trip_files import file_quality, parse_trip_lines
+from tripflow.sources.trip_files import file_quality
 
 
 def ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,9 +31,23 @@ def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_quality(read_table(spark, tables_dir, "trip_file_lines"))
 
 
+def delivered_trips(spark: SparkSession, tables_dir: str, root: str, every_column: bool = False) -> DataFrame:
+    """Accepted trips of the delivered files; rejected lines stay in quarantine under ``root``."""
+    ingest = TripFileIngest(spark, f"{root}/trip_files")
+    ingest.ingest(read_table(spark, tables_dir, "trip_file_lines"), every_column)
+    return ingest.accepted().select(*TRIP_COLUMNS)
+
+
 def files_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows appended from the delivered files' accepted trips."""
-    dims = read_dimensions(spark, tables_dir)
-    parsed = parse_trip_lines(read_table(spark, tables_dir, "trip_file_lines"))
     store = FactStore(spark, new_work_dir(spark, "files_to_fact"))
-    return loads.full_load(store, parsed.accepted.select(*TRIP_COLUMNS), dims, batch_id="delivered-files")
+    trips = delivered_trips(spark, tables_dir, store.root)
+    return loads.full_load(store, trips, read_dimensions(spark, tables_dir), batch_id="delivered-files")
+
+
+def source_files_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table loaded from delivered files alone, dimensions included."""
+    store = FactStore(spark, new_work_dir(spark, "source_files_load"))
+    trips = delivered_trips(spark, tables_dir, store.root, every_column=True)
+    dims = dimensions_from_files(spark, read_table(spark, tables_dir, "dimension_file_lines"), store.root)
+    return loads.full_load(store, trips, dims, batch_id="delivered-files")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.jobs.core import loaded_store
 from tripflow.plans import loads
 from tripflow.plans.replay import replay_by_month
+from tripflow.plans.withdrawal import withdraw_batch
 from tripflow.sources.tables import read_table
 
 
@@ -30,6 +31,13 @@ def incremental_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, dims = loaded_store(spark, tables_dir, "incremental_restart")
     changes = read_table(spark, tables_dir, "trip_changes")
     plan = loads.plan_incremental(store, changes, dims)
-    store.stage(loads.apply_plan(plan))
+    store.replacing(plan.staged)
     loads.incremental_load(store, changes, dims, batch_id="trip_changes")
     return loads.incremental_load(store, changes, dims, batch_id="trip_changes")
+
+
+def batch_withdrawal(spark: SparkSession, tables_dir: str, month: str = "2024-12") -> DataFrame:
+    """The fact table after all monthly batches, with one faulty month taken back out."""
+    store, dims = loaded_store(spark, tables_dir, "batch_withdrawal")
+    replay_by_month(store, read_table(spark, tables_dir, "trip_changes"), dims)
+    return withdraw_batch(store, f"month-{month}")

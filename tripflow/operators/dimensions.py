@@ -25,13 +25,13 @@ def location_points(locations: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_fuel_ratings(vehicle_types: DataFrame) -> DataFrame:
+def vehicle_fuel_ratings(vehicle_types: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """(id, tipo, urban_l_per_100km, highway_l_per_100km) from free-text ratings."""
     return vehicle_types.select(
         "id",
         "tipo",
-        extract_first_number(F.col("consumo_urbano")).alias("urban_l_per_100km"),
-        extract_first_number(F.col("consumo_120kmh")).alias("highway_l_per_100km"),
+        extract_first_number(F.col("consumo_urbano"), decimal_comma).alias("urban_l_per_100km"),
+        extract_first_number(F.col("consumo_120kmh"), decimal_comma).alias("highway_l_per_100km"),
     )
 
 

@@ -55,9 +55,11 @@ def trip_locations(
     )
 
 
-def join_vehicle_type(trips: DataFrame, vehicle_types: DataFrame, id_col: str = "tipo_vehiculo") -> DataFrame:
+def join_vehicle_type(
+    trips: DataFrame, vehicle_types: DataFrame, id_col: str = "tipo_vehiculo", decimal_comma: bool = False
+) -> DataFrame:
     """Attach vehicle_type and numeric urban/highway ratings; unknown ids give nulls."""
-    ratings = vehicle_fuel_ratings(vehicle_types).select(
+    ratings = vehicle_fuel_ratings(vehicle_types, decimal_comma).select(
         F.col("id").cast("double").alias("vehicle_key"),
         F.col("tipo").alias("vehicle_type"),
         "urban_l_per_100km",

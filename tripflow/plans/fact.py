@@ -31,14 +31,16 @@ def with_trip_times(trips: DataFrame) -> DataFrame:
     ).withColumn("duration_hours", duration_hours(F.col("start_datetime"), F.col("end_datetime")))
 
 
-def with_measures(trips: DataFrame, locations: DataFrame, vehicle_types: DataFrame) -> DataFrame:
+def with_measures(
+    trips: DataFrame, locations: DataFrame, vehicle_types: DataFrame, decimal_comma: bool = False
+) -> DataFrame:
     """Add duration_hours, km, average_speed and theoretical_consumption, unrounded.
 
     Also carries the vehicle columns (vehicle_type and both ratings).
     """
     timed = with_trip_times(trips)
     routed = with_route_km(timed, locations)
-    rated = join_vehicle_type(routed, vehicle_types)
+    rated = join_vehicle_type(routed, vehicle_types, decimal_comma=decimal_comma)
     speed = average_speed(F.col("km"), F.col("duration_hours"))
     return rated.withColumn("average_speed", speed).withColumn(
         "theoretical_consumption",
@@ -53,19 +55,21 @@ def build_fact_trip(
     vehicle_types: DataFrame,
     medians: Mapping[str, float | None] | None = None,
     keep: tuple[str, ...] = (),
+    decimal_comma: bool = False,
 ) -> DataFrame:
     """Fact rows (one per surviving raw row, repeats kept) in fact column order.
 
     ``medians`` defaults to the exact medians of ``trips`` itself.  ``keep``
     names extra columns of the raw rows to carry after the fact columns (for
-    example ``changed_at`` for de-duplication).
+    example ``changed_at`` for de-duplication).  ``decimal_comma`` reads a rating
+    such as ``6,7 l`` as 6.7 instead of 6.
     """
     if medians is None:
         medians = column_medians(trips, IMPUTED_COLUMNS)
     filled = drop_missing_end(impute_median(trips, medians))
     labelled = not_cancelled(join_state(filled, trip_states))
     placed = trip_locations(labelled, locations)
-    measured = with_measures(placed, locations, vehicle_types)
+    measured = with_measures(placed, locations, vehicle_types, decimal_comma)
     fact = measured.select(
         F.col("id_viaje").alias("id_trip"),
         "start",

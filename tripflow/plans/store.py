@@ -1,43 +1,45 @@
 """A versioned fact table on plain Parquet with an append-only commit log.
 
-Parquet has no transactions, so every load writes a complete new version to a
-fresh folder and only then appends a commit record naming it.  Readers always
-follow the latest commit, so a load that stops before its commit leaves the
-previous version current and readable; a load that stops after it has
-finished.  The commit record also names the batch it applied, which lets a
-restarted load skip work that already reached the table.  Of two writers at work
-at the same time, the one that commits later is refused and has to load again.
+Parquet has no transactions, so a load writes its rows to fresh folders, one for
+each month that trips start in, and then appends a commit record that lists the
+folders of the new version.  Folders of months that a load does not touch are
+listed again, not written again.  Readers follow the latest record, so a load that
+stops before its commit leaves the previous version current and readable.  The
+record also names the batch it applied, which lets a restarted load skip work that
+already reached the table.  Of two writers at work at the same time, the one that
+commits later is refused and has to build on the version of the other.
 
 Layout under ``root``::
 
-    data/v<version>-<uuid>/            rows of the version, or, where a load splits them:
-    data/v<version>-<uuid>/ok=true/    rows of the version
-    data/v<version>-<uuid>/ok=false/   rows the version's constraints rejected
-    _commits/version=<n>/              one JSON record per commit
+    data/<load>/part=<yyyy-MM>/    rows of trips that start in a month
+    data/<load>/part=undated/      rows without a start
+    data/<load>/part=rejected/     rows that the table's constraints rejected
+    _commits/<version>.json        one record per version
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tripflow.operators.joins import bounded_broadcast
+from tripflow.plans.storage import folders_in, write_once
 from tripflow.schemas import FACT_SCHEMA
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("data_path", T.StringType()),
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("committed_at", T.StringType()),
-        T.StructField("version", T.LongType()),
-    ]
-)
+COMMIT_SCHEMA = "version long, batch_id string, folders array<string>, rejects array<string>, committed_at string"
+#: Parts of rows without a month, and of rejected rows.
+UNDATED, REJECTED = "undated", "rejected"
+#: Which load brought a row; kept in the files, not among the table's columns.
+LOADED_BY = T.StructField("loaded_by", T.StringType())
 
 
 def work_root(spark: SparkSession) -> str:
@@ -75,13 +77,43 @@ class ConcurrentLoadError(RuntimeError):
     """Another writer committed to the table while this load was at work."""
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Written rows that no version holds yet: their folders, and the folder of rejected rows if there are any."""
+
+    folders: tuple[str, ...]
+    rejects: tuple[str, ...]
+
+
+def start_month(column: str = "start_datetime") -> Column:
+    return F.date_format(column, "yyyy-MM")
+
+
 class FactStore:
-    """The fact table at ``root``: read, inspect and commit versions."""
+    """The fact table at ``root``: read, inspect and commit versions.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = FACT_SCHEMA):
+    ``part`` tells into which folder a row goes.  ``log`` names the commit log;
+    a store with a log of its own works on a private line of versions in the same
+    place, which :meth:`adopt` can make public at once.
+    """
+
+    PUBLIC_LOG = "_commits"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType = FACT_SCHEMA,
+        key: str = "id_trip",
+        part: Column | None = None,
+        log: str = PUBLIC_LOG,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.key = key
+        self.part = start_month() if part is None else part
+        self.log = log
         self._log: list | None = None
 
     # -- log -------------------------------------------------------------
@@ -93,12 +125,12 @@ class FactStore:
         """
         if self._log is None or refresh:
             try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/{self.log}").collect()
             except AnalysisException as error:
                 if error.getCondition() != "PATH_NOT_FOUND":
                     raise
                 rows = []
-            self._log = sorted((r for r in rows if r["data_path"]), key=lambda r: r["version"])
+            self._log = sorted(rows, key=lambda r: r["version"])
         return self._log
 
     def current(self):
@@ -109,57 +141,109 @@ class FactStore:
         return {r["batch_id"] for r in self.commits() if r["batch_id"]}
 
     # -- data ------------------------------------------------------------
+    def folders(self) -> list[str]:
+        """Folders of the current version, relative to ``root``."""
+        head = self.current()
+        return list(head["folders"]) if head else []
+
     def read(self) -> DataFrame:
         """Rows of the current version; an empty table before the first commit."""
+        return self.read_folders(self.folders())
+
+    def read_folders(self, folders: Iterable[str], *extra: T.StructField) -> DataFrame:
+        """Rows of some folders; ``extra`` names columns that the table keeps beside its own, such as ``LOADED_BY``."""
+        schema = T.StructType([*self.schema.fields, *extra])
+        paths = [f"{self.root}/{f}" for f in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def rejected(self) -> DataFrame:
+        """Rows that the loads of the current version have set aside."""
         head = self.current()
-        if head is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(head["data_path"])
+        return self.read_folders(head["rejects"] if head else [])
 
-    def stage(self, rows: DataFrame, ok: F.Column | None = None) -> tuple[str, str]:
-        """Write a candidate version (uncommitted); return (rows path, rejects path).
+    def stage(self, rows: DataFrame, rejected: Column | None = None, loaded_by: str | None = None) -> Staged:
+        """Write rows, uncommitted, into a folder for each part; ``rejected`` marks rows to set aside.
 
-        ``ok`` splits accepted from rejected rows in the same single write.
+        One write does both.  Each row also says which load brought it, unless it
+        says so already.  Small parts share a task, and a part with a large share
+        of the rows is split over several.
         """
-        version = (self.current()["version"] if self.current() else 0) + 1
-        base = f"{self.root}/data/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        if ok is None:
-            rows.write.mode("errorifexists").parquet(base)
-            return base, f"{base}-rejects"
-        rows.withColumn("ok", F.coalesce(ok, F.lit(False))).write.mode("errorifexists").partitionBy("ok").parquet(base)
-        accepted = f"{base}/ok=true"
-        if self.read_path(accepted).isEmpty():
-            # No row was accepted, so no folder was made: an empty version must be readable too.
-            self.spark.createDataFrame([], self.schema).write.mode("ignore").parquet(accepted)
-        return accepted, f"{base}/ok=false"
-
-    def read_path(self, path: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], self.schema)
-
-    def commit(self, data_path: str, batch_id: str | None = None) -> DataFrame:
-        """Make ``data_path`` the current version, recording ``batch_id``.
+        part = F.coalesce(self.part, F.lit(UNDATED))
+        if rejected is not None:
+            part = F.when(rejected, F.lit(REJECTED)).otherwise(part)
+        if LOADED_BY.name not in rows.columns:
+            rows = rows.withColumn(LOADED_BY.name, F.lit(loaded_by).cast("string"))
+        base = f"data/{uuid.uuid4().hex[:16]}"
+        placed = rows.select(*self.schema.names, LOADED_BY.name, part.alias("part")).hint("rebalance", F.col("part"))
+        placed.write.mode("errorifexists").partitionBy("part").parquet(f"{self.root}/{base}")
+        names = [n for n in folders_in(self.spark, f"{self.root}/{base}") if n.startswith("part=")]
+        aside = f"part={REJECTED}"
+        return Staged(
+            tuple(f"{base}/{n}" for n in names if n != aside), tuple(f"{base}/{n}" for n in names if n == aside)
+        )
+
+    def staged_rows(self, staged: Staged) -> DataFrame:
+        return self.read_folders(staged.folders)
+
+    def replacing(self, staged: Staged, gone: DataFrame | None = None) -> tuple[Staged, list[str]]:
+        """Put staged rows in the place of stored rows with the same key, and remove those with a key in ``gone``.
+
+        Returns what to commit and the folders to drop.  Only parts that hold such a
+        row are written again, and each of them then lies in one folder.
+        """
+        keys = self.staged_rows(staged).select(self.key)
+        keys = bounded_broadcast(keys if gone is None else keys.unionByName(gone.select(self.key)))
+        held = self.holding(keys)
+        if not held:
+            return staged, []
+        rest = self.stage(self.read_folders(held, LOADED_BY).join(keys, self.key, "left_anti"))
+        return Staged(rest.folders + staged.folders, staged.rejects), held
+
+    def holding(self, keys: DataFrame) -> list[str]:
+        """Folders of the parts in which the current version holds any of ``keys``; reads the key column only."""
+        folders = self.folders()
+        if not folders:
+            return []
+        part = F.regexp_extract(F.col("_metadata.file_path"), "/(part=[^/]*)/[^/]*$", 1)
+        held = self.read().select(self.key, part.alias("part")).join(keys, self.key, "left_semi").select("part").distinct()
+        parts = {r["part"] for r in held.collect()}
+        return [f for f in folders if f.rsplit("/", 1)[1] in parts]
+
+    def commit(self, staged: Staged, batch_id: str | None = None, drop: Iterable[str] = ()) -> DataFrame:
+        """Make the current version without the folders ``drop``, plus the staged ones, the next version.
 
         Refused if another writer has committed since this store last read the
-        log: the staged rows were built on an older version, and a commit record
-        is never overwritten.
+        log, as the staged rows were built on an older version.  Whoever creates
+        the next record first has committed; a record is never overwritten.
         """
-        head = self.current()
+        head, gone = self.current(), set(drop)
         version = (head["version"] if head else 0) + 1
-        record = self.spark.createDataFrame(
-            [(data_path, batch_id, None, dt.datetime.now(dt.timezone.utc).isoformat())],
-            "data_path string, batch_id string, rows long, committed_at string",
-        )
-        try:
-            record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/version={version}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_ALREADY_EXISTS":
-                raise
+        record = {
+            "version": version,
+            "batch_id": batch_id,
+            "folders": [f for f in self.folders() if f not in gone] + list(staged.folders),
+            "rejects": [*(head["rejects"] if head else ()), *staged.rejects],
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+        }
+        if not write_once(self.spark, f"{self.root}/{self.log}/{version:08d}.json", json.dumps(record)):
             self.commits(refresh=True)
-            raise ConcurrentLoadError(f"version {version} of {self.root} was committed by another writer; load again") from error
-        self.commits(refresh=True)
+            raise ConcurrentLoadError(f"version {version} of {self.root} was committed by another writer; load again")
+        self._log = [*self.commits(), Row(**record)]
         return self.read()
+
+    @property
+    def public(self) -> bool:
+        return self.log == self.PUBLIC_LOG
+
+    def branch(self, name: str) -> FactStore:
+        """A private line of versions that starts with the current one; the same name continues a stopped run's."""
+        work = FactStore(self.spark, self.root, self.schema, self.key, self.part, log=f"_runs/{name}")
+        if work.current() is None and self.current() is not None:
+            work.commit(Staged(tuple(self.folders()), tuple(self.current()["rejects"])))
+        return work
+
+    def adopt(self, work: FactStore, batch_id: str) -> DataFrame:
+        """Make the latest version of a branch this table's next version, in one commit."""
+        head = work.current()
+        aside = [f for f in head["rejects"] if not self.current() or f not in self.current()["rejects"]]
+        return self.commit(Staged(tuple(head["folders"]), tuple(aside)), batch_id, drop=self.folders())

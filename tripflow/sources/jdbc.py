@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 
 from tripflow.operators.quality import FactConstraintError, fact_constraint_violations
 
+# Columns whose type the database would not choose by itself; measures and dates map as they are.
 FACT_DDL_TYPES = (
     "id_trip NUMERIC(20, 0), start VARCHAR(255), end_trip VARCHAR(255), state VARCHAR(255), "
-    "vehicle_type VARCHAR(255), name VARCHAR(255), start_datetime TIMESTAMP, duration DOUBLE PRECISION, "
-    "kilometers_traveled DOUBLE PRECISION, average_speed DOUBLE PRECISION, "
-    "theoretical_consumption DOUBLE PRECISION, last_update DATE"
+    "vehicle_type VARCHAR(255), name VARCHAR(255)"
 )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.schemas import TRIP_COLUMNS
 
-TRIP_TABLES = ("trips", "trip_changes")
+TRIP_TABLES = ("trips", "trip_changes", "manual_trips")
 DIMENSION_TABLES = ("trip_states", "locations", "vehicle_types")
 INPUT_TABLES = ("trips", "trip_changes", "trip_file_lines", "trip_states", "locations", "vehicle_types")
 TRIP_ID_DOUBLES = ("origen_viaje", "destino_viaje", "estado_actual", "tipo_vehiculo")

@@ -1,30 +1,32 @@
-"""Delivered ``;``-separated trip files, given as their physical lines.
+"""Delivered ``;``-separated files, given as their physical lines.
 
 Each file is one ``file_name``; ``line_no`` orders it and line 1 is the
 header.  Fields bind to the header by name, so files may order their columns
 differently.  Parsing is pure Spark: the header of every file is joined to its
-lines (broadcast when the number of files is proven small), fields are split
-with a quote-aware pattern, and each trip column is picked by its position in
+lines (broadcast when the number of files is proven small), fields are read from
+left to right, and each declared column is picked by its position in
 that file's header.  Lines with the wrong number of fields or an unreadable
-trip key are quarantined with a reason instead of failing the load.
+key are quarantined with a reason instead of failing the load.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.operators.joins import bounded_broadcast
-from tripflow.schemas import TRIP_COLUMNS
+from tripflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
 BOM = "﻿"
-# A ';' outside double quotes: one followed by an even number of quotes.
-FIELD_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A ';' and the field after it: text without ';', of which double quotes enclose parts
+# that may hold one.  A quote without a partner encloses the rest of the line.
+FIELD = r';((?:[^;"]++|"[^"]*+(?:"|$))*+)'
 NULL_TOKENS = ("", "NA", "NULL")
 WHOLE_NUMBER = r"^[+-]?\d+(\.0*)?$"
-DOUBLE_COLUMNS = ("origen_viaje", "destino_viaje", "estado_actual", "tipo_vehiculo")
 OUTPUT_COLUMNS = ["file_name", "line_no", *TRIP_COLUMNS]
 REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
@@ -36,7 +38,8 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of a cleaned line, split on ``;`` outside quotes, quotes removed."""
-    return F.transform(F.split(line, FIELD_SPLIT, -1), lambda f: F.regexp_replace(f, '"', ""))
+    fields = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD), F.lit(1))
+    return F.transform(fields, lambda f: F.replace(f, F.lit('"'), F.lit("")))
 
 
 def as_null(field: Column) -> Column:
@@ -51,45 +54,57 @@ def whole_number(text: Column) -> Column:
 
 @dataclass
 class ParsedFiles:
-    accepted: DataFrame  # file_name, line_no and the twelve trip columns
+    accepted: DataFrame  # file_name, line_no and the declared columns
     rejected: DataFrame  # file_name, line_no, line, reason
     headers: DataFrame  # file_name, header (array of names)
 
 
-def parse_trip_lines(lines: DataFrame) -> ParsedFiles:
-    """Typed trip rows from the lines of delivered files."""
+def parse_lines(lines: DataFrame, schema: T.StructType, renamed: Mapping[str, str] | None = None) -> ParsedFiles:
+    """Typed rows of ``schema``, whose first column is the key, from the lines of delivered files.
+
+    ``renamed`` maps header names to the columns they stand for.  Whole-number and
+    decimal columns are null where unreadable; text stays unchanged.
+    """
     cleaned = lines.select("file_name", "line_no", "line", clean_line(F.col("line")).alias("text"))
+    name = lambda h: F.trim(h)
+    if renamed:
+        known = F.create_map(*(F.lit(x) for pair in renamed.items() for x in pair))
+        name = lambda h: F.coalesce(known[F.trim(h)], F.trim(h))
     headers = cleaned.where(F.col("line_no") == 1).select(
-        "file_name", F.split(F.col("text"), FIELD_SPLIT, -1).alias("header")
+        "file_name", F.transform(split_fields(F.col("text")), name).alias("header")
     )
-    headers = headers.select("file_name", F.transform("header", lambda h: F.trim(F.regexp_replace(h, '"', ""))).alias("header"))
     data = cleaned.where(F.col("line_no") > 1).withColumn("fields", split_fields(F.col("text")))
     bound = data.join(bounded_broadcast(headers), "file_name", "left")
 
-    def pick(name: str) -> Column:
-        pos = F.array_position(F.col("header"), name)
-        return as_null(F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int"))))
-
-    picked = bound.select(
-        "file_name",
-        "line_no",
-        "line",
-        (F.col("header").isNotNull() & (F.size("fields") == F.size("header"))).alias("fits"),
-        *[pick(c).alias(c) for c in TRIP_COLUMNS],
-    )
-    key = whole_number(F.col("id_viaje"))
-    reason = F.when(~F.col("fits"), F.lit("field_count")).when(key.isNull(), F.lit("bad_key"))
-    typed = picked.select(
-        "file_name",
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        key.alias("id_viaje"),
-        *[F.col(c).try_cast("double").alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in TRIP_COLUMNS[1:]],
+    def pick(field: T.StructField) -> Column:
+        pos = F.array_position(F.col("header"), field.name)
+        text = as_null(F.when(pos > 0, F.get(F.col("fields"), pos.cast("int") - 1)))
+        if isinstance(field.dataType, T.LongType):
+            return whole_number(text)
+        return text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
+
+    fits = F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
+    picked = bound.select("file_name", "line_no", "line", fits.alias("fits"), *[pick(f).alias(f.name) for f in schema.fields])
+    reason = F.when(~F.col("fits"), F.lit("field_count")).when(F.col(schema.names[0]).isNull(), F.lit("bad_key"))
+    typed = picked.withColumn("reason", reason)
+    return ParsedFiles(
+        typed.where(F.col("reason").isNull()).select("file_name", "line_no", *schema.names),
+        typed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
+        headers,
     )
-    accepted = typed.where(F.col("reason").isNull()).select(*OUTPUT_COLUMNS)
-    rejected = typed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return ParsedFiles(accepted, rejected, headers)
+
+
+def parse_trip_lines(lines: DataFrame) -> ParsedFiles:
+    """Typed trip rows from the lines of delivered files."""
+    return parse_lines(lines, TRIP_SCHEMA)
+
+
+def require_columns(parsed: ParsedFiles, schema: T.StructType) -> None:
+    """Raise ``ValueError`` if a file has no header or one that lacks a declared column."""
+    missing = F.array_except(F.array(*map(F.lit, schema.names)), F.coalesce("header", F.array().cast("array<string>")))
+    bad = parsed.headers.select("file_name", missing.alias("missing")).where(F.size("missing") > 0).orderBy("file_name").limit(5).collect()
+    if bad:
+        raise ValueError(f"headers lack columns: {[(r['file_name'], r['missing']) for r in bad]}")
 
 
 def file_quality(lines: DataFrame, expected_order: list[str] = TRIP_COLUMNS) -> DataFrame:

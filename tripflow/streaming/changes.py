@@ -22,11 +22,18 @@ def run_change_stream(
     store: FactStore,
     dims: Dimensions,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     name: str = "changes",
 ) -> None:
-    """Apply every change file now in ``source_dir`` and stop."""
-    changes = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    """Apply every change file now in ``source_dir`` and stop.
+
+    All of them are one batch by default, so that files of one delivery are never late
+    for each other.  ``files_per_batch`` splits a backlog, if each file is a delivery.
+    """
+    source = spark.readStream.schema(TRIP_SCHEMA)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    changes = source.parquet(source_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incremental_load(store, batch, dims, batch_id=f"{name}-{batch_id}")

@@ -17,7 +17,11 @@ from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.store import FactStore
 from tripflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
-LATEST_SCHEMA = TRIP_SCHEMA
+
+
+def latest_versions_store(spark: SparkSession, root: str) -> FactStore:
+    """A table for the latest version of every trip, kept by start month."""
+    return FactStore(spark, root, TRIP_SCHEMA, key="id_viaje", part=F.substring("start_date", 1, 7))
 
 
 def run_latest_versions_stream(
@@ -33,10 +37,9 @@ def run_latest_versions_stream(
         batch_key = f"latest-{batch_id}"
         if batch_key in snapshot.applied_batches():
             return
-        current = snapshot.read()
-        merged = current.join(updated.select("id_viaje"), "id_viaje", "left_anti").unionByName(updated.select(*TRIP_COLUMNS))
-        path, _ = snapshot.stage(merged)
-        snapshot.commit(path, batch_key)
+        # Written once, so that the state is not read again for the keys.
+        staged, drop = snapshot.replacing(snapshot.stage(updated))
+        snapshot.commit(staged, batch_key, drop)
 
     (
         latest.writeStream.outputMode("update")
