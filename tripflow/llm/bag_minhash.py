@@ -15,7 +15,7 @@ import numpy as np
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: equal inputs give equal, otherwise unrelated, outputs."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -33,16 +33,16 @@ def bag_minhash(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, n_se
     rung = np.arange(len(row)) - np.repeat(np.cumsum(level + 1) - level - 1, level + 1)
     low = np.where(rung == 0, 0, 1 << np.maximum(rung - 1, 0))
     width = np.where(rung == 0, 1, low).astype(float)
-    state = _mixed(element[row].view(np.uint64) + _mixed(rung.astype(np.uint64) + _STEP))
+    state = mixed(element[row].view(np.uint64) + mixed(rung.astype(np.uint64) + _STEP))
     owner, weight, time = owner[row], weight[row], np.zeros(len(row))
     latest = np.full(n_sets, np.inf)
     while len(owner):
         state = state + _STEP
-        draw = _mixed(state)
+        draw = mixed(state)
         time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / (size * width)
         on = time < latest[owner]
         owner, weight, time, state, low, width = (x[on] for x in (owner, weight, time, state, low, width))
-        pick = _mixed(state ^ np.uint64(0x5851F42D4C957F2D))
+        pick = mixed(state ^ np.uint64(0x5851F42D4C957F2D))
         seen = low + ((pick >> np.uint64(32)).astype(float) * 2.0**-32) * width < weight
         slot = (pick & np.uint64(0xFFFFFFFF)) % np.uint64(size)
         np.minimum.at(best, owner[seen] * size + slot[seen].astype(np.int64), time[seen])
@@ -55,5 +55,5 @@ def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
     parts = signatures.view(np.uint64).reshape(len(signatures), -1, rows)
     key = np.broadcast_to(np.arange(parts.shape[1], dtype=np.uint64) + _STEP, parts.shape[:2]).copy()
     for k in range(rows):
-        key = _mixed(key ^ parts[:, :, k]) + _STEP
+        key = mixed(key ^ parts[:, :, k]) + _STEP
     return key.view(np.int64)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.llm import (
     bpe,
     language_model,
+    lexical_search,
     licences,
     mixing,
     near_duplicates,
@@ -17,7 +18,10 @@ from tripflow.llm import (
     quality_model,
     quality_rules,
     repeated_text,
+    tokenizer_alignment,
+    warc,
 )
+from tripflow.plans.store import new_work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +83,20 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document by word counts and by the language model."""
     return language_model.score_texts(_table(spark, tables_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best documents for every benchmark item, by its words."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web pages, written to archives and read back."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), f"{folder}/warc").write.parquet(f"{folder}/list")
+    return warc.read_archives(spark.read.parquet(f"{folder}/list"), f"{folder}/warc")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual their token pairs are."""
+    return tokenizer_alignment.align_tokenizers(_table(spark, tables_dir, "documents"), *tokenizer_alignment.vocabulary_files())
