@@ -5,6 +5,9 @@ one token of each, which are linked there.  A first pass finds the distinct link
 pairs and counts their links; a minimal perfect hash gives every pair a slot, and the
 counts are summed as dense vectors over these slots, in a tree.  A second pass aligns the
 documents again and looks the counts up.
+
+No token of either vocabulary reaches from a visible character over a space, so texts
+are cut there into segments, and each distinct segment is aligned once.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
@@ -30,8 +35,12 @@ from tripflow.plans.store import ensure_checkpoint_dir
 
 #: How the byte vocabulary cuts text into pieces before it merges bytes.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Bytes of text aligned at a time, unless one text is longer.
-SLICE_BYTES = 2_000_000
+#: A segment: a space, then text up to the next space that follows a visible character.
+SEGMENT = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
+#: White space to Python, but visible to the byte vocabulary: a text with one is a single segment.
+ODD_SPACES = re.compile("[\x1c-\x1f]")
+#: Characters of text aligned at a time, unless one text is longer.
+SLICE_CHARS = 12_000_000
 #: Pairs whose index and counts every task holds at a time; more are looked up in several passes.
 MAX_PAIRS = 2_000_000
 #: Bits of a pair's number that hold the second token.
@@ -56,17 +65,21 @@ class Tokenizers:
         n = self.b.get_piece_size()
         pieces = [self.b.id_to_piece(i) for i in range(n)]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        if any(re.search(r"\S ", p.decode("utf-8", "ignore")) for p in self.b_bytes):
+            raise ValueError("a piece reaches over a space")
+        self.space = self.b.piece_to_id("▁")
         self.a_size = np.zeros(max(ranks.values()) + 1, np.int64)
         self.a_size[list(ranks.values())] = [len(t) for t in ranks]
         self.b_size = np.array([len(p) for p in self.b_bytes])
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Token ids of non-empty texts; none where the joined pieces are not a space and the text."""
-        a = [self.a.encode_to_numpy(" " + t).astype(np.int64) for t in texts]
-        b = [np.array(ids, np.int64) for ids in self.b.encode(texts, num_threads=1)]
+    def encode(self, segments: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Token ids of segments; none where the joined pieces are not the segment."""
+        a = [self.a.encode_to_numpy(s).astype(np.int64) for s in segments]
+        # The piece vocabulary puts a space before a text that is not empty.
+        b = [np.array(ids or [self.space], np.int64) for ids in self.b.encode([s[1:] for s in segments], num_threads=1)]
         none = np.zeros(0, np.int64)
-        for k, text in enumerate(texts):
-            if not text or b"".join(map(self.b_bytes.__getitem__, b[k].tolist())) != b" " + text.encode():
+        for k, segment in enumerate(segments):
+            if b"".join(map(self.b_bytes.__getitem__, b[k].tolist())) != segment.encode():
                 a[k] = b[k] = none
         return a, b
 
@@ -79,7 +92,7 @@ def _tokenizers(byte_vocabulary: str, piece_model: bytes) -> Tokenizers:
 
 @dataclass(frozen=True)
 class Aligned:
-    """Tokens and links of some texts, in order; ``_text`` arrays say where each text's begin, with the end at last."""
+    """Tokens and links of some segments, in order; ``_text`` arrays say where each segment's begin, with the end at last."""
 
     a: np.ndarray
     b: np.ndarray
@@ -92,9 +105,9 @@ class Aligned:
     pair_text: np.ndarray
 
 
-def align(tokenizers: Tokenizers, texts: list[str]) -> Aligned:
-    """Cut the tokens of texts into groups that end at the same byte, and link those that overlap."""
-    a_parts, b_parts = tokenizers.encode(texts)
+def align(tokenizers: Tokenizers, segments: list[str]) -> Aligned:
+    """Cut the tokens of segments into groups that end at the same byte, and link those that overlap."""
+    a_parts, b_parts = tokenizers.encode(segments)
     a, b = np.concatenate(a_parts), np.concatenate(b_parts)
     a_text, b_text = (np.cumsum([0, *map(len, parts)]) for parts in (a_parts, b_parts))
     a_end, b_end = np.cumsum(tokenizers.a_size[a]), np.cumsum(tokenizers.b_size[b])
@@ -123,8 +136,8 @@ def _decimals(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return digits, length
 
 
-def group_digests(x: Aligned) -> list[str]:
-    """Per text the SHA-256 of its groups: ids joined by commas, the sides by ``|``, groups by ``;``."""
+def written_groups(x: Aligned) -> list[bytes]:
+    """Per segment its groups as text: ids joined by commas, the sides by ``|``, groups by ``;``."""
     sizes = np.diff(x.a_group, prepend=0), np.diff(x.b_group, prepend=0)
     order = np.empty(len(x.a) + len(x.b), np.int64)
     # In the written order, a group's first tokens follow all tokens of earlier groups.
@@ -138,20 +151,56 @@ def group_digests(x: Aligned) -> list[str]:
     digits[np.arange(len(order)), length] = mark
     written = digits[np.arange(digits.shape[1]) <= length[:, None]].tobytes()
     place = np.concatenate([[0], np.cumsum(length + 1)])[x.a_text + x.b_text]
-    return [hashlib.sha256(written[i : j - 1]).hexdigest() if i < j else "" for i, j in zip(place[:-1], place[1:], strict=True)]
+    return [written[i : max(i, j - 1)] for i, j in zip(place[:-1], place[1:], strict=True)]
+
+
+@dataclass(frozen=True)
+class Slice:
+    """Some neighbouring texts as runs of distinct segments: text ``k`` is ``order[start[k]:start[k + 1]]``."""
+
+    order: np.ndarray
+    start: np.ndarray
+    aligned: Aligned
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per text the sum of a value of its segments."""
+        return np.diff(np.concatenate([[0], np.cumsum(values[self.order])])[self.start])
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
-    """Neighbouring texts of bounded size, so that memory does not grow with a batch."""
-    part, size = [], 0
+def _slices(tokenizers: Tokenizers, texts: list[str]) -> Iterator[Slice]:
+    """Texts in slices of bounded size, so that memory does not grow with a batch.
+
+    Texts that the pieces don't spell have no segments.
+    """
+    known: dict[str, int] = {}
+    order, ends, size = array("q"), [0], 0
+
+    def finish() -> Slice:
+        x = align(tokenizers, list(known))
+        ids, start = np.array(order, np.int64), np.array(ends)
+        unknown = np.append(0, np.cumsum(np.diff(x.a_text)[ids] == 0))[start]
+        spelled = np.diff(unknown) == 0
+        kept = np.repeat(spelled, np.diff(start))
+        return Slice(ids[kept], np.append(0, np.cumsum(np.diff(start) * spelled)), x)
+
     for text in texts:
-        part.append(text)
+        if text:
+            for segment in [" " + text] if ODD_SPACES.search(text) else SEGMENT.findall(" " + text):
+                order.append(known.setdefault(segment, len(known)))
+        ends.append(len(order))
         size += len(text)
-        if size >= SLICE_BYTES:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+        if size >= SLICE_CHARS:
+            yield finish()
+            known, order, ends, size = {}, array("q"), [0], 0
+    if len(ends) > 1:
+        yield finish()
+
+
+def _digests(part: Slice) -> list[str]:
+    """Per text the SHA-256 of its written groups; empty for a text without tokens."""
+    written, order = written_groups(part.aligned), part.order.tolist()
+    runs = zip(part.start[:-1].tolist(), part.start[1:].tolist(), strict=True)
+    return [hashlib.sha256(b";".join([written[k] for k in order[i:j]])).hexdigest() if i < j else "" for i, j in runs]
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,9 +214,10 @@ def _linked_pairs(texts: DataFrame, load: Callable[[], Tokenizers]) -> DataFrame
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for part in _slices(batch.column("text").to_pylist()):
-                new, n = np.unique(align(load(), part).pairs, return_counts=True)
-                keys, counts = _summed(np.concatenate([keys, new]), np.concatenate([counts, n]))
+            for part in _slices(load(), batch.column("text").to_pylist()):
+                x = part.aligned
+                times = np.repeat(np.bincount(part.order, minlength=len(x.a_text) - 1), np.diff(x.pair_text))
+                keys, counts = _summed(np.concatenate([keys, x.pairs[times > 0]]), np.concatenate([counts, times[times > 0]]))
             if len(keys) > MAX_PAIRS:
                 yield pa.RecordBatch.from_pydict({"pair": keys, "links": counts})
                 keys, counts = keys[:0], counts[:0]
@@ -236,16 +286,15 @@ def _looked_up(texts: DataFrame, load: Callable[[], Tokenizers], table, with_dig
         index, links, best = table.value
         for batch in batches:
             rows = []
-            for part in _slices(batch.column("text").to_pylist()):
-                x = align(load(), part)
-                pairs, at = np.unique(x.pairs, return_inverse=True)
-                slot = index.slots(pairs)
-                count = np.where(slot >= 0, links[slot], 0) if len(links) else np.zeros(len(pairs), np.int64)
-                is_best = (count > 0) & (count == best[pairs & (1 << B_BITS) - 1])
-                upto = lambda values, where: np.diff(np.concatenate([[0], np.cumsum(values[at])])[where])
-                numbers = (np.diff(x.a_text), np.diff(x.b_text), np.diff(x.group_text), np.diff(x.pair_text), upto(is_best, x.pair_text), upto(count, x.pair_text))
-                digests = group_digests(x) if with_digest else [""] * len(part)
-                rows.append(pa.RecordBatch.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(digests, pa.string())], names=names[len(keep) :]))
+            for part in _slices(load(), batch.column("text").to_pylist()):
+                x = part.aligned
+                slot = index.slots(x.pairs)
+                count = np.where(slot >= 0, links[slot], 0) if len(links) else np.zeros(len(slot), np.int64)
+                is_best = (count > 0) & (count == best[x.pairs & (1 << B_BITS) - 1])
+                of_links = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[x.pair_text])
+                numbers = (*map(np.diff, (x.a_text, x.b_text, x.group_text, x.pair_text)), of_links(is_best), of_links(count))
+                columns = [pa.array(part.sums(n), pa.int64()) for n in numbers]
+                rows.append(pa.RecordBatch.from_arrays([*columns, pa.array(_digests(part) if with_digest else [""] * len(columns[0]))], names=names[len(keep) :]))
             if rows:
                 found = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *found.columns], names=names)
