@@ -55,10 +55,10 @@ def test_near_duplicate_classes_join_copies_of_copies(spark):
 def test_pipeline_keeps_unique_texts_with_null_or_repeated_ids(spark):
     texts = [" ".join(prose(k, 60)) for k in range(5)]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4])]
-    docs = spark.createDataFrame([(*r, "s", k) for k, r in enumerate(rows)], "doc_id long, text string, source string, row long")
+    docs = spark.createDataFrame([(*r, "s", k) for k, r in enumerate(rows)], f"doc_id long, text string, source string, {corpus_pipeline.ROW} long")
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
-    assert sorted(r.row for r in kept.collect()) == [0, 1, 2, 3, 5]
-    mixed = corpus_pipeline.mixed_sources(spark, kept.withColumn("n_chars", kept["row"]), "")
+    assert sorted(r[corpus_pipeline.ROW] for r in kept.collect()) == [0, 1, 2, 3, 5]
+    mixed = corpus_pipeline.mixed_sources(spark, kept.withColumn("n_chars", kept[corpus_pipeline.ROW]), "")
     assert sorted(r.text for r in mixed.collect()) == sorted(texts)
 
 

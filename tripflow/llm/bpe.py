@@ -23,6 +23,8 @@ from tripflow.llm.text import id_and_text
 _NONE = 1 << 62
 #: Distinct short words, and pieces between spaces, that one Python worker remembers before it starts anew.
 CACHED_WORDS = 400_000
+#: Token ids that leave a Python worker at a time, unless one text has more.
+IDS_PER_BATCH = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -191,21 +193,27 @@ def encode_texts(
         content = f.read()
     shared = docs.sparkSession.sparkContext.broadcast((hashlib.sha256(content.encode()).hexdigest(), content))
 
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *(["ids"] if with_ids else [])]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(*shared.value)
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
+            first, rows, kept, size = 0, [], [], 0
+            for last, text in enumerate(batch.column("text"), start=1):
                 ids = model.encode(text.as_py())
                 decoded = hashlib.sha256(model.decode(ids).encode("utf-8")).hexdigest()
-                rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), decoded, ids.tolist() if with_ids else None))
-            n, digest, decoded, ids = zip(*rows, strict=True) if rows else ((), (), (), ())
-            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(digest, pa.string()), pa.array(decoded, pa.string())]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int64())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), decoded))
+                if with_ids:
+                    kept.append(ids)
+                    size += len(ids)
+                if last == batch.num_rows or size >= IDS_PER_BATCH:
+                    n, *digests = zip(*rows, strict=True)
+                    columns = [batch.column("doc_id").slice(first, last - first), pa.array(n, pa.int64()), *map(pa.array, digests)]
+                    if with_ids:
+                        ends = np.cumsum([0, *n]).astype(np.int32)
+                        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(kept).astype(np.int64))))
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                    first, rows, kept, size = last, [], [], 0
 
     texts = id_and_text(docs, id_col, text_col)
     kind = texts.schema["doc_id"].dataType.simpleString()

@@ -26,7 +26,7 @@ MAX_REPEATS = 3
 #: Rows that one prefix sum handles at a time, on average.
 ROWS_PER_BUCKET = 10_000
 #: Primes that step through the blocks of a source; one that does not divide their number visits each once.
-STEPS = (786_433, 611_953, 514_229, 433_494, 371_087, 262_147)
+STEPS = (786_433, 611_953, 514_229, 433_471, 371_087, 262_147)
 SEED = 20_011
 
 
@@ -120,11 +120,11 @@ def _slots(targets: DataFrame, block_words: int, n_shards: int, seed: int) -> Da
 
 
 def mix_sources(
-    docs: DataFrame, block_words: int = BLOCK_WORDS, n_shards: int = 64, seed: int = SEED
+    docs: DataFrame, block_words: int = BLOCK_WORDS, n_shards: int = 64, seed: int = SEED, row_col: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Draw the mix; returns (documents, pieces).
 
-    ``documents`` has a row per input row: ``row``, ``doc_id``, ``size`` in words,
+    ``documents`` has a row per input row: ``row`` (from ``row_col``, if that column numbers the rows), ``doc_id``, ``size`` in words,
     its ``source_size`` and ``target``.  ``pieces`` lists what the mix takes:
     ``row``, ``shard``, ``pass``, and the words ``first`` to ``last`` (end
     exclusive) of the text.  A source's pieces add up to its target, rounded down,
@@ -134,8 +134,8 @@ def mix_sources(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     # The checkpoint fixes the row numbers, by which pieces and documents meet again.
-    row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id()
-    sizes = docs.select(row.alias("row"), "doc_id", "source", n_words(docs["text"]).alias("size")).checkpoint()
+    row = docs[row_col] if row_col else F.monotonically_increasing_id()
+    sizes = docs.select(row.alias("row"), docs["doc_id"], docs["source"], n_words(docs["text"]).alias("size")).checkpoint()
     targets = source_targets(sizes).checkpoint()
     known = bounded_broadcast(targets.select(F.col("source").alias("s"), "sid", "source_size", "target"), 100_000)
     documents = sizes.join(known, sizes["source"].eqNullSafe(F.col("s"))).drop("s")
@@ -163,22 +163,27 @@ def words_taken(docs: DataFrame) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, row_col: str | None = None) -> DataFrame:
     """The mix itself, with the columns of ``docs``: one row per document and pass.
 
     A text that a pass takes whole is unchanged; of another, the taken words are
-    kept, in order and one space apart.  ``n_chars`` is that of the new text.
+    kept, in order and one space apart.  ``n_chars`` is that of the new text.  Null and
+    empty texts are never taken; repeated rows count each.  ``row_col`` names a column
+    that numbers the rows; without one, a numbered copy is written first.
     """
-    keys = [F.struct("doc_id", "source", F.xxhash64("text"), F.length("text"))]
-    numbered = docs.select("*", F.xxhash64(*keys).alias("row")) if "row" not in docs.columns else docs
-    documents, pieces = mix_sources(numbered)
+    # The table's own columns travel in one, so that their names don't matter here.
+    number = docs[row_col] if row_col else F.monotonically_increasing_id()
+    numbered = docs.select(number.alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    if not row_col:
+        ensure_checkpoint_dir(docs.sparkSession)
+        numbered = numbered.checkpoint()
+    documents, pieces = mix_sources(numbered.select("row", "doc.doc_id", "doc.source", "doc.text"), row_col="row")
     taken = pieces.groupBy("row", "pass").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("parts"))
     whole = taken.join(documents.select("row", "size"), "row")
-    text, tokens = F.col("text"), F.col("_tokens")
+    text, tokens = F.col("doc.text"), F.col("tokens")
     n_taken = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["last"] - p["first"])
     cut = F.flatten(F.transform("parts", lambda p: F.slice(tokens, (p["first"] + 1).cast("int"), (p["last"] - p["first"]).cast("int"))))
-    rows = numbered.join(whole, "row").select(
-        *docs.columns, "parts", F.when(n_taken < F.col("size"), words(text)).alias("_tokens")
-    )
-    rows = rows.withColumn("text", F.when(tokens.isNull(), text).otherwise(F.array_join(cut, " ")))
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rows = numbered.join(whole, "row").select("doc", "parts", F.when(n_taken < F.col("size"), words(text)).alias("tokens"))
+    rows = rows.select("doc", F.when(tokens.isNull(), text).otherwise(F.array_join(cut, " ")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rows.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.llm.bag_minhash import bag_minhash, band_keys
+from tripflow.llm.bag_minhash import bag_minhash, band_keys, mixed
 from tripflow.llm.text import id_and_text, words
 from tripflow.operators.graph import connected_components
 from tripflow.plans.store import ensure_checkpoint_dir
@@ -28,6 +28,10 @@ from tripflow.plans.store import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
+#: Shingles that are signed at a time, unless one text has more.
+SIGNED_SHINGLES = 200_000
+#: Documents that are looked at for common shingles, and the share of them that makes a shingle common.
+SAMPLE_DOCS, COMMON_SHARE = 2_000, 0.01
 #: By how much the number of centres that a bucket elects grows from round to round.
 MORE_CENTRES = 8
 
@@ -48,27 +52,61 @@ def _with_tokens(docs: DataFrame) -> DataFrame:
     return tokens.select("doc_id", _shingles(F.col("tokens")).alias("shingles"))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (equal for equal shingle lists), their number ``length`` and the band keys of every text."""
+def _common_shingles(docs: DataFrame) -> np.ndarray:
+    """Shingles that many documents of a small sample hold, sorted.
+
+    They only set the order in which shingles count as rare; results are the same whatever they are.
+    """
+    sample = _with_tokens(docs.sample(min(1.0, SAMPLE_DOCS / max(1, docs.count())), seed=1))
+    counts = sample.select(F.explode(F.array_distinct("shingles")).alias("shingle")).groupBy("shingle").count()
+    common = counts.where(F.col("count") >= max(2, int(SAMPLE_DOCS * COMMON_SHARE))).select("shingle").toArrow()
+    return np.sort(common.column("shingle").to_numpy())
+
+
+def _rare_shingles(owner: np.ndarray, values: np.ndarray, first: np.ndarray, counts: np.ndarray, common: np.ndarray, threshold: float) -> pa.ListArray:
+    """Per text its rarest shingles, as many as two similar texts cannot have without sharing one.
+
+    Texts of n shingles that overlap by ``threshold`` differ in fewer than that.  Repeats
+    of a shingle are numbered, so that they count as different ones.
+    """
+    number = np.arange(len(values)) - first
+    element = mixed(values.view(np.uint64) + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.lexsort((element, np.isin(values, common), owner))
+    wanted = counts - np.ceil(threshold * counts - 1e-9).astype(np.int64) + (counts > 0)
+    place = np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts)
+    kept = element[order[place < np.repeat(wanted, counts)]]
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), pa.array(kept.astype(np.uint32).view(np.int32)))
+
+
+def signatures(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """``doc_id``, ``content`` (equal for equal shingle lists), their number ``length``, the band keys and rarest shingles of every text."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("shingles")
-            values = lists.flatten().to_numpy(zero_copy_only=False)
-            counts = np.diff(lists.offsets.to_numpy())
-            owner = np.repeat(np.arange(len(counts)), counts)
-            new = np.ones(len(values), dtype=bool)
-            new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-            at = np.flatnonzero(new)
-            weight = np.diff(np.append(at, len(values)))
-            keys = band_keys(bag_minhash(owner[at], values[at], weight, len(counts), BANDS * ROWS), ROWS)
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
-            columns = [batch.column("doc_id"), batch.column("content"), pa.array(counts, pa.int32()), bands]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "length", "bands"])
+        for whole in batches:
+            bounds = whole.column("shingles").offsets.to_numpy()
+            at = 0
+            while at < whole.num_rows:
+                # As many texts as hold a bounded number of shingles together, one at least.
+                end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + SIGNED_SHINGLES, "right")) - 1)
+                batch = whole.slice(at, end - at)
+                at = end
+                lists = batch.column("shingles")
+                values, counts = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy().astype(np.int64)
+                owner = np.repeat(np.arange(len(counts)), counts)
+                new = np.ones(len(values), dtype=bool)
+                new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+                heads = np.flatnonzero(new)
+                weight = np.diff(np.append(heads, len(values)))
+                keys = band_keys(bag_minhash(owner[heads], values[heads], weight, len(counts), BANDS * ROWS), ROWS)
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
+                rare = _rare_shingles(owner, values, np.repeat(heads, weight), counts, common.value, threshold)
+                columns = [batch.column("doc_id"), batch.column("content"), pa.array(counts, pa.int32()), bands, rare]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "length", "bands", "rare"])
 
     rows = _with_tokens(docs).select("doc_id", F.md5(F.array_join("shingles", " ")).alias("content"), "shingles")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, content string, length int, bands array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, content string, length int, bands array<long>, rare array<int>")
 
 
 @F.pandas_udf(T.DoubleType())
@@ -85,8 +123,14 @@ def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([one(a, b) for a, b in zip(left, right, strict=True)], dtype=float)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose texts overlap enough; only their texts are read again."""
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Those of the distinct pairs (a, b) whose texts overlap enough.
+
+    Only texts that share one of their rarest shingles are read again.
+    """
+    rare = nodes.select("node", "rare")
+    pairs = pairs.join(rare.toDF("b", "right"), "b").join(rare.toDF("a", "left"), "a").where(F.arrays_overlap("left", "right"))
+    pairs = pairs.select("a", "b").checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = _with_tokens(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"])
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
@@ -130,12 +174,12 @@ def near_duplicate_classes(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col)
-    signed = signatures(texts).checkpoint()
-    nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("length").alias("length"), F.first("bands").alias("bands"))
+    signed = signatures(texts, threshold).checkpoint()
+    nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("length").alias("length"), F.first("bands").alias("bands"), F.first("rare").alias("rare"))
     members = signed.select("doc_id", "content").join(nodes.select("content", "node"), "content").select("doc_id", "node")
     open_rows = nodes.where("length > 0").select(F.explode("bands").alias("key"), "node", "length")
     compared = _best_centres(open_rows).distinct().checkpoint()
-    links, been, n_centres = _verified(compared, texts, threshold), None, 1
+    links, been, n_centres = _verified(compared, nodes, texts, threshold), None, 1
     while True:
         classes = _components(links)
         placed = open_rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -155,7 +199,7 @@ def near_duplicate_classes(
         pairs = placed.join(centres, "key").where((F.col("component") != F.col("own")) & near_size)
         pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
         pairs = pairs.join(compared, ["a", "b"], "left_anti").checkpoint()
-        links = links.unionByName(_verified(pairs, texts, threshold))
+        links = links.unionByName(_verified(pairs, nodes, texts, threshold))
         compared = compared.unionByName(pairs)
         retired = centres.select("key", F.col("centre").alias("node"))
         been = retired if been is None else been.unionByName(retired)

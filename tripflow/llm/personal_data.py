@@ -75,7 +75,7 @@ _TRAINING = (
 _VALUES = {
     "local_phone": ("(020) 555 0134", "555-0187", "030 555 0122", "(212) 555-0199", "555 0143", "0171 5550 166"),
     "identity": ("X1234567", "123-45-6789", "C01X00T47", "987-65-4321", "DE00 1234 5678 9012 3456 00", "AB123456"),
-    "O": ("1999", "25", "3.14", "2.0.1", "12,500", "2024-05-17", "10:30", "1,000,000", "4699065906345691", "77", "555", "1,5", "+1 (068) 555-7713", "83.229.25.121", "a.65@mail.example", '"cb1a9fee807a"', '"9233A8ECF7C5B09F"!!', '"1a2b3c4d"###', "5927243074273352!!", "9000426309966108$$$", "12&&&"),
+    "O": ("1999", "25", "3.14", "2.0.1", "12,500", "2024-05-17", "10:30", "1,000,000", "1234123412341234", "77", "555", "1,5", "+1 (020) 555-0100", "192.0.2.17", "j.9@mail.example", '"0a1b2c3d4e5f"', '"ABCD0123EF456789"!!', '"1a2b3c4d"###', "4321432143214321!!", "1111222233334444$$$", "12&&&"),
 }
 
 

@@ -33,7 +33,7 @@ PLACES = WINDOW - ANCHOR + 1
 #: They only set the order of anchors; results are the same whatever they hold.
 SAMPLE_DOCS, COMMON_SHARE = 2_000, 0.01
 #: Bytes of text that are cut at a time, searched for anchors at a time (fits the processor's cache), and sorted at a time.
-SLAB_BYTES, BLOCK_BYTES, SORTED_BYTES = 1 << 22, 1 << 16, 1 << 18
+SLAB_BYTES, BLOCK_BYTES, SORTED_BYTES = 1 << 21, 1 << 16, 1 << 18
 #: Documents without an id come after all others.
 LAST_ID = (1 << 63) - 1
 
@@ -96,19 +96,21 @@ def _runs(data: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> Iterator[
             hashes = _string_hashes(data[block : min(high, block + BLOCK_BYTES + WINDOW - 1)])
             place = _anchor_places(hashes, common)
             edges = np.flatnonzero(np.diff(place, prepend=-1))
-            places.append(place + np.int64(block))
-            anchors.append((place[edges] + block, hashes[place[edges]]))
+            # Places are counted from the slab's start, so 32 bits hold them.
+            places.append(place + np.int32(block - low))
+            anchors.append((place[edges] + np.int64(block - low), hashes[place[edges]]))
         place, at = np.concatenate(places), np.concatenate([a[0] for a in anchors])
-        windows = np.arange(low, low + len(place))
-        inner = np.clip(bounds, low, low + len(place))
-        row = np.repeat(np.arange(len(bounds) - 1), np.diff(inner))
-        whole = np.flatnonzero(windows + WINDOW <= bounds[1:][row])
+        inner = np.diff(np.clip(bounds, low, low + len(place)))
+        row = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), inner)
+        last_start = np.repeat(np.clip(bounds[1:] - low - WINDOW, -1, len(place)).astype(np.int32), inner)
+        whole = np.flatnonzero(np.arange(len(place), dtype=np.int32) <= last_start)
+        del places, last_start
         if len(whole):
             edges = np.flatnonzero(np.diff(place[whole], prepend=-1))
             first, last = whole[edges], whole[np.append(edges[1:], len(whole)) - 1]
             # Anchors never move back, so their hashes are found in order of place.
             anchor = np.concatenate([a[1] for a in anchors])[np.searchsorted(at, place[first])]
-            yield row[first], first + low, last + low, place[first], anchor.view(np.int64)
+            yield row[first], first + low, last + low, place[first] + np.int64(low), anchor.view(np.int64)
 
 
 def _cut(batch: pa.RecordBatch, common: np.ndarray) -> Iterator[pa.RecordBatch]:

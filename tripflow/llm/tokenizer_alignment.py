@@ -17,9 +17,11 @@ import json
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,11 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 SEGMENT = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
 #: White space to Python, but visible to the byte vocabulary: a text with one is a single segment.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
+#: The piece vocabulary's sign for a space; a text that holds it is not spelled.
+SPACE_MARK = "▁"
+NOT_PLAIN = re.compile(rf"[\x1c-\x1f{SPACE_MARK}]|\s\Z")
 #: Characters of text aligned at a time, unless one text is longer.
-SLICE_CHARS = 12_000_000
+SLICE_CHARS = 8_000_000
 #: Pairs whose index and counts every task holds at a time; more are looked up in several passes.
 MAX_PAIRS = 2_000_000
 #: Bits of a pair's number that hold the second token.
@@ -64,24 +69,48 @@ class Tokenizers:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         n = self.b.get_piece_size()
         pieces = [self.b.id_to_piece(i) for i in range(n)]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(pieces)]
         if any(re.search(r"\S ", p.decode("utf-8", "ignore")) for p in self.b_bytes):
             raise ValueError("a piece reaches over a space")
-        self.space = self.b.piece_to_id("▁")
+        self.space = self.b.piece_to_id(SPACE_MARK)
         self.a_size = np.zeros(max(ranks.values()) + 1, np.int64)
         self.a_size[list(ranks.values())] = [len(t) for t in ranks]
         self.b_size = np.array([len(p) for p in self.b_bytes])
 
-    def encode(self, segments: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Token ids of segments; none where the joined pieces are not the segment."""
-        a = [self.a.encode_to_numpy(s).astype(np.int64) for s in segments]
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of a text that starts with a space; none if the joined pieces are not the text."""
         # The piece vocabulary puts a space before a text that is not empty.
-        b = [np.array(ids or [self.space], np.int64) for ids in self.b.encode([s[1:] for s in segments], num_threads=1)]
-        none = np.zeros(0, np.int64)
-        for k, segment in enumerate(segments):
-            if b"".join(map(self.b_bytes.__getitem__, b[k].tolist())) != segment.encode():
-                a[k] = b[k] = none
-        return a, b
+        b = self.b.encode(text[1:]) or [self.space]
+        if b"".join(map(self.b_bytes.__getitem__, b)) != text.encode():
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return self.a.encode_to_numpy(text).astype(np.int64), np.array(b, np.int64)
+
+    def encode_all(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all segments in order, and how many each has: first of the byte vocabulary, then of the pieces.
+
+        Plain segments must come first.  The byte vocabulary reads them as one text.
+        """
+        plain = next((k for k, s in enumerate(segments) if not is_plain(s)), len(segments))
+        text = "".join(segments[:plain])
+        b = self.b.encode([s[1:] for s in segments[:plain]], num_threads=1)
+        b_ids, b_count = np.fromiter(chain.from_iterable(b), np.int64), np.array(list(map(len, b)), np.int64)
+        if b"".join(map(self.b_bytes.__getitem__, b_ids.tolist())) == text.encode():
+            a_ids = self.a.encode_to_numpy(text).astype(np.int64)
+            ends = np.cumsum([len(s.encode()) for s in segments[:plain]])
+            a_count = np.diff(np.searchsorted(np.cumsum(self.a_size[a_ids]), ends, "right"), prepend=0)
+        else:
+            plain, a_ids, a_count, b_ids, b_count = 0, *(np.zeros(0, np.int64),) * 4
+        rest = [self.encode(s) for s in segments[plain:]]
+        size = lambda side: np.array([len(r[side]) for r in rest], np.int64)
+        return (
+            np.concatenate([a_ids, *(r[0] for r in rest)]), np.concatenate([a_count, size(0)]),
+            np.concatenate([b_ids, *(r[1] for r in rest)]), np.concatenate([b_count, size(1)]),
+        )
+
+
+def is_plain(segment: str) -> bool:
+    """Whether a segment ends visibly and has no character that the vocabularies take for something else."""
+    return not NOT_PLAIN.search(segment)
 
 
 @lru_cache(maxsize=1)
@@ -106,10 +135,9 @@ class Aligned:
 
 
 def align(tokenizers: Tokenizers, segments: list[str]) -> Aligned:
-    """Cut the tokens of segments into groups that end at the same byte, and link those that overlap."""
-    a_parts, b_parts = tokenizers.encode(segments)
-    a, b = np.concatenate(a_parts), np.concatenate(b_parts)
-    a_text, b_text = (np.cumsum([0, *map(len, parts)]) for parts in (a_parts, b_parts))
+    """Cut the tokens of segments, plain ones first, into groups that end at the same byte, and link those that overlap."""
+    a, a_count, b, b_count = tokenizers.encode_all(segments)
+    a_text, b_text = np.append(0, np.cumsum(a_count)), np.append(0, np.cumsum(b_count))
     a_end, b_end = np.cumsum(tokenizers.a_size[a]), np.cumsum(tokenizers.b_size[b])
     cut = np.zeros((2, int(a_end[-1]) + 1 if len(a_end) else 1), bool)
     cut[0, a_end] = cut[1, b_end] = True
@@ -172,12 +200,15 @@ def _slices(tokenizers: Tokenizers, texts: list[str]) -> Iterator[Slice]:
 
     Texts that the pieces don't spell have no segments.
     """
-    known: dict[str, int] = {}
-    order, ends, size = array("q"), [0], 0
+    new = lambda: (defaultdict(count().__next__), array("q"), [0], 0)
+    known, order, ends, size = new()
 
     def finish() -> Slice:
-        x = align(tokenizers, list(known))
-        ids, start = np.array(order, np.int64), np.array(ends)
+        names = sorted(known, key=is_plain, reverse=True)
+        place = np.empty(len(names), np.int64)
+        place[[known[n] for n in names]] = np.arange(len(names))
+        x = align(tokenizers, names)
+        ids, start = place[np.array(order, np.int64)], np.array(ends)
         unknown = np.append(0, np.cumsum(np.diff(x.a_text)[ids] == 0))[start]
         spelled = np.diff(unknown) == 0
         kept = np.repeat(spelled, np.diff(start))
@@ -185,13 +216,13 @@ def _slices(tokenizers: Tokenizers, texts: list[str]) -> Iterator[Slice]:
 
     for text in texts:
         if text:
-            for segment in [" " + text] if ODD_SPACES.search(text) else SEGMENT.findall(" " + text):
-                order.append(known.setdefault(segment, len(known)))
+            segments = [" " + text] if ODD_SPACES.search(text) else SEGMENT.findall(" " + text)
+            order.extend(map(known.__getitem__, segments))
         ends.append(len(order))
         size += len(text)
         if size >= SLICE_CHARS:
             yield finish()
-            known, order, ends, size = {}, array("q"), [0], 0
+            known, order, ends, size = new()
     if len(ends) > 1:
         yield finish()
 
@@ -289,10 +320,10 @@ def _looked_up(texts: DataFrame, load: Callable[[], Tokenizers], table, with_dig
             for part in _slices(load(), batch.column("text").to_pylist()):
                 x = part.aligned
                 slot = index.slots(x.pairs)
-                count = np.where(slot >= 0, links[slot], 0) if len(links) else np.zeros(len(slot), np.int64)
-                is_best = (count > 0) & (count == best[x.pairs & (1 << B_BITS) - 1])
+                often = np.where(slot >= 0, links[slot], 0) if len(links) else np.zeros(len(slot), np.int64)
+                is_best = (often > 0) & (often == best[x.pairs & (1 << B_BITS) - 1])
                 of_links = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[x.pair_text])
-                numbers = (*map(np.diff, (x.a_text, x.b_text, x.group_text, x.pair_text)), of_links(is_best), of_links(count))
+                numbers = (*map(np.diff, (x.a_text, x.b_text, x.group_text, x.pair_text)), of_links(is_best), of_links(often))
                 columns = [pa.array(part.sums(n), pa.int64()) for n in numbers]
                 rows.append(pa.RecordBatch.from_arrays([*columns, pa.array(_digests(part) if with_digest else [""] * len(columns[0]))], names=names[len(keep) :]))
             if rows:
