@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from tripflow.llm.bag_minhash import bag_minhash, band_keys, mixed
 from tripflow.llm.text import id_and_text, words
 from tripflow.operators.graph import connected_components
+from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.store import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -123,16 +124,21 @@ def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([one(a, b) for a, b in zip(left, right, strict=True)], dtype=float)
 
 
+def _of_pairs(rows: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in one of the pairs; rows are not shuffled for it while the pairs are few enough to broadcast."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
+    return rows.join(bounded_broadcast(wanted), key, "left_semi")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Those of the distinct pairs (a, b) whose texts overlap enough.
 
     Only texts that share one of their rarest shingles are read again.
     """
-    rare = nodes.select("node", "rare")
+    rare = _of_pairs(nodes.select("node", "rare"), pairs, "node")
     pairs = pairs.join(rare.toDF("b", "right"), "b").join(rare.toDF("a", "left"), "a").where(F.arrays_overlap("left", "right"))
     pairs = pairs.select("a", "b").checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _with_tokens(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"])
+    texts = _with_tokens(_of_pairs(docs, pairs, "doc_id")).dropDuplicates(["doc_id"])
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
     both = pairs.join(right, "b").join(left, "a")
     return both.where(overlap("left", "right") >= threshold).select("a", "b").checkpoint()
@@ -145,10 +151,8 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(nodes, edges).select(F.col("id").alias("node"), "component")
 
 
-def _best_centres(buckets: DataFrame) -> DataFrame:
-    """For each text the one pair with the best connected text that it shares a bucket with."""
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = buckets.join(sizes, "key")
+def _best_centres(shared: DataFrame) -> DataFrame:
+    """For each text the one pair with the best connected text that it shares a bucket (of ``n`` texts) with."""
     degree = shared.groupBy("node").agg(F.sum("n").alias("degree"))
     ranked = shared.join(degree, "node").select("key", "node", F.struct((-F.col("degree")).alias("d"), "node").alias("rank"))
     centres = ranked.groupBy("key").agg(F.min("rank").alias("centre"))
@@ -175,9 +179,12 @@ def near_duplicate_classes(
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col)
     signed = signatures(texts, threshold).checkpoint()
-    nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("length").alias("length"), F.first("bands").alias("bands"), F.first("rare").alias("rare"))
+    whole = (F.first(c).alias(c) for c in ("length", "bands", "rare"))
+    nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"), *whole).checkpoint()
     members = signed.select("doc_id", "content").join(nodes.select("content", "node"), "content").select("doc_id", "node")
-    open_rows = nodes.where("length > 0").select(F.explode("bands").alias("key"), "node", "length")
+    buckets = nodes.where("length > 0").select(F.explode("bands").alias("key"), "node", "length")
+    # Most buckets hold one text and play no part.
+    open_rows = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key").checkpoint()
     compared = _best_centres(open_rows).distinct().checkpoint()
     links, been, n_centres = _verified(compared, nodes, texts, threshold), None, 1
     while True:
