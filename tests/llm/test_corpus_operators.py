@@ -52,6 +52,28 @@ def test_near_duplicate_classes_join_copies_of_copies(spark):
     assert classes.select("class_id").distinct().count() == 1
 
 
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
+    """Made-up texts that share much, on both sides of the threshold, with repeated passages and uneven lengths."""
+    rng, texts = np.random.default_rng(12), []
+    for family in range(6):
+        base = prose(20 + family, 120 << family % 3) + prose(40, 8) * 4
+        for _ in range(12):
+            copy, edits = list(base), int(rng.integers(0, len(base) // 20))
+            for at in rng.choice(len(base), edits, replace=False):
+                copy[at] = f"new{rng.integers(1 << 30)}"
+            texts.append(copy[: len(copy) - int(rng.integers(0, len(base) // 12))])
+    bags = [Counter(zip(*(t[k:] for k in range(5)))) for t in texts]
+    wanted = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total() and wanted[i] != wanted[j]:
+                low, high = sorted((wanted[i], wanted[j]))
+                wanted = [low if x == high else x for x in wanted]
+    found = near_duplicates.near_duplicate_classes(frame(spark, [" ".join(t) for t in texts])).collect()
+    assert len(set(wanted)) > 10
+    assert {r.doc_id // 3: r.class_id // 3 for r in found} == dict(enumerate(wanted))
+
+
 def test_pipeline_keeps_unique_texts_with_null_or_repeated_ids(spark):
     texts = [" ".join(prose(k, 60)) for k in range(5)]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4])]

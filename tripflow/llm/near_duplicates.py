@@ -1,6 +1,7 @@
 """Near-duplicate classes by weighted Jaccard similarity of five-word shingles.
 
-Signatures nominate, exact multiset overlap decides.  Equal texts are one node from
+Signatures nominate, exact multiset overlap decides.  Small bit maps of the shingles
+prove most dissimilar pairs apart before their texts are read.  Equal texts are one node from
 the start.  Each text is first compared with the best connected text that it shares
 a bucket with, so a group of n copies costs n comparisons.  Buckets that still span
 several classes elect centres among the texts outside their largest class, and
@@ -31,8 +32,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Shingles that are signed at a time, unless one text has more.
 SIGNED_SHINGLES = 200_000
-#: Documents that are looked at for common shingles, and the share of them that makes a shingle common.
-SAMPLE_DOCS, COMMON_SHARE = 2_000, 0.01
 #: By how much the number of centres that a bucket elects grows from round to round.
 MORE_CENTRES = 8
 
@@ -53,35 +52,38 @@ def _with_tokens(docs: DataFrame) -> DataFrame:
     return tokens.select("doc_id", _shingles(F.col("tokens")).alias("shingles"))
 
 
-def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles that many documents of a small sample hold, sorted.
+def _parities(values: np.ndarray, first: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """Per text a bit map that holds, for each of its places, whether an odd number of shingles fall there.
 
-    They only set the order in which shingles count as rare; results are the same whatever they are.
+    Repeats of a shingle are numbered, so that they count as different ones.  A map has
+    two to four places for each shingle, a power of two in all and 64 at least.
     """
-    sample = _with_tokens(docs.sample(min(1.0, SAMPLE_DOCS / max(1, docs.count())), seed=1))
-    counts = sample.select(F.explode(F.array_distinct("shingles")).alias("shingle")).groupBy("shingle").count()
-    common = counts.where(F.col("count") >= max(2, int(SAMPLE_DOCS * COMMON_SHARE))).select("shingle").toArrow()
-    return np.sort(common.column("shingle").to_numpy())
+    number = (np.arange(len(values)) - first).astype(np.uint64)
+    element = mixed(values.view(np.uint64) + number * np.uint64(0x9E3779B97F4A7C15))
+    places = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(1, 2 * counts))).astype(np.int64))
+    start = np.cumsum(places) - places
+    place = start[owner] + (element.view(np.int64) & (places[owner] - 1))
+    odd = (np.bincount(place, minlength=int(places.sum())) & 1).astype(np.uint8)
+    maps = np.packbits(odd, bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(places // 64)), pa.int32()), pa.array(maps))
 
 
-def _rare_shingles(owner: np.ndarray, values: np.ndarray, first: np.ndarray, counts: np.ndarray, common: np.ndarray, threshold: float) -> pa.ListArray:
-    """Per text its rarest shingles, as many as two similar texts cannot have without sharing one.
+def _may_overlap(left: Column, right: Column, total: Column, threshold: float) -> Column:
+    """False only if the bit maps prove that two texts of ``total`` shingles together overlap by less than ``threshold``.
 
-    Texts of n shingles that overlap by ``threshold`` differ in fewer than that.  Repeats
-    of a shingle are numbered, so that they count as different ones.
+    Every place in which the maps differ holds a shingle that only one of the texts has.
+    The longer map is folded to the length of the other one.
     """
-    number = np.arange(len(values)) - first
-    element = mixed(values.view(np.uint64) + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    order = np.lexsort((element, np.isin(values, common), owner))
-    wanted = counts - np.ceil(threshold * counts - 1e-9).astype(np.int64) + (counts > 0)
-    place = np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts)
-    kept = element[order[place < np.repeat(wanted, counts)]]
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), pa.array(kept.astype(np.uint32).view(np.int32)))
+    n = F.least(F.size(left), F.size(right))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda x: F.when(F.size(x) == n, x).otherwise(F.zip_with(F.slice(x, 1, n), F.slice(x, n + 1, n), xor))
+    differing = F.aggregate(F.zip_with(folded(left), folded(right), xor), F.lit(0), lambda sum_, x: sum_ + F.bit_count(x))
+    comparable = F.greatest(F.size(left), F.size(right)) <= 2 * n
+    return ~comparable | (differing * (1 + threshold) <= total * (1 - threshold) + 1e-6)
 
 
-def signatures(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``content`` (equal for equal shingle lists), their number ``length``, the band keys and rarest shingles of every text."""
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
+def signatures(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``content`` (equal for equal shingle lists), their number ``length``, the band keys and the bit map of every text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -101,13 +103,13 @@ def signatures(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
                 weight = np.diff(np.append(heads, len(values)))
                 keys = band_keys(bag_minhash(owner[heads], values[heads], weight, len(counts), BANDS * ROWS), ROWS)
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
-                rare = _rare_shingles(owner, values, np.repeat(heads, weight), counts, common.value, threshold)
-                columns = [batch.column("doc_id"), batch.column("content"), pa.array(counts, pa.int32()), bands, rare]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "length", "bands", "rare"])
+                parities = _parities(values, np.repeat(heads, weight), owner, counts)
+                columns = [batch.column("doc_id"), batch.column("content"), pa.array(counts, pa.int32()), bands, parities]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "length", "bands", "parities"])
 
     rows = _with_tokens(docs).select("doc_id", F.md5(F.array_join("shingles", " ")).alias("content"), "shingles")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, content string, length int, bands array<long>, rare array<int>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, content string, length int, bands array<long>, parities array<long>")
 
 
 @F.pandas_udf(T.DoubleType())
@@ -133,11 +135,11 @@ def _of_pairs(rows: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Those of the distinct pairs (a, b) whose texts overlap enough.
 
-    Only texts that share one of their rarest shingles are read again.
+    Only texts whose bit maps leave that open are read again.
     """
-    rare = _of_pairs(nodes.select("node", "rare"), pairs, "node")
-    pairs = pairs.join(rare.toDF("b", "right"), "b").join(rare.toDF("a", "left"), "a").where(F.arrays_overlap("left", "right"))
-    pairs = pairs.select("a", "b").checkpoint()
+    maps = _of_pairs(nodes.select("node", "parities", "length"), pairs, "node")
+    both = pairs.join(maps.toDF("b", "right", "m"), "b").join(maps.toDF("a", "left", "n"), "a")
+    pairs = both.where(_may_overlap(F.col("left"), F.col("right"), F.col("m") + F.col("n"), threshold)).select("a", "b").checkpoint()
     texts = _with_tokens(_of_pairs(docs, pairs, "doc_id")).dropDuplicates(["doc_id"])
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
     both = pairs.join(right, "b").join(left, "a")
@@ -178,8 +180,8 @@ def near_duplicate_classes(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col)
-    signed = signatures(texts, threshold).checkpoint()
-    whole = (F.first(c).alias(c) for c in ("length", "bands", "rare"))
+    signed = signatures(texts).checkpoint()
+    whole = (F.first(c).alias(c) for c in ("length", "bands", "parities"))
     nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"), *whole).checkpoint()
     members = signed.select("doc_id", "content").join(nodes.select("content", "node"), "content").select("doc_id", "node")
     buckets = nodes.where("length > 0").select(F.explode("bands").alias("key"), "node", "length")
