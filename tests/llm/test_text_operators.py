@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tripflow.llm import bpe, licences, personal_data, quality_model, quality_rules
+from tripflow.llm.sequence_model import SequenceModel, token_features
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, row long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,6 +63,35 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[0] is None and masked[2] == "mail <email> or <phone>"
 
 
+def test_sequence_model_finds_each_kind_in_new_sentences():
+    # All names, numbers and keys are made up for this test; none is in the training table.
+    found = {
+        "Please send it to Mr. Robin Made-Up today": ("name", "Robin Made-Up"),
+        "date of birth: 12/11/1975": ("birth_date", "12/11/1975"),
+        "address: 9 Nowhere Street": ("address", "9 Nowhere Street"),
+        "first line\npassword: tr0ub4dor": ("secret", "tr0ub4dor"),
+        'api_key = "99ffee88dd77cc66bb55"': ("secret", '"99ffee88dd77cc66bb55"'),
+        "call me at 555-0123 today": ("local_phone", "555-0123"),
+        "passport no. Z7654321 issued in 2001": ("identity", "Z7654321"),
+    }
+    spans = personal_data.model_spans(list(found), personal_data.default_model())
+    assert [[(k, t[a:b]) for k, a, b in s] for t, s in zip(found, spans, strict=True)] == [[x] for x in found.values()]
+    clean = ["The password must be changed every year.", "We address the problem in 2024 with care.", "The name of the game is chess.", "Again Again " * 300, "", "\n\n"]
+    assert personal_data.model_spans(clean, personal_data.default_model()) == [[]] * len(clean)
+
+
+def test_decoding_finds_the_best_of_all_label_sequences():
+    rng, labels = np.random.default_rng(3), ("O", "a", "b")
+    words = ["x", "Yy", "12", "z9"]
+    index = {f: i for i, f in enumerate(sorted({f for s in itertools.product(words, repeat=3) for t in token_features(list(s)) for f in t}))}
+    model = SequenceModel(labels, index, rng.normal(size=(len(index), 3)), rng.normal(size=(3, 3)))
+    sentences = [[words[k] for k in rng.integers(0, 4, n)] for n in (5, 0, 1, 4, 5, 2)]
+    for sentence, decoded in zip(sentences, model.decode(sentences), strict=True):
+        unary = [sum((model.emit[index[f]] for f in t if f in index), np.zeros(3)) for t in token_features(sentence)]
+        total = lambda path: sum(u[y] for u, y in zip(unary, path)) + sum(model.move[a, b] for a, b in itertools.pairwise(path))
+        assert decoded == [labels[y] for y in max(itertools.product(range(3), repeat=len(sentence)), key=total)]
+
+
 def test_sequence_model_learns_its_table():
     table = personal_data.training_table()
     assert personal_data.default_model().decode([w for w, _ in table]) == [y for _, y in table]

@@ -1,9 +1,9 @@
 """Personal data in texts: exact patterns, and a sequence model for what they miss.
 
 Patterns find e-mail addresses, IP addresses, payment cards and international
-phone numbers.  A conditional random field over word shapes adds telephone
-numbers in local notation and identity numbers, which only their surroundings
-tell from other numbers.
+phone numbers.  A conditional random field over word shapes adds what only its
+surroundings tell from other words: names, street addresses, dates of birth,
+telephone numbers in local notation, identity numbers, and passwords and keys.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripflow.llm.sequence_model import SequenceModel, fit_sequence_model
+from tripflow.llm.sequence_model import CLOSING, SequenceModel, fit_sequence_model
 from tripflow.llm.text import WORD, id_and_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -68,23 +69,37 @@ def pattern_spans(text: str) -> list[Span]:
 
 #: Sentences with one slot, its label, and made-up values for it.
 _TRAINING = (
-    ("local_phone", ("call me at {} today", "phone {}", "tel. {} or mail", "mobile: {}", "my number is {}", "fax {}", "reach us on {} .")),
+    ("local_phone", ("call me at {} today", "phone {}", "phone: {} or", "tel. {} or mail", "mobile: {}", "my number is {}", "fax {}", "reach us on {} .")),
     ("identity", ("passport {}", "passport no. {} issued", "ssn {}", "ssn: {} .", "social security number {}", "tax id {} of the", "iban {}")),
-    ("O", ("in {} the", "about {} people", "costs {} euros", "version {} of", "on {} we", "{} and more", "the {} was", "page {}", "order {} shipped", "of {} .", "and {} la", "token = {} the", "A.!! THE!! {} OF!!", "la&&& {} de***")),
+    ("name", ("my name is {} and I", "hello, my name is {} .", "Mr. {} said that", "and Mrs. {} was there", "Dr. {} will see you", "first name: {}", "full name: {} , aged", "yours sincerely, {}")),
+    ("address", ("she lives at {} in the town", "lives at {} .", "lives at {} in the south", "address: {}", "my address is {} and", "home address: {} , where", "ship it to {} please", "he lives at {}")),
+    ("birth_date", ("born on {} in the town", "born on {} in a house", "date of birth: {}", "date of birth {} and", "dob: {}", "dob {} .", "was born on {}")),
+    ("secret", ("password: {}", "the password is {} for", "password = {} and", "api_key = {}", "api key: {} la", "token = {}", "les token = {} the", "secret = {} de", "secret key: {}", "Authorization: Bearer {}")),
+    ("O", ("in {} the", "about {} people", "costs {} euros", "version {} of", "on {} we", "{} and more", "the {} was", "page {}", "order {} shipped", "of {} .", "and {} la", "commit {} fixed it", "checksum = {} the", "A.!! THE!! {} OF!!", "la&&& {} de***", "published on {} in", "Le {} est.", "name = {} end")),
+    ("O", ("the name of the {} is", "to address {} the", "his number is {} one", "a password is needed {} by", "a token of {} thanks", "it was born {} of", "The Name {} Of The", "Mr. and {} Mrs.", "she lives {} in a", "x = {} y", "Der {} Die Und Das", "is {} to be", "Again. Again. {} Again. Again.", "Title Title Title Title Title Title Title {} Title Title Title Title", "Rd. Rd. Rd. Rd. Rd. Rd. Rd. {} Rd. Rd. Rd.", "Is Is Is {} Is Is Is", "Word. {} Is. Another. One.")),
 )
+_PLAIN = ("word", "Town", "the old", "Old Town", "la", "NATO", "words!!", "Ist&&&", "one. Two", "état")
 _VALUES = {
     "local_phone": ("(020) 555 0134", "555-0187", "030 555 0122", "(212) 555-0199", "555 0143", "0171 5550 166"),
     "identity": ("X1234567", "123-45-6789", "C01X00T47", "987-65-4321", "DE00 1234 5678 9012 3456 00", "AB123456"),
-    "O": ("1999", "25", "3.14", "2.0.1", "12,500", "2024-05-17", "10:30", "1,000,000", "1234123412341234", "77", "555", "1,5", "+1 (020) 555-0100", "192.0.2.17", "j.9@mail.example", '"0a1b2c3d4e5f"', '"ABCD0123EF456789"!!', '"1a2b3c4d"###', "4321432143214321!!", "1111222233334444$$$", "12&&&"),
+    "name": ("Ada Example", "Jo", "Max Q. Sample", "Eve Test-Person", "Noor Placeholder"),
+    "address": ("12 Sample Street", "7 Old Example Road", "221 Test Avenue", "5 Placeholder Lane", "36 Madeup Way", "10 Long Sample Street"),
+    "birth_date": ("1970-01-01", "01/02/1980", "3 March 1991", "14 May 1962", "9 October 2001", "31.12.1969", "May 4, 1985"),
+    "secret": ("hunter0", '"0a1b2c3d4e5f60718293a4b5"', "sk-0123abcd4567efgh", "'Abc123!xyz'", '"ABCD0123EF456789"###', "Pa55phrase", '"1a2b3c4d5e6f7a8b"&&&'),
+    "O": ("1999", "25", "3.14", "2.0.1", "12,500", "2024-05-17", "10:30", "1,000,000", "1234123412341234", "77", "555", "1,5", "+1 (020) 555-0100", "192.0.2.17", "j.9@mail.example", '"0a1b2c3d4e5f"', '"ABCD0123EF456789"!!', '"1a2b3c4d"###', "4321432143214321!!", "1111222233334444$$$", "12&&&", *_PLAIN),
 }
+#: Words of the longest value; longer runs of capitalised words are headings or noise.
+MOST_WORDS = 8
+#: Characters of text whose lines are labelled side by side, unless one text has more.
+SIDE_BY_SIDE = 500_000
 
 
 def training_table() -> list[tuple[list[str], list[str]]]:
-    """The small labelled table: every sentence pattern with every value of its label."""
+    """The small labelled table: every sentence pattern with the values of its label, each third one if nothing is personal."""
     rows = []
     for label, sentences in _TRAINING:
-        for sentence in sentences:
-            for value in _VALUES[label]:
+        for k, sentence in enumerate(sentences):
+            for value in _VALUES[label][k % 3 :: 3] if label == "O" else _VALUES[label]:
                 left, right = sentence.split("{}")
                 parts = [(left.split(), "O"), (value.split(), label), (right.split(), "O")]
                 rows.append(([w for ws, _ in parts for w in ws], [y for ws, y in parts for _ in ws]))
@@ -96,38 +111,34 @@ def default_model() -> SequenceModel:
     return fit_sequence_model(training_table())
 
 
-def _lines_with_digits(text: str) -> Iterator[tuple[int, str]]:
-    """Whole lines that hold a digit; any other line has nothing that the model labels."""
-    digit = _DIGIT.search(text)
-    while digit:
-        start = text.rfind("\n", 0, digit.start()) + 1
-        end = text.find("\n", digit.end())
-        end = len(text) if end < 0 else end
-        yield start, text[start:end]
-        digit = _DIGIT.search(text, end)
+def _groups(texts: list[str]) -> Iterator[range]:
+    """Numbers of consecutive texts that hold a bounded number of characters together, one text at least."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > first and size + len(text) > SIDE_BY_SIDE:
+            yield range(first, i)
+            first, size = i, 0
+        size += len(text)
+    yield range(first, len(texts))
 
 
 def model_spans(texts: list[str], model: SequenceModel) -> list[list[Span]]:
-    """Spans of labelled words that hold a digit, per text, without closing punctuation."""
-    owner, offsets, lines = [], [], []
-    for i, text in enumerate(texts):
-        for start, line in _lines_with_digits(text):
-            owner.append(i)
-            offsets.append(start)
-            lines.append([(m[0], m.start()) for m in _WORD.finditer(line)])
+    """Spans of labelled words per text, without closing punctuation; every line is a sentence of its own."""
     found: list[list[Span]] = [[] for _ in texts]
-    for i, offset, words, labels in zip(owner, offsets, lines, model.decode([[w for w, _ in x] for x in lines]), strict=True):
-        last = None
-        for (word, at), label in zip(words, labels, strict=True):
-            if label == "O" or not _DIGIT.search(word):
-                last = None
-                continue
-            end = offset + at + len(word.rstrip(".,;:!?"))
-            if last == label:
-                found[i][-1] = (label, found[i][-1][1], end)
-            else:
-                found[i].append((label, offset + at, end))
-            last = label
+    for group in _groups(texts):
+        lines = [(i, line) for i in group for line in texts[i].split("\n")]
+        offset, text = 0, -1
+        for (i, line), labels in zip(lines, model.decode([_WORD.findall(line) for _, line in lines]), strict=True):
+            offset, text = (0 if i != text else offset), i
+            if labels.count("O") < len(labels):
+                words = [(m.start(), m[0]) for m in _WORD.finditer(line)]
+                at = 0
+                for label, run in groupby(labels):
+                    first, at = at, at + len(list(run))
+                    if label != "O" and at - first <= MOST_WORDS:
+                        start, word = words[at - 1]
+                        found[i].append((label, offset + words[first][0], offset + start + max(1, len(word.rstrip(CLOSING)))))
+            offset += len(line) + 1
     return found
 
 
