@@ -74,19 +74,19 @@ _TRAINING = (
     ("name", ("my name is {} and I", "hello, my name is {} .", "Mr. {} said that", "and Mrs. {} was there", "Dr. {} will see you", "first name: {}", "full name: {} , aged", "yours sincerely, {}")),
     ("address", ("she lives at {} in the town", "lives at {} .", "lives at {} in the south", "address: {}", "my address is {} and", "home address: {} , where", "ship it to {} please", "he lives at {}")),
     ("birth_date", ("born on {} in the town", "born on {} in a house", "date of birth: {}", "date of birth {} and", "dob: {}", "dob {} .", "was born on {}")),
-    ("secret", ("password: {}", "the password is {} for", "password = {} and", "api_key = {}", "api key: {} la", "token = {}", "les token = {} the", "secret = {} de", "secret key: {}", "Authorization: Bearer {}")),
-    ("O", ("in {} the", "about {} people", "costs {} euros", "version {} of", "on {} we", "{} and more", "the {} was", "page {}", "order {} shipped", "of {} .", "and {} la", "commit {} fixed it", "checksum = {} the", "A.!! THE!! {} OF!!", "la&&& {} de***", "published on {} in", "Le {} est.", "name = {} end")),
-    ("O", ("the name of the {} is", "to address {} the", "his number is {} one", "a password is needed {} by", "a token of {} thanks", "it was born {} of", "The Name {} Of The", "Mr. and {} Mrs.", "she lives {} in a", "x = {} y", "Der {} Die Und Das", "is {} to be", "Again. Again. {} Again. Again.", "Title Title Title Title Title Title Title {} Title Title Title Title", "Rd. Rd. Rd. Rd. Rd. Rd. Rd. {} Rd. Rd. Rd.", "Is Is Is {} Is Is Is", "Word. {} Is. Another. One.")),
+    ("secret", ("password: {}", "the password is {} for", "password = {} and", "api_key = {}", "api key: {} now", "token = {}", "the token = {} works", "secret = {} in", "secret key: {}", "Authorization: Bearer {}")),
+    ("O", ("in {} the", "about {} people", "costs {} euros", "version {} of", "on {} we", "{} and more", "the {} was", "page {}", "order {} shipped", "of {} .", "and {} la", "commit {} fixed it", "checksum = {} the", "published on {} in", "Le {} est.", "name = {} end")),
+    ("O", ("the name of the {} is", "to address {} the", "his number is {} one", "a password is needed {} by", "a token of {} thanks", "it was born {} of", "The Name {} Of The", "Mr. and {} Mrs.", "she lives {} in a", "x = {} y", "Der {} Die Und Das", "is {} to be", "Again. Again. {} Again. Again.", "Title Title Title Title Title Title Title {} Title Title Title Title", "Rd. Rd. Rd. Rd. Rd. Rd. Rd. {} Rd. Rd. Rd.", "Word. {} Is. Another. One.")),
 )
-_PLAIN = ("word", "Town", "the old", "Old Town", "la", "NATO", "words!!", "Ist&&&", "one. Two", "état")
+_PLAIN = ("word", "Town", "the old", "Old Town", "la", "NATO", "words", "one. Two", "état")
 _VALUES = {
     "local_phone": ("(020) 555 0134", "555-0187", "030 555 0122", "(212) 555-0199", "555 0143", "0171 5550 166"),
     "identity": ("X1234567", "123-45-6789", "C01X00T47", "987-65-4321", "DE00 1234 5678 9012 3456 00", "AB123456"),
     "name": ("Ada Example", "Jo", "Max Q. Sample", "Eve Test-Person", "Noor Placeholder"),
     "address": ("12 Sample Street", "7 Old Example Road", "221 Test Avenue", "5 Placeholder Lane", "36 Madeup Way", "10 Long Sample Street"),
     "birth_date": ("1970-01-01", "01/02/1980", "3 March 1991", "14 May 1962", "9 October 2001", "31.12.1969", "May 4, 1985"),
-    "secret": ("hunter0", '"0a1b2c3d4e5f60718293a4b5"', "sk-0123abcd4567efgh", "'Abc123!xyz'", '"ABCD0123EF456789"###', "Pa55phrase", '"1a2b3c4d5e6f7a8b"&&&'),
-    "O": ("1999", "25", "3.14", "2.0.1", "12,500", "2024-05-17", "10:30", "1,000,000", "1234123412341234", "77", "555", "1,5", "+1 (020) 555-0100", "192.0.2.17", "j.9@mail.example", '"0a1b2c3d4e5f"', '"ABCD0123EF456789"!!', '"1a2b3c4d"###', "4321432143214321!!", "1111222233334444$$$", "12&&&", *_PLAIN),
+    "secret": ("hunter0", '"0a1b2c3d4e5f60718293a4b5"', "sk-0123abcd4567efgh", "'Abc123!xyz'", '"ABCD0123EF456789"', "Pa55phrase", '"1a2b3c4d5e6f7a8b"'),
+    "O": ("1999", "25", "3.14", "2.0.1", "12,500", "2024-05-17", "10:30", "1,000,000", "1234123412341234", "77", "555", "1,5", "+1 (020) 555-0100", "192.0.2.17", "j.9@mail.example", '"0a1b2c3d4e5f"', '"FEDC3210AB987654"', '"1a2b3c4d"', "4321432143214321", "12%", *_PLAIN),
 }
 #: Words of the longest value; longer runs of capitalised words are headings or noise.
 MOST_WORDS = 8
