@@ -74,6 +74,27 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     assert {r.doc_id // 3: r.class_id // 3 for r in found} == dict(enumerate(wanted))
 
 
+def test_near_duplicates_compare_few_of_many_loose_copies(spark, monkeypatch):
+    """Made-up copies of one text, half of them with too many edits to be near it or each other."""
+    rng, base, texts = np.random.default_rng(3), prose(5, 150), []
+    for k in range(400):
+        copy = list(base)
+        for at in rng.choice(150, 1 if k % 2 else 5, replace=False):
+            copy[at] = f"new{k}x{at}"
+        texts.append(" ".join(copy))
+    verified, compared = near_duplicates._verified, []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    classes = {r.doc_id // 3: r.class_id for r in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert len({classes[k] for k in range(1, 400, 2)}) == 1
+    assert len(set(classes.values())) > 100
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_pipeline_keeps_unique_texts_with_null_or_repeated_ids(spark):
     texts = [" ".join(prose(k, 60)) for k in range(5)]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4])]

@@ -3,11 +3,14 @@
 Signatures nominate, exact multiset overlap decides.  Small bit maps of the shingles
 prove most dissimilar pairs apart before their texts are read.  Equal texts are one node from
 the start.  Each text is first compared with the best connected text that it shares
-a bucket with, so a group of n copies costs n comparisons.  Buckets that still span
-several classes elect centres among the texts outside their largest class, and
-compare each with the texts of the other classes, until the bucket lies in one class
-or all texts outside its largest class have been centres.  By then every two texts
-of a bucket are in one class or have been compared.
+a bucket with, so a group of n copies costs n comparisons.
+
+Buckets that still span several classes are mostly full of texts that share a passage,
+or are copies of one text with too many edits.  Comparing all of them would take the
+square of their number.  But two similar texts differ in few shingles, so they must have
+one in common among the first few of each, in any order that both follow.  With the
+rarest shingles first, only texts that share a rare one are compared, and none that are
+similar are missed.
 """
 
 from __future__ import annotations
@@ -32,8 +35,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Shingles that are signed at a time, unless one text has more.
 SIGNED_SHINGLES = 200_000
-#: By how much the number of centres that a bucket elects grows from round to round.
-MORE_CENTRES = 8
+#: Ids up to which texts are picked by a broadcast; beyond, the texts are shuffled.
+PICKED_IDS = 500_000
 
 
 def _shingles(tokens: Column) -> Column:
@@ -52,17 +55,41 @@ def _with_tokens(docs: DataFrame) -> DataFrame:
     return tokens.select("doc_id", _shingles(F.col("tokens")).alias("shingles"))
 
 
-def _parities(values: np.ndarray, first: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    """Per text a bit map that holds, for each of its places, whether an odd number of shingles fall there.
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As many texts at a time as hold a bounded number of shingles together, one at least."""
+    for whole in batches:
+        bounds = whole.column("shingles").offsets.to_numpy()
+        at = 0
+        while at < whole.num_rows:
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + SIGNED_SHINGLES, "right")) - 1)
+            yield whole.slice(at, end - at)
+            at = end
 
-    Repeats of a shingle are numbered, so that they count as different ones.  A map has
-    two to four places for each shingle, a power of two in all and 64 at least.
-    """
+
+def _runs(shingles: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The shingles of some texts one after the other, their number in each text, the text of each, and where runs of equal ones start."""
+    values, counts = shingles.flatten().to_numpy(zero_copy_only=False), shingles.value_lengths().to_numpy().astype(np.int64)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+    return values, counts, owner, np.flatnonzero(new)
+
+
+def _elements(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Hashes of shingles and how often each came before in its text, so that repeats count as different ones."""
+    first = np.repeat(heads, np.diff(np.append(heads, len(values))))
     number = (np.arange(len(values)) - first).astype(np.uint64)
-    element = mixed(values.view(np.uint64) + number * np.uint64(0x9E3779B97F4A7C15))
+    return mixed(values.view(np.uint64) + number * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+
+
+def _parities(elements: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """Per text a bit map that holds, for each of its places, whether an odd number of elements fall there.
+
+    A map has two to four places for each element, a power of two in all and 64 at least.
+    """
     places = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(1, 2 * counts))).astype(np.int64))
     start = np.cumsum(places) - places
-    place = start[owner] + (element.view(np.int64) & (places[owner] - 1))
+    place = start[owner] + (elements & (places[owner] - 1))
     odd = (np.bincount(place, minlength=int(places.sum())) & 1).astype(np.uint8)
     maps = np.packbits(odd, bitorder="little").view(np.int64)
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(places // 64)), pa.int32()), pa.array(maps))
@@ -86,26 +113,14 @@ def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``content`` (equal for equal shingle lists), their number ``length``, the band keys and the bit map of every text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            bounds = whole.column("shingles").offsets.to_numpy()
-            at = 0
-            while at < whole.num_rows:
-                # As many texts as hold a bounded number of shingles together, one at least.
-                end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + SIGNED_SHINGLES, "right")) - 1)
-                batch = whole.slice(at, end - at)
-                at = end
-                lists = batch.column("shingles")
-                values, counts = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy().astype(np.int64)
-                owner = np.repeat(np.arange(len(counts)), counts)
-                new = np.ones(len(values), dtype=bool)
-                new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-                heads = np.flatnonzero(new)
-                weight = np.diff(np.append(heads, len(values)))
-                keys = band_keys(bag_minhash(owner[heads], values[heads], weight, len(counts), BANDS * ROWS), ROWS)
-                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
-                parities = _parities(values, np.repeat(heads, weight), owner, counts)
-                columns = [batch.column("doc_id"), batch.column("content"), pa.array(counts, pa.int32()), bands, parities]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "length", "bands", "parities"])
+        for batch in _slices(batches):
+            values, counts, owner, heads = _runs(batch.column("shingles"))
+            weight = np.diff(np.append(heads, len(values)))
+            keys = band_keys(bag_minhash(owner[heads], values[heads], weight, len(counts), BANDS * ROWS), ROWS)
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
+            parities = _parities(_elements(values, heads), owner, counts)
+            columns = [batch.column("doc_id"), batch.column("content"), pa.array(counts, pa.int32()), bands, parities]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "length", "bands", "parities"])
 
     rows = _with_tokens(docs).select("doc_id", F.md5(F.array_join("shingles", " ")).alias("content"), "shingles")
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -126,21 +141,25 @@ def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([one(a, b) for a, b in zip(left, right, strict=True)], dtype=float)
 
 
-def _of_pairs(rows: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in one of the pairs; rows are not shuffled for it while the pairs are few enough to broadcast."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
-    return rows.join(bounded_broadcast(wanted), key, "left_semi")
+def _picked(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among ``ids``; they are not shuffled for it while the ids are few enough to broadcast."""
+    return rows.join(bounded_broadcast(ids.toDF(key), PICKED_IDS), key, "left_semi")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b"))).distinct()
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose texts overlap enough.
+    """Those of the distinct pairs (a, b) that share a bucket and whose texts overlap enough.
 
     Only texts whose bit maps leave that open are read again.
     """
-    maps = _of_pairs(nodes.select("node", "parities", "length"), pairs, "node")
-    both = pairs.join(maps.toDF("b", "right", "m"), "b").join(maps.toDF("a", "left", "n"), "a")
+    maps = _picked(nodes.select("node", "bands", "parities", "length"), _ends(pairs), "node")
+    both = pairs.join(maps.toDF("b", "right_bands", "right", "m"), "b").join(maps.toDF("a", "left_bands", "left", "n"), "a")
+    both = both.where(F.arrays_overlap("left_bands", "right_bands"))
     pairs = both.where(_may_overlap(F.col("left"), F.col("right"), F.col("m") + F.col("n"), threshold)).select("a", "b").checkpoint()
-    texts = _with_tokens(_of_pairs(docs, pairs, "doc_id")).dropDuplicates(["doc_id"])
+    texts = _with_tokens(_picked(docs, _ends(pairs), "doc_id")).dropDuplicates(["doc_id"])
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
     both = pairs.join(right, "b").join(left, "a")
     return both.where(overlap("left", "right") >= threshold).select("a", "b").checkpoint()
@@ -162,9 +181,51 @@ def _best_centres(shared: DataFrame) -> DataFrame:
     return best.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
 
 
-def _draw(node: Column) -> Column:
-    """A text's place in elections, from 0 to 1: the same in all its buckets, so that they share comparisons."""
-    return F.pmod(F.xxhash64(node), F.lit(1 << 31)) / F.lit(1 << 31)
+def _unsettled(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts in buckets that span several classes: ``node``, ``length``, ``component``, and ``outside`` the largest class of such a bucket.
+
+    Of two texts that share a bucket but no class, one at least is outside.
+    """
+    placed = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
+    spans = parts.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("largest"))
+    placed = placed.join(spans.where("parts > 1"), "key")
+    return placed.groupBy("node", "length", "component").agg(F.max(F.col("component") != F.col("largest")).alias("outside"))
+
+
+def _rare_first(unsettled: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The elements that a text must share one of with any similar text, and the place of each in the text's order, rarest first.
+
+    Elements of one text alone take the first places, but no row.
+    """
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            values, _, owner, heads = _runs(batch.column("shingles"))
+            columns = [batch.column("doc_id").take(pa.array(owner)), pa.array(_elements(values, heads))]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "element"])
+
+    texts = _with_tokens(_picked(docs, unsettled.select("node"), "doc_id")).dropDuplicates(["doc_id"])
+    rows = texts.mapInArrow(elements, f"node {texts.schema['doc_id'].dataType.simpleString()}, element long").checkpoint()
+    shared = rows.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = rows.join(shared, "element").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("elements"))
+    ordered = ordered.join(unsettled, "node").withColumn("alone", F.col("length") - F.size("elements"))
+    needed = F.floor(F.col("length") * (1 - threshold) + 1e-6).cast("int") + 1 - F.col("alone")
+    first = ordered.withColumn("elements", F.slice("elements", 1, F.greatest(F.lit(0), needed)))
+    first = first.select("node", "length", "component", "outside", "alone", F.posexplode("elements").alias("place", "shared"))
+    return first.select("node", "length", "component", "outside", (F.col("alone") + F.col("place")).alias("place"), F.col("shared.element").alias("element"))
+
+
+def _rare_pairs(unsettled: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b) of texts of different classes, among them all that are similar and share a bucket."""
+    columns = ("node", "length", "component", "outside", "place")
+    rare = _rare_first(unsettled, docs, threshold).checkpoint()
+    left = rare.where("outside").select("element", *(F.col(c).alias(f"left_{c}") for c in columns))
+    both = left.join(rare, "element").where("left_component != component AND (NOT outside OR left_node < node)")
+    # Similar texts have this many elements in common, none of them before the first that they share.
+    common = (F.col("left_length") + F.col("length")) * (threshold / (1 + threshold)) - 1e-6
+    both = both.where((F.col("left_length") - F.col("left_place") >= common) & (F.col("length") - F.col("place") >= common))
+    return both.select(F.least("left_node", "node").alias("a"), F.greatest("left_node", "node").alias("b")).distinct()
 
 
 def near_duplicate_classes(
@@ -184,33 +245,13 @@ def near_duplicate_classes(
     whole = (F.first(c).alias(c) for c in ("length", "bands", "parities"))
     nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"), *whole).checkpoint()
     members = signed.select("doc_id", "content").join(nodes.select("content", "node"), "content").select("doc_id", "node")
-    buckets = nodes.where("length > 0").select(F.explode("bands").alias("key"), "node", "length")
+    buckets = nodes.where("length > 0 AND node IS NOT NULL").select(F.explode("bands").alias("key"), "node", "length")
     # Most buckets hold one text and play no part.
-    open_rows = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key").checkpoint()
-    compared = _best_centres(open_rows).distinct().checkpoint()
-    links, been, n_centres = _verified(compared, nodes, texts, threshold), None, 1
-    while True:
-        classes = _components(links)
-        placed = open_rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
-        mixed = parts.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("largest"))
-        placed = placed.join(mixed.where("parts > 1").drop("parts"), "key").checkpoint()
-        outside = placed.where("component != largest").select("key", "node", "length", "component", _draw(F.col("node")).alias("draw"))
-        if been is not None:
-            outside = outside.join(been, ["key", "node"], "left_anti")
-        left = outside.groupBy("key").agg(F.count("*").alias("left"), F.min("draw").alias("first"))
-        elected = outside.join(left, "key").where((F.col("draw") == F.col("first")) | (F.col("draw") * F.col("left") < n_centres))
-        centres = elected.select("key", F.col("node").alias("centre"), F.col("length").alias("other"), F.col("component").alias("own")).checkpoint()
-        if centres.isEmpty():
-            break
-        # Two texts overlap by no more than the shorter one's share of the longer one.
-        near_size = F.least("length", "other") / F.greatest("length", "other") >= threshold
-        pairs = placed.join(centres, "key").where((F.col("component") != F.col("own")) & near_size)
-        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        pairs = pairs.join(compared, ["a", "b"], "left_anti").checkpoint()
-        links = links.unionByName(_verified(pairs, nodes, texts, threshold))
-        compared = compared.unionByName(pairs)
-        retired = centres.select("key", F.col("centre").alias("node"))
-        been = retired if been is None else been.unionByName(retired)
-        open_rows, n_centres = placed.select("key", "node", "length"), n_centres * MORE_CENTRES
+    shared = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key").checkpoint()
+    links = _verified(_best_centres(shared).distinct().checkpoint(), nodes, texts, threshold)
+    classes = _components(links)
+    unsettled = _unsettled(shared, classes).checkpoint()
+    more = _verified(_rare_pairs(unsettled, texts, threshold).checkpoint(), nodes, texts, threshold)
+    if not more.isEmpty():
+        classes = _components(links.unionByName(more))
     return members.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
