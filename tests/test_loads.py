@@ -43,6 +43,16 @@ def test_mark(spark, store):
     assert loads.high_water_mark(store.read()) == dt.date(2023, 3, 10)
 
 
+def test_months_written_again_are_not_shuffled(spark, store, monkeypatch):
+    frame_type = type(loaded(spark, store).read())
+    hint, dealt = frame_type.hint, []
+    monkeypatch.setattr(frame_type, "hint", lambda df, name, *rest: dealt.append(name) or hint(df, name, *rest))
+    out = by_key(upsert(spark, store, [trip(id_viaje=1, last_update="2023-03-11")]))
+    assert sorted(out) == [1, 2] and out[1]["last_update"] == dt.date(2023, 3, 11)
+    # Only the new row is dealt out by month.
+    assert dealt.count("rebalance") == 1
+
+
 def test_insert_replace_and_ignore(spark, store):
     loaded(spark, store)
     out = upsert(
