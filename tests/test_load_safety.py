@@ -12,7 +12,7 @@ from tests.builders import LOCATIONS, dims, trip, trips
 from tripflow.operators.quality import FactConstraintError
 from tripflow.plans import loads
 from tripflow.plans.model import fit_duration_model, mean_absolute_errors, predict_hours
-from tripflow.plans.store import ConcurrentLoadError, FactStore, new_work_dir
+from tripflow.plans.store import ConcurrentLoadError, FactStore, Staged, new_work_dir
 from tripflow.functions.times import parse_change_time, parse_datetime
 
 
@@ -111,3 +111,20 @@ def test_the_duration_model_takes_thousands_of_origins(spark):
     )
     model, median = mean_absolute_errors(fit_duration_model(fact), fact)
     assert model <= 0.8 * median
+
+
+def test_more_replaced_trips_than_one_broadcast_takes(spark, store, monkeypatch):
+    monkeypatch.setattr("tripflow.plans.store.BROADCAST_MAX_ROWS", 3)
+    days = [f"2023-{1 + i % 4:02d}-05" for i in range(40)]
+    first = [trip(id_viaje=i, start_date=day, end_date=day) for i, day in enumerate(days)]
+    loads.full_load(store, trips(spark, first), dims(spark))
+    again = [trip(id_viaje=i, nombre_chofer="Eva", last_update="2023-06-01") for i in range(0, 60, 3)]
+    table = loads.incremental_load(store, trips(spark, again), dims(spark))
+    assert {r["id_trip"]: r["name"] for r in table.collect()} == {
+        i: "Eva Paz" if i % 3 == 0 else "Ana Paz" for i in [*range(40), *range(42, 60, 3)]
+    }
+    assert table.count() == 46
+    plans = []
+    monkeypatch.setattr(type(store), "stage", lambda self, rows, **_: plans.append(rows) or Staged((), ()))
+    store.replacing(Staged(tuple(store.folders()), ()))
+    assert len(plans) > 1

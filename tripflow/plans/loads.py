@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import column_medians, impute_median, newer_than_mark, with_changed_at
-from tripflow.operators.dedup import latest_per_key
+from tripflow.operators.dedup import latest_per_key, mark_repeats
 from tripflow.operators.enrich import join_state
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.operators.quality import FactConstraintError, fact_constraint_violations, over_long_text
@@ -49,10 +49,16 @@ def published(store: FactStore) -> DataFrame:
     return table
 
 
+def _latest_of_repeats(marked: DataFrame, key: str) -> DataFrame:
+    """The latest row per key; only rows marked ``repeated`` can share theirs, so only they are shuffled."""
+    repeated = marked.where("repeated").drop("repeated")
+    return marked.where("NOT repeated").drop("repeated").unionByName(latest_per_key(repeated, key, ["changed_at"]))
+
+
 def latest_raw_rows(trips: DataFrame) -> DataFrame:
     """One raw row per id_viaje: latest change time, then the other columns."""
-    stamped = with_changed_at(trips)
-    return latest_per_key(stamped, "id_viaje", ["changed_at"]).drop("changed_at")
+    marked = mark_repeats(with_changed_at(trips), ["id_viaje"], "repeated")
+    return _latest_of_repeats(marked, "id_viaje").drop("changed_at")
 
 
 def full_load_rows(trips: DataFrame, dims: Dimensions, keep: tuple[str, ...] = (), **options: bool) -> DataFrame:
@@ -171,10 +177,11 @@ def high_water_mark(fact: DataFrame) -> dt.date:
 def incremental_rows(newer: DataFrame, dims: Dimensions) -> DataFrame:
     """Fact rows of the changes newer than the mark: one per trip, medians over these changes alone."""
     medians = column_medians(newer, IMPUTED_COLUMNS)
+    marked = mark_repeats(with_changed_at(newer), ["id_viaje"], "repeated")
     built = build_fact_trip(
-        with_changed_at(newer), dims.trip_states, dims.locations, dims.vehicle_types, medians=medians, keep=("changed_at",)
+        marked, dims.trip_states, dims.locations, dims.vehicle_types, medians=medians, keep=("changed_at", "repeated")
     )
-    return latest_per_key(built, "id_trip", ["changed_at"]).select(*FACT_COLUMNS)
+    return _latest_of_repeats(built, "id_trip").select(*FACT_COLUMNS)
 
 
 def current_rows(trips: DataFrame, changes: DataFrame, dims: Dimensions) -> DataFrame:
