@@ -12,8 +12,10 @@ from tests.builders import LOCATIONS, dims, trip, trips
 from tripflow.operators.quality import FactConstraintError
 from tripflow.plans import loads
 from tripflow.plans.model import fit_duration_model, mean_absolute_errors, predict_hours
+from tripflow.plans.storage import folders_in
 from tripflow.plans.store import ConcurrentLoadError, FactStore, Staged, new_work_dir
 from tripflow.functions.times import parse_change_time, parse_datetime
+from tripflow.streaming.states import latest_versions_store, run_latest_versions_stream
 
 
 @pytest.fixture
@@ -128,3 +130,15 @@ def test_more_replaced_trips_than_one_broadcast_takes(spark, store, monkeypatch)
     monkeypatch.setattr(type(store), "stage", lambda self, rows, **_: plans.append(rows) or Staged((), ()))
     store.replacing(Staged(tuple(store.folders()), ()))
     assert len(plans) > 1
+
+
+def test_a_late_version_never_replaces_a_later_one_and_no_other_state_is_kept(spark):
+    root = new_work_dir(spark, "states")
+    snapshot = latest_versions_store(spark, f"{root}/latest")
+    first = [trip(id_viaje=1, last_update="2023-03-09"), trip(id_viaje=2, last_update="2023-03-09")]
+    late = [trip(id_viaje=1, estado_actual=2.0, last_update="2023-03-08"), trip(id_viaje=2, estado_actual=3.0, last_update="2023-03-10")]
+    for delivery in (first, late):
+        trips(spark, delivery).write.mode("append").parquet(f"{root}/landing")
+        run_latest_versions_stream(spark, f"{root}/landing", snapshot, f"{root}/checkpoint")
+    assert {r["id_viaje"]: r["estado_actual"] for r in snapshot.read().collect()} == {1: 1.0, 2: 3.0}
+    assert "state" not in folders_in(spark, f"{root}/checkpoint")

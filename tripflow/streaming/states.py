@@ -1,10 +1,9 @@
 """Trips per current state, maintained from a stream of change rows.
 
-A streaming aggregation keeps, per trip, the greatest (change time, row)
-struct in Spark's state store; every micro-batch emits the trips it updated
-(update mode), which are merged into a snapshot table of latest versions.
-Counting the snapshot per state label gives the current figures whatever the
-order and batching of the rows.
+Every micro-batch is reduced to the latest version of each trip and merged into a
+snapshot table, where a version only gives way to a later one.  The snapshot is the
+stream's whole state, so nothing else grows with the trips.  Counting it per state
+label gives the current figures whatever the order and batching of the rows.
 """
 
 from __future__ import annotations
@@ -12,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import parse_change_time
 from tripflow.operators.joins import bounded_broadcast
+from tripflow.operators.versions import latest_versions
 from tripflow.plans.store import FactStore
-from tripflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA
-
+from tripflow.schemas import TRIP_SCHEMA
 
 
 def latest_versions_store(spark: SparkSession, root: str) -> FactStore:
@@ -25,25 +23,27 @@ def latest_versions_store(spark: SparkSession, root: str) -> FactStore:
 
 
 def run_latest_versions_stream(
-    spark: SparkSession, source_dir: str, snapshot: FactStore, checkpoint_dir: str, files_per_batch: int = 4
+    spark: SparkSession, source_dir: str, snapshot: FactStore, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> None:
-    """Fold every change file now in ``source_dir`` into the latest-version snapshot."""
-    changes = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    rest = [c for c in TRIP_COLUMNS if c != "id_viaje"]
-    packed = F.struct(parse_change_time(F.col("last_update")).alias("changed_at"), *[F.col(c) for c in rest])
-    latest = changes.groupBy("id_viaje").agg(F.max(packed).alias("v")).select("id_viaje", *[f"v.{c}" for c in rest])
+    """Fold every change file now in ``source_dir`` into the latest-version snapshot.
+
+    All of them are one batch by default; ``files_per_batch`` splits a backlog.
+    """
+    source = spark.readStream.schema(TRIP_SCHEMA)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
 
-    def merge(updated: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         batch_key = f"latest-{batch_id}"
         if batch_key in snapshot.applied_batches():
             return
-        # Written once, so that the state is not read again for the keys.
-        staged, drop = snapshot.replacing(snapshot.stage(updated))
+        stored = snapshot.read().join(bounded_broadcast(batch.select("id_viaje").distinct()), "id_viaje", "left_semi")
+        staged, drop = snapshot.replacing(snapshot.stage(latest_versions(batch, stored).drop("changed_at")))
         snapshot.commit(staged, batch_key, drop)
 
     (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        source.parquet(source_dir)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
