@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from tripflow.operators.dedup import latest_per_key
+from tripflow.operators.dedup import latest_per_key, mark_repeats
 from tripflow.operators.graph import connected_components
 from tripflow.operators.intervals import overlapping_pairs
 from tripflow.operators.topk import top_k_with_ties
@@ -78,3 +78,9 @@ def test_latest_per_key_breaks_ties_on_other_columns(spark):
     )
     got = sorted(tuple(r) for r in latest_per_key(df, "k", ["t"]).collect())
     assert got == [(1, 5, "a"), (2, 1, None)]
+
+
+def test_only_rows_that_may_repeat_are_marked(spark):
+    df = spark.range(20_000).selectExpr("id", "CASE WHEN id < 6 THEN cast(null AS string) WHEN id < 9 THEN 'x' ELSE cast(id AS string) END AS k")
+    marked = {r["id"] for r in mark_repeats(df, ["k"], "again").where("again").collect()}
+    assert set(range(9)) <= marked and len(marked) < 20

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import with_changed_at
-from tripflow.operators.dedup import latest_per_key
+from tripflow.operators.dedup import latest_per_key, mark_repeats
 from tripflow.operators.enrich import join_state
 from tripflow.schemas import TRIP_COLUMNS
 
@@ -24,8 +24,11 @@ def latest_versions(*exports: DataFrame) -> DataFrame:
 
 def duplicate_rows(trips: DataFrame) -> DataFrame:
     """Rows delivered more than once (all columns equal, nulls equal): key, change text, copies."""
+    # Grouping all rows by all columns would hold nearly the whole table in the tasks' memory.
     return (
-        trips.groupBy(*TRIP_COLUMNS)
+        mark_repeats(trips.select(*TRIP_COLUMNS), TRIP_COLUMNS, "repeated")
+        .where("repeated")
+        .groupBy(*TRIP_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .select("id_viaje", "last_update", "copies")
