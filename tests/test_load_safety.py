@@ -142,3 +142,11 @@ def test_a_late_version_never_replaces_a_later_one_and_no_other_state_is_kept(sp
         run_latest_versions_stream(spark, f"{root}/landing", snapshot, f"{root}/checkpoint")
     assert {r["id_viaje"]: r["estado_actual"] for r in snapshot.read().collect()} == {1: 1.0, 2: 3.0}
     assert "state" not in folders_in(spark, f"{root}/checkpoint")
+
+
+def test_the_duration_model_has_one_number_for_each_named_feature(spark):
+    fact = spark.range(300).selectExpr(
+        "id AS id_trip", "concat('place ', id % 50) AS start", "'completo' AS state", "'car' AS vehicle_type",
+        "timestamp_ntz'2023-03-09 10:00:00' AS start_datetime", "double(id % 7 + 1) AS kilometers_traveled", "double(id % 7 + 1) AS duration",
+    )
+    assert fit_duration_model(fact).stages[-1].numFeatures == 5
