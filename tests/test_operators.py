@@ -84,3 +84,15 @@ def test_only_rows_that_may_repeat_are_marked(spark):
     df = spark.range(20_000).selectExpr("id", "CASE WHEN id < 6 THEN cast(null AS string) WHEN id < 9 THEN 'x' ELSE cast(id AS string) END AS k")
     marked = {r["id"] for r in mark_repeats(df, ["k"], "again").where("again").collect()}
     assert set(range(9)) <= marked and len(marked) < 20
+
+
+def test_overlapping_pairs_compute_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([("a", i, i * 50_000.0, i * 50_000.0 + 100_000.0) for i in range(40)], 2).map(counted)
+    pairs = overlapping_pairs(spark.createDataFrame(rows, "g string, k long, s double, e double"), "g", "k", "s", "e")
+    assert len(pairs.collect()) == 39 and read.value == 40

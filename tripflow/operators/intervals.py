@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 3600
+#: A day: longer than most trips, and a driver starts few trips in it.
+BUCKET_SECONDS = 86_400
 
 
 def overlapping_pairs(
@@ -32,14 +33,17 @@ def overlapping_pairs(
     def bucket(c):
         return F.floor(c / F.lit(float(bucket_seconds))).cast("long")
 
+    # Both sides of the join start from this one shuffle, so the intervals are computed once;
+    # an inner explode would filter them anew on one side.
+    iv = iv.withColumn("b", bucket(F.col("s"))).where("b IS NOT NULL AND k IS NOT NULL").repartition("g", "b")
     covering = iv.select(
         "g",
         F.col("k").alias("k_a"),
         F.col("s").alias("s_a"),
         F.col("e").alias("e_a"),
-        F.explode(F.sequence(bucket(F.col("s")), bucket(F.col("e")))).alias("b"),
+        F.explode_outer(F.sequence(F.col("b"), bucket(F.col("e")))).alias("b"),
     )
-    starting = iv.select("g", F.col("k").alias("k_b"), F.col("s").alias("s_b"), F.col("e").alias("e_b"), bucket(F.col("s")).alias("b"))
+    starting = iv.select("g", F.col("k").alias("k_b"), F.col("s").alias("s_b"), F.col("e").alias("e_b"), "b")
     pairs = covering.join(starting, ["g", "b"]).where(
         (F.col("k_a") != F.col("k_b"))
         & (F.col("s_b") < F.col("e_a"))
