@@ -59,3 +59,19 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert found == dict(enumerate(label))
+
+
+def test_near_duplicates_broadcast_no_ids(spark, monkeypatch):
+    """However many texts are picked, the driver only gets a bit map; rows that fall on a taken place by chance are left out."""
+    monkeypatch.setattr(near_duplicates, "PICKED_PLACES", 1 << 7)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).select("id", (F.col("id") * 2).alias("x"))
+        picked = near_duplicates._picked(rows, rows.where("id % 10 = 3").select("id"), "id")
+        plan = picked._jdf.queryExecution().sparkPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line]
+        assert ["Broadcast" in j for j in joins] == [False, True]
+        assert sorted(r.id for r in picked.collect()) == list(range(3, 1000, 10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

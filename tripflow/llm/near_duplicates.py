@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from tripflow.llm.bag_minhash import bag_minhash, band_keys, mixed
 from tripflow.llm.text import id_and_text, words
 from tripflow.operators.graph import connected_components
-from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.store import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -35,8 +34,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Shingles that are signed at a time, unless one text has more.
 SIGNED_SHINGLES = 200_000
-#: Ids up to which texts are picked by a broadcast; beyond, the texts are shuffled.
-PICKED_IDS = 500_000
+#: Places of the bit map by which most rows that are not wanted are left out before a shuffle (4 MB, however many ids there are).
+PICKED_PLACES = 1 << 25
 
 
 def _shingles(tokens: Column) -> Column:
@@ -142,8 +141,19 @@ def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _picked(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is among ``ids``; they are not shuffled for it while the ids are few enough to broadcast."""
-    return rows.join(bounded_broadcast(ids.toDF(key), PICKED_IDS), key, "left_semi")
+    """The rows whose key is among the distinct ``ids``.
+
+    Only a bit map of the ids' hashes is broadcast, so its size does not grow with them.
+    Few other rows get past it, and the join by key leaves these out.
+    """
+    ids = ids.toDF(key)
+    place = F.pmod(F.xxhash64(key), F.lit(PICKED_PLACES))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    maps = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("map"))
+    byte = F.conv(F.hex(F.substring("map", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    maybe = rows.withColumn("part", part).join(F.broadcast(maps), "part").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    # A semi join would be moved before the bit map.
+    return maybe.select(*rows.columns).join(ids, key)
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
