@@ -3,9 +3,10 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, jobs, mixing, near_duplicates
+from tripflow.llm import bpe, jobs, language_model, mixing, near_duplicates
 
 
 def test_mixing_ignores_columns_with_names_of_its_own(spark):
@@ -75,3 +76,18 @@ def test_near_duplicates_broadcast_no_ids(spark, monkeypatch):
         assert sorted(r.id for r in picked.collect()) == list(range(3, 1000, 10))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_language_model_reads_bounded_slices(monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 10)
+    texts = ["aaaa", "", "bbbb", "c" * 30, "é", "", "d"]
+    slices = [s.column("text").to_pylist() for s in language_model._slices([pa.record_batch({"text": texts}), pa.record_batch({"text": pa.array([], pa.string())})])]
+    assert slices == [texts[:3], texts[3:4], texts[4:]]
+
+
+def test_most_frequent_words_are_picked_before_they_are_sent(spark):
+    counts = spark.createDataFrame([(f"w{i:03}".encode(), 1 + 50 // (i + 1)) for i in range(200)], "word binary, c long")
+    for n in (1, 7, 60, 500):
+        expected = sorted(((-r.c, bytes(r.word)) for r in counts.collect()))[:n]
+        assert [(-r.c, bytes(r.word)) for r in language_model.most_frequent(counts, n)] == expected
+    assert language_model.most_frequent(counts.limit(0), 5) == []

@@ -20,7 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.llm.text import id_and_text
@@ -34,6 +35,8 @@ AT_HAND = 60_000
 END = b" "
 #: Length of the vectors, noise words for each token, and steps of the fit.
 DIMENSIONS, NOISE, STEPS = 16, 10, 80
+#: Bytes of text that are cut into tokens at a time, unless one text has more, and words that a task counts before it passes them on.
+SLICE_BYTES, COUNTED = 1 << 21, 200_000
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -105,6 +108,18 @@ class Vocabulary:
         self.classes = np.array([i if i < FREQUENT else shared_class(w) for i, (w, _) in enumerate(rows)])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As many texts at a time as have a bounded length together, one at least."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def _tokens(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
     """All tokens of a batch and every text's first place.
 
@@ -129,16 +144,33 @@ def _places(tokens: list[bytes], words: Vocabulary) -> tuple[np.ndarray, np.ndar
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` and its count ``c`` over all ``texts``; every batch is counted before the shuffle."""
+    """``word`` and its count ``c`` over all ``texts``; every task counts a bounded number of words before the shuffle."""
+
+    def rows(seen: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = Counter(_tokens(batch)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
+        seen = Counter()
+        for batch in _slices(batches):
+            seen.update(_tokens(batch)[0])
+            if len(seen) >= COUNTED:
+                yield rows(seen)
+                seen = Counter()
+        yield rows(seen)
 
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
+def most_frequent(counts: DataFrame, n: int) -> list[Row]:
+    """The ``n`` words of the highest counts, equal ones by word; no task sends others but those as frequent as the last."""
+    least, left = 0, n
+    for c, size in sorted(counts.groupBy("c").count().collect(), reverse=True):
+        least, left = c, left - size
+        if left <= 0:
+            break
+    return counts.where(F.col("c") >= least).orderBy(F.desc("c"), "word").limit(n).collect()
+
+
 def count_followers(texts: DataFrame, words: Vocabulary) -> np.ndarray:
     """How often each class follows each other in all ``texts``."""
     n = FREQUENT + SHARED
@@ -146,16 +178,16 @@ def count_followers(texts: DataFrame, words: Vocabulary) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(n * n, dtype=np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             tokens, starts = _tokens(batch)
             classes = _places(tokens, shared.value)[1]
             seen += np.bincount(_before(classes, 0, starts) * n + classes, minlength=n * n)
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["pair", "n"])
 
-    pairs = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     follows = np.zeros(n * n)
-    follows[pairs["pair"].to_numpy(dtype=int)] = pairs["n"].to_numpy(dtype=float)
+    follows[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     return follows.reshape(n, n)
 
 
@@ -174,7 +206,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     counts = count_words(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     ends = counts.where(F.col("word") == END).select("c").first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("c"), "word").limit(AT_HAND).collect()
+    top = most_frequent(counts.where(F.col("word") != END), AT_HAND)
     words = Vocabulary([(bytes(r["word"]), r["c"]) for r in top], ends["c"] if ends else 0)
     follows = count_followers(training, words)
     log_p = (fit_log_bilinear(follows).log_probabilities() / np.log(10.0)).astype(np.float32)
@@ -190,9 +222,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, log_p = shared.value
         logs = np.append(np.log10(words.counts + 0.5), 0.0)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             tokens, starts = _tokens(batch)
             at, classes, rest = _places(tokens, words)
             model = log_p[_before(classes, 0, starts), classes] - norm_of[classes] + np.where(classes < FREQUENT, 0.0, logs[at])
