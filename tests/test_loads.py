@@ -53,6 +53,14 @@ def test_months_written_again_are_not_shuffled(spark, store, monkeypatch):
     assert dealt.count("rebalance") == 1
 
 
+def test_a_full_load_is_not_shuffled_to_be_written(spark, store, monkeypatch):
+    frame_type = type(spark.range(1))
+    hint, dealt = frame_type.hint, []
+    monkeypatch.setattr(frame_type, "hint", lambda df, name, *rest: dealt.append(name) or hint(df, name, *rest))
+    assert keys(loaded(spark, store).read()) == [1, 2]
+    assert "rebalance" not in dealt
+
+
 def test_insert_replace_and_ignore(spark, store):
     loaded(spark, store)
     out = upsert(

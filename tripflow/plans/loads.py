@@ -164,7 +164,7 @@ def full_load(
     require_unique_ids(dims)
     batch_id = batch_id or f"full-{uuid.uuid4().hex[:8]}"
     # One row per trip key and unique dimension ids: keys cannot repeat.
-    staged = store.stage(full_load_rows(trips, dims), rejected=over_long_text(), loaded_by=batch_id)
+    staged = store.stage(full_load_rows(trips, dims), rejected=over_long_text(), loaded_by=batch_id, dealt=True)
     return add_rows(store, staged, stored, batch_id, attempts)
 
 
