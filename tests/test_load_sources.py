@@ -133,3 +133,20 @@ def test_a_quote_without_a_partner_encloses_the_rest(spark):
     lines = {'1;"a;b;c': ["1", "a;b;c"], ';"x;y";': ["", "x;y", ""], "": [""], 'a"b;"c;d': ["ab;c", "d"]}
     found = spark.createDataFrame([(x,) for x in lines], "line string").select("line", split_fields(F.col("line")).alias("f")).collect()
     assert {r.line: r.f for r in found} == lines
+
+
+def test_a_large_batch_is_withdrawn_without_a_shuffle_of_whole_rows(spark, monkeypatch):
+    monkeypatch.setattr("tripflow.plans.store.BROADCAST_MAX_ROWS", 2)
+    store, places = new_store(spark), dims(spark)
+    before = rows(loads.full_load(store, trips(spark, [trip(id_viaje=k, last_update="2024-10-01") for k in range(5)]), places))
+    again = [trip(id_viaje=k, last_update="2024-11-05", nombre_chofer="Nov") for k in range(1, 8)]
+    assert rows(loads.incremental_load(store, trips(spark, again), places, "b")) != before
+    stage, plans = type(store).stage, []
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(type(store), "stage", lambda self, df, **kw: plans.append(plan_of(df)) or stage(self, df, **kw))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert rows(withdraw_batch(store, "b")) == before
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)

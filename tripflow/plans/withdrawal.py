@@ -11,11 +11,11 @@ from tripflow.plans.store import LOADED_BY, FactStore
 WITHDRAWN = "withdrawn:"
 
 
-def _before(store: FactStore, batch_id: str) -> DataFrame:
-    """The table as it was before a batch, with the load that each row came from."""
+def _before(store: FactStore, batch_id: str, keys: DataFrame) -> DataFrame:
+    """The rows of some trips as they were before a batch, with the load that each came from."""
     log = store.commits()
     at = next(i for i, commit in enumerate(log) if commit["batch_id"] == batch_id)
-    return store.read_folders(log[at - 1]["folders"] if at else [], LOADED_BY)
+    return store.rows_with(keys, log[at - 1]["folders"] if at else [])
 
 
 def withdraw_batch(store: FactStore, batch_id: str, attempts: int = 1) -> DataFrame:
@@ -32,11 +32,11 @@ def withdraw_batch(store: FactStore, batch_id: str, attempts: int = 1) -> DataFr
 
     def change():
         bad = store.read_folders(store.folders(), LOADED_BY).where(F.col(LOADED_BY.name) == batch_id).select(store.key)
-        rows = _before(store, batch_id).join(bad, store.key, "left_semi")
+        rows = _before(store, batch_id, bad)
         for commit in reversed(store.commits()):
             if WITHDRAWN + (commit["batch_id"] or "") in store.applied_batches():
                 was = F.col(LOADED_BY.name).eqNullSafe(F.lit(commit["batch_id"]))
-                earlier = _before(store, commit["batch_id"]).join(rows.where(was).select(store.key), store.key, "left_semi")
+                earlier = _before(store, commit["batch_id"], rows.where(was).select(store.key))
                 rows = rows.where(~was).unionByName(earlier)
         return store.replacing(store.stage(rows), bad)
 
