@@ -150,3 +150,17 @@ def test_a_large_batch_is_withdrawn_without_a_shuffle_of_whole_rows(spark, monke
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plans and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_many_small_files_of_a_month_are_put_together_without_a_shuffle(spark, monkeypatch):
+    store, places = new_store(spark), dims(spark)
+    scattered = loads.full_load_rows(trips(spark, [trip(id_viaje=k) for k in range(48)]), places).repartition(12)
+    store.commit(store.stage(scattered, dealt=True))
+    assert len(store.read().inputFiles()) == 12
+    frame_type = type(spark.range(1))
+    hint, dealt = frame_type.hint, []
+    monkeypatch.setattr(frame_type, "hint", lambda df, name, *rest: dealt.append(name) or hint(df, name, *rest))
+    table = loads.incremental_load(store, trips(spark, [trip(id_viaje=1, last_update="2023-09-01", nombre_chofer="Eva")]), places)
+    assert sorted((r.id_trip, r.name) for r in table.collect()) == [(k, "Eva Paz" if k == 1 else "Ana Paz") for k in range(48)]
+    # Two tasks read the month's files; the new row has a file of its own and is the only one dealt out.
+    assert len(table.inputFiles()) == 3 and dealt.count("rebalance") == 1
